@@ -22,6 +22,7 @@ from bioscope.functions.schema import (
 )
 from bioscope.functions.text import analyze_english, analyze_standard, english_term_set
 from bioscope.operators.explore import ranked_top
+from bioscope.operators.graph import component_labels
 from bioscope.operators.quantiles import exact_median, exact_quantiles
 from bioscope.plans.entities import (
     BUILDS,
@@ -369,7 +370,7 @@ def approx_distinct_molecules_per_target(tables: Tables, lg_k: int = 14) -> Data
     )
 
 
-def approx_abstract_top_terms(tables: Tables, size: int = 50, max_items: int = 1 << 16) -> DataFrame:
+def approx_abstract_top_terms(tables: Tables, size: int = 50, max_items: int = 1 << 18) -> DataFrame:
     """Approximate top abstract terms from a frequent-items sketch.
 
     Each paper contributes its distinct abstract terms to an ``approx_top_k``
@@ -382,3 +383,27 @@ def approx_abstract_top_terms(tables: Tables, size: int = 50, max_items: int = 1
     return ranked_top(
         items.select("item", "count"), [F.col("count").desc(), F.col("item").asc()], size
     ).select("rank", F.col("item").alias("term"), F.col("count").cast("bigint").alias("n_est"))
+
+
+# --- target graph -----------------------------------------------------------
+
+
+def target_component_groups(tables: Tables) -> DataFrame:
+    """Groups of targets connected through shared components, directly or by chains.
+
+    Each component links its targets as a star around its smallest tid (never
+    all pairs), the connected components of those edges are found with
+    :func:`bioscope.operators.graph.component_labels`, and every target of
+    ``target_dictionary`` gets ``group_id`` (smallest tid in its group) and
+    ``group_size``; unlinked targets form groups of one.
+    """
+    td = tables["target_dictionary"].select("tid")
+    links = tables["target_components"].select("tid", "component_id").join(td, "tid", "left_semi")
+    hub = links.groupBy("component_id").agg(F.min("tid").alias("hub"))
+    edges = links.join(hub, "component_id").select(F.col("tid").alias("a"), F.col("hub").alias("b"))
+    labels = component_labels(edges)
+    groups = td.join(labels.withColumnRenamed("node", "tid"), "tid", "left").select(
+        "tid", F.coalesce(F.col("label"), F.col("tid")).alias("group_id")
+    )
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("tid", "group_id", "group_size")

@@ -1,0 +1,125 @@
+"""Parallel, read-only scan of a table in a SQLite database dump.
+
+A Python data source (``spark.read.format("sqlite")``) that splits a table
+into rowid ranges, one input partition each, so executors read one dump file
+concurrently.  The file must sit on a folder every executor can read.  Each
+task opens the file read-only (``mode=ro`` URI) with the standard ``sqlite3``
+module and streams its range in rowid order.
+
+Options: ``path`` (the dump file), ``table`` and ``partitions`` (default 8).
+The Spark schema is derived from the table's declared column types using
+SQLite's type-affinity rules.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _affinity(declared: str) -> str:
+    """Spark type for a SQLite declared type, by SQLite's affinity rules."""
+    t = (declared or "").upper()
+    if "INT" in t:
+        return "bigint"
+    if "CHAR" in t or "CLOB" in t or "TEXT" in t:
+        return "string"
+    if "REAL" in t or "FLOA" in t or "DOUB" in t:
+        return "double"
+    if "BOOL" in t:
+        return "boolean"
+    if "TIMESTAMP" in t or "DATETIME" in t:
+        return "timestamp"
+    if not t or "BLOB" in t:
+        return "binary"
+    return "double"
+
+
+class RowidRange(InputPartition):
+    def __init__(self, lo: int, hi: int):
+        super().__init__((lo, hi))
+        self.lo, self.hi = lo, hi
+
+
+class SQLiteReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.n = int(options.get("partitions", 8))
+        self.schema = schema
+
+    def partitions(self):
+        con = _connect(self.path)
+        try:
+            lo, hi = con.execute(
+                f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}"
+            ).fetchone()
+        finally:
+            con.close()
+        if lo is None:
+            return [RowidRange(0, -1)]
+        step = max(1, -(-(hi - lo + 1) // self.n))
+        return [RowidRange(s, min(s + step - 1, hi)) for s in range(lo, hi + 1, step)]
+
+    def read(self, partition: RowidRange) -> Iterator[tuple]:
+        cols = ", ".join(_quote(f.name) for f in self.schema.fields)
+        con = _connect(self.path)
+        try:
+            cur = con.execute(
+                f"SELECT {cols} FROM {_quote(self.table)} "
+                "WHERE rowid BETWEEN ? AND ? ORDER BY rowid",
+                (partition.lo, partition.hi),
+            )
+            while True:
+                rows = cur.fetchmany(10_000)
+                if not rows:
+                    break
+                yield from rows
+        finally:
+            con.close()
+
+
+class SQLiteDataSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self) -> str:
+        con = _connect(self.options["path"])
+        try:
+            info = con.execute(f"PRAGMA table_info({_quote(self.options['table'])})").fetchall()
+        finally:
+            con.close()
+        if not info:
+            raise ValueError(f"table {self.options['table']} not found in {self.options['path']}")
+        return ", ".join(f"{_quote(r[1]).replace(chr(34), '`')} {_affinity(r[2])}" for r in info)
+
+    def reader(self, schema: StructType) -> SQLiteReader:
+        return SQLiteReader(self.options, schema)
+
+
+def register(spark) -> None:
+    spark.dataSource.register(SQLiteDataSource)
+
+
+def sqlite_scan(spark, path: str, table: str, partitions: int = 8):
+    """Read one table of a SQLite dump file in ``partitions`` parallel ranges."""
+    register(spark)
+    return (
+        spark.read.format("sqlite")
+        .option("path", path)
+        .option("table", table)
+        .option("partitions", str(partitions))
+        .load()
+    )
