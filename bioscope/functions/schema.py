@@ -224,6 +224,11 @@ def dynamic_fields(
     return T.StructType(out)
 
 
+def same_type(a: T.DataType, b: T.DataType) -> bool:
+    """Type equality that ignores nullability of elements and fields."""
+    return a.simpleString() == b.simpleString()
+
+
 def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> None:
     """Raise ``ValueError`` unless every declared column exists with its type."""
     have = {f.name: f.dataType for f in actual.fields}
@@ -231,7 +236,7 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
     for f in declared.fields:
         if f.name not in have:
             problems.append(f"missing column {f.name}")
-        elif have[f.name] != f.dataType:
+        elif not same_type(have[f.name], f.dataType):
             problems.append(
                 f"column {f.name} is {have[f.name].simpleString()}, "
                 f"expected {f.dataType.simpleString()}"
@@ -251,7 +256,7 @@ def year_to_date(year: Column) -> Column:
 
 
 def _coerce(col: Column, source: T.DataType, target: T.DataType) -> Column:
-    if source == target:
+    if same_type(source, target):
         return col
     if isinstance(target, T.DateType) and isinstance(
         source, (T.LongType, T.IntegerType, T.ShortType)
@@ -296,7 +301,7 @@ def apply_schema(df: DataFrame, schema: T.StructType, key: str | None = None) ->
         src = F.col(f.name)
         coerced = _coerce(src, have[f.name], f.dataType)
         cols.append(coerced.alias(f.name, metadata=f.metadata))
-        if have[f.name] != f.dataType:
+        if not same_type(have[f.name], f.dataType):
             reason = (
                 "out of range"
                 if isinstance(f.dataType, T.DateType)
