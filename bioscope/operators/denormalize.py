@@ -108,3 +108,42 @@ def attach_via_bridge(
     if dedupe:
         linked = linked.select(key, *dedupe).dropDuplicates()
     return parent.join(linked.groupBy(key).agg(*aggs), key, "left")
+
+
+#: A key is hot when it holds at least this share of a table's rows; at most
+#: 1 / HOT_SHARE keys can be hot, which bounds what is broadcast for them.
+HOT_SHARE = 0.01
+
+
+def frequent_values(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Values of ``key`` that hold at least ``share`` of the rows of ``df``.
+
+    Two small jobs: a row count and a partially aggregated count per key.
+    At most ``1 / share`` values are returned.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    threshold = max(1, int(total * share))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.where(F.col("_n") >= threshold).select(key).limit(int(1 / share) + 1).collect()
+    return [r[0] for r in rows]
+
+
+def skew_split_join(
+    fact: DataFrame, dim: DataFrame, key: str, how: str, hot: Sequence
+) -> DataFrame:
+    """Join ``fact`` to ``dim`` (unique on ``key``) with the hot keys split out.
+
+    Rows of ``fact`` whose key is hot are joined against a broadcast of only
+    the matching ``dim`` rows (one per hot key, so the broadcast is bounded by
+    the number of hot keys) and never leave their partition; the other rows
+    take a regular join.  A hot key that owns a third of the table therefore
+    no longer lands on one reducer.  ``how`` is ``inner`` or ``left``.
+    """
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = fact.where(~is_hot).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

@@ -2,12 +2,13 @@
 
 Exact quantiles use linear interpolation at position ``p * (n - 1)`` of the
 sorted values.  Rather than holding every value of a group in one
-aggregation buffer, the exact plan first counts each distinct (group, value)
-pair (a partial aggregation that shrinks repeated values map-side), then
-computes running counts over the distinct values of each group with a window
-(an external sort that spills to disk), and finally picks, per group, the
-values at the two ranks around each position.  Memory per task stays bounded
-however large one group is.
+aggregation buffer (or one task), the exact plan first counts each distinct
+(group, value) pair (a partial aggregation that shrinks repeated values
+map-side), then computes global running counts with :func:`global_ranks`
+(range partitions plus per-partition offsets, so one huge group is spread
+over many tasks), and finally picks, per group, the values at the two ranks
+around each position with a partially aggregated ``min``.  Memory per task
+stays bounded however large one group is.
 
 The approximate plan is ``percentile_approx`` (a mergeable sketch per group)
 for inputs where an exact order is too costly.
@@ -23,6 +24,44 @@ from pyspark.sql import functions as F
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def global_ranks(
+    counts: DataFrame, groups: Sequence[str], value: str, partitions: int | None = None
+) -> DataFrame:
+    """Running counts over the sorted distinct values of each group.
+
+    ``counts`` holds ``(*groups, value, _c)`` with one row per distinct
+    (group, value).  The rows are range-partitioned on (group, value), so a
+    group with a large share of the values is cut into many balanced
+    partitions.  Each partition ranks its own rows with a window; the totals
+    of the partitions before it (one small row per partition and group) give
+    the offset.  Output ``(*groups, value, _cum, _n)``: ``_cum`` counts the
+    values up to and including this one, ``_n`` the group's values.
+    """
+    groups = list(groups)
+    spark = counts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value)).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    local = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = ranged.withColumn("_lcum", F.sum("_c").over(local))
+    totals = ranged.groupBy("_pid", *groups).agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        "_pid",
+        *groups,
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*groups)).alias("_n"),
+    )
+    return ranked.join(offsets, ["_pid", *groups]).select(
+        *groups, value, (F.col("_lcum") + F.col("_off")).alias("_cum"), "_n"
+    )
+
+
 def exact_quantiles(
     df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float]
 ) -> DataFrame:
@@ -38,16 +77,7 @@ def exact_quantiles(
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = Window.partitionBy(*groups).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*groups)
-    ranked = counts.select(
-        *groups,
-        value,
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
+    ranked = global_ranks(counts, groups, value)
     aggs = [
         F.first("_n").alias("n"),
         F.min(value).alias("min"),

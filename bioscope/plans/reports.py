@@ -21,6 +21,7 @@ from bioscope.functions.schema import (
     year_to_date,
 )
 from bioscope.functions.text import analyze_english, analyze_standard, english_term_set
+from bioscope.operators.denormalize import frequent_values, skew_split_join
 from bioscope.operators.explore import ranked_top
 from bioscope.operators.graph import component_labels
 from bioscope.operators.quantiles import exact_median, exact_quantiles
@@ -74,10 +75,15 @@ def compound_name_concat(tables: Tables) -> DataFrame:
 # --- activity summaries -----------------------------------------------------
 
 
+def hot_assays(tables: Tables) -> list:
+    """Assays holding a large share of the delivered activity rows."""
+    return frequent_values(tables["activities"].select("assay_id"), "assay_id")
+
+
 def _with_assay_target(tables: Tables) -> DataFrame:
     a = latest_activities(tables)
     assays = tables["assays"].select("assay_id", "tid")
-    return a.join(assays, "assay_id", "inner")
+    return skew_split_join(a, assays, "assay_id", "inner", hot_assays(tables))
 
 
 def assay_activity_summary(tables: Tables) -> DataFrame:
@@ -126,7 +132,8 @@ def molecule_activity_profile(tables: Tables) -> DataFrame:
 
 def assay_inactive_rates(tables: Tables) -> DataFrame:
     a = latest_activities(tables).select("assay_id", "inactive")
-    j = a.join(build_assays(tables).select("assay_id", "assay_desc"), "assay_id", "inner")
+    assays = build_assays(tables).select("assay_id", "assay_desc")
+    j = skew_split_join(a, assays, "assay_id", "inner", hot_assays(tables))
     out = j.groupBy("assay_desc").agg(
         F.count(F.lit(1)).alias("n_activities"),
         F.count("inactive").alias("n_commented"),
@@ -191,10 +198,11 @@ def activity_wide_view(tables: Tables) -> DataFrame:
     )
     docs = tables["docs"].select("doc_id", "journal", year_to_date(F.col("year")).alias("year"))
     # Resolve assay -> target on the (smaller) assay side first, then make one
-    # pass of left joins from the activities.
+    # pass of left joins from the activities; the screening assays that hold
+    # a large share of all activities are joined by broadcast on their own.
     assay_target = assays.join(targets, "tid", "left")
     out = (
-        a.join(assay_target, "assay_id", "left")
+        skew_split_join(a, assay_target, "assay_id", "left", hot_assays(tables))
         .join(mols, "molregno", "left")
         .join(docs, "doc_id", "left")
     )
