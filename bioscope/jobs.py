@@ -15,6 +15,7 @@ from bioscope.plans import entities as e
 from bioscope.plans import release as r
 from bioscope.plans import reports as rep
 from bioscope.session import new_run_path
+from bioscope.sources.bulk import bulk_actions
 from bioscope.sources.release import Release, read_table
 
 
@@ -83,8 +84,6 @@ def export_snapshot(spark: SparkSession, release: str) -> DataFrame:
 
 
 def bulk_action_envelopes(spark: SparkSession, release: str) -> DataFrame:
-    from bioscope.sources.bulk import bulk_actions
-
     return bulk_actions(e.build_targets(_t(spark, release)), "target", "tid")
 
 
@@ -284,3 +283,7 @@ def approx_distinct_molecules_per_target(spark: SparkSession, release: str) -> D
 
 def approx_abstract_top_terms(spark: SparkSession, release: str) -> DataFrame:
     return rep.approx_abstract_top_terms(_t(spark, release))
+
+
+def activity_label_variants(spark: SparkSession, release: str) -> DataFrame:
+    return rep.activity_label_variants(_t(spark, release))

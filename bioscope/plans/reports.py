@@ -415,3 +415,37 @@ def target_component_groups(tables: Tables) -> DataFrame:
     )
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("tid", "group_id", "group_size")
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def activity_label_variants(tables: Tables) -> DataFrame:
+    """Spellings of activity types and units that differ only by case or spaces.
+
+    Groups delivered ``standard_type`` and ``standard_units`` values by their
+    trimmed, lower-cased form and reports every form written more than one
+    way: ``(field, normal_form, variants, n_variants, n_rows)``, variants
+    sorted.  Values are only reported, never rewritten, because the
+    collections keep labels exactly as delivered.
+    """
+    a = tables["activities"]
+    parts = []
+    for field in ("standard_type", "standard_units"):
+        counts = (
+            a.where(F.col(field).isNotNull())
+            .groupBy(F.col(field).alias("value"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("normal_form", F.lower(F.trim(F.col("value"))))
+        )
+        grouped = counts.groupBy("normal_form").agg(
+            F.sort_array(F.collect_list("value")).alias("variants"),
+            F.count(F.lit(1)).alias("n_variants"),
+            F.sum("_n").alias("n_rows"),
+        )
+        parts.append(
+            grouped.where(F.col("n_variants") > 1).select(
+                F.lit(field).alias("field"), "normal_form", "variants", "n_variants", "n_rows"
+            )
+        )
+    return parts[0].unionByName(parts[1])

@@ -433,6 +433,16 @@ QUERIES: dict[str, str] = {
 }
 
 
+QUERIES["activity_label_variants"] = "\n  UNION ALL ".join(
+    f"""SELECT '{f}' AS field, normal_form, list_sort(list(value)) AS variants,
+         count(*)::BIGINT AS n_variants, sum(n)::BIGINT AS n_rows
+  FROM (SELECT {f} AS value, lower(trim({f})) AS normal_form, count(*) AS n
+        FROM activities WHERE {f} IS NOT NULL GROUP BY {f})
+  GROUP BY normal_form HAVING count(*) > 1"""
+    for f in ("standard_type", "standard_units")
+)
+
+
 def _match(query_terms: list[str], mode: str) -> str:
     terms = _terms("docs", "doc_id", "title") + "\n  UNION ALL" + _terms("docs", "doc_id", "abstract")
     wanted = ", ".join(_lit(t) for t in query_terms)
