@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bioscope.functions.schema import apply_schema, check_schema
-from bioscope.sources.files import remove_own
+from bioscope.sources.files import exists, remove_own
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -37,9 +37,15 @@ def replace_collection(
     2. Write the rows to a staged copy under ``scratch`` (a folder of this run).
     3. Overwrite the collection from the staged copy, then drop the copy.
 
+    A collection that does not exist yet is written directly.
+
     Returns the collection as read back.
     """
     check_schema(df.schema, schema, "new collection rows")
+    if not exists(spark, path):
+        # Nothing to protect yet: write the collection in one step.
+        conform(df, schema).write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
     staged = f"{scratch.rstrip('/')}/replace-{uuid.uuid4().hex[:12]}"
     conform(df, schema).write.mode("errorifexists").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(path)

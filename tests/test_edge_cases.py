@@ -232,3 +232,71 @@ def test_assay_build_drops_unknown_codes(spark):
     assays = [(1, "B") + base, (2, "b") + base, (3, None) + base]
     t = _tables(spark, assays=assays, assay_type=[("B", "Binding")], relationship_type=[("D", "Direct")])
     assert [r.assay_id for r in entities.build_assays(t).collect()] == [1]
+
+
+def test_field_roles(spark, release_small):
+    from bioscope import jobs
+
+    rows = {(r.collection, r.field): (r.type, r.role, r.declared) for r in jobs.collection_field_roles(spark, release_small).collect()}
+    assert rows[("activities", "activity_id")] == ("bigint", "key", True)
+    assert rows[("activities", "molregno")] == ("bigint", "value", True)
+    assert rows[("activities", "inactive")] == ("boolean", "value", True)
+    assert rows[("assays", "description")] == ("string", "english", True)
+    assert rows[("assays", "assay_tissue")] == ("string", "keyword", False)
+    assert rows[("molecules", "ro3_pass")] == ("string", "standard", True)
+    assert rows[("molecules", "compound_src_id")] == ("array<bigint>", "keyword", False)
+    assert rows[("molecules", "compound_doc_id")] == ("array<bigint>", "value", True)
+    assert rows[("molecules", "usan_year")] == ("date", "value", True)
+    assert rows[("target", "synonyms")] == ("array<string>", "keyword", True)
+    assert sum(1 for v in rows.values() if not v[2]) == 5
+    assert len(rows) == 12 + 16 + 43 + 14 + 6
+
+
+def test_replace_collection_validates_first(spark, tmp_path):
+    from bioscope.functions.schema import collection_schema
+    from bioscope.sources.collections import replace_collection
+
+    schema = collection_schema("target")
+    path = str(tmp_path / "target")
+    good = spark.createDataFrame([(1, "a", "b", "c", "d", ["x"])], schema)
+    replace_collection(spark, good, path, schema, str(tmp_path / "scratch"))
+    bad = spark.createDataFrame([(1, "a")], "tid string, pref_name string")
+    with pytest.raises(ValueError):
+        replace_collection(spark, bad, path, schema, str(tmp_path / "scratch"))
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a", "b", "c", "d", ["x"])]
+    newer = spark.createDataFrame([(2, "n", None, "r", "t", None)], schema)
+    out = replace_collection(spark, newer, path, schema, str(tmp_path / "scratch"))
+    assert [tuple(r) for r in out.collect()] == [(2, "n", None, "r", "t", None)]
+
+
+def test_mixed_jsonl_reader(spark, tmp_path):
+    from bioscope.sources.jsonl import read_mixed_jsonl
+
+    # Made-up staged lines in the old shape: bare value, list or null.
+    lines = ['{"k": 1, "s": "[3H]x", "d": 5}', '{"k": 2, "s": ["b", "a"], "d": [7, 3]}', '{"k": 3, "s": null, "d": null}']
+    path = str(tmp_path / "staged")
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    out = read_mixed_jsonl(spark, path, spark.createDataFrame([], "k long, s array<string>, d array<long>").schema)
+    got = sorted((r.k, r.s, r.d) for r in out.collect())
+    assert got == [(1, ["[3H]x"], [5]), (2, ["a", "b"], [3, 7]), (3, None, None)]
+
+
+def test_stage_reused_only_with_marker(spark, tmp_path):
+    from bioscope.sources.jsonl import stage_if_absent
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k long, v string")
+    root = str(tmp_path / "stage")
+    first, reused1 = stage_if_absent(spark, df, root, "r1", "c")
+    second, reused2 = stage_if_absent(spark, df.limit(1), root, "r1", "c")
+    assert (reused1, reused2) == (False, True)
+    assert sorted(tuple(r) for r in second.collect()) == [(1, "a"), (2, None)]
+    _, reused3 = stage_if_absent(spark, df, root, "r2", "c")
+    assert reused3 is False
+
+
+def test_connected_components(spark):
+    from bioscope.operators.graph import component_labels
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 4), (6, 6), (7, 8), (8, 3)], "a long, b long")
+    got = {r.node: r.label for r in component_labels(edges).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 4: 4, 5: 4}
