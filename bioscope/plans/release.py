@@ -60,16 +60,23 @@ def preload_builds(tables: Tables) -> dict[str, DataFrame]:
 
 
 def _keyed(df: DataFrame, name: str) -> DataFrame:
-    key = COLLECTION_KEYS[name]
-    order = ORDER_COLUMNS.get(name, [])
-    out = latest_per_key(df, key, order)
-    return out.drop(order) if order else out
+    """One document per key.  Only activities are re-delivered; the other
+    builds come from tables unique on their key (and NULL keys were rejected
+    at validation), so they need no second pass."""
+    if name not in ORDER_COLUMNS:
+        return df
+    order = ORDER_COLUMNS[name]
+    return latest_per_key(df, COLLECTION_KEYS[name], order).drop(order)
 
 
 def load_collection(
     spark: SparkSession, staged: DataFrame, name: str, root: str
-) -> tuple[DataFrame, DataFrame]:
-    """Validate staged rows and load them; return (collection, rejects)."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Validate staged rows and load them; return (collection, rejects, checked).
+
+    ``checked`` is the written table of coerced staged rows, one per staged
+    row, which is cheaper to count than the staged JSON itself.
+    """
     key = COLLECTION_KEYS[name]
     schema = collection_schema(name)
     keep = [ORDER_COLUMNS[name]] if name in ORDER_COLUMNS else None
@@ -79,7 +86,7 @@ def load_collection(
     collection = replace_collection(
         spark, _keyed(ok, name), f"{root}/collections/{name}", schema, f"{root}/scratch"
     )
-    return collection, spark.read.parquet(f"{root}/rejects/{name}")
+    return collection, spark.read.parquet(f"{root}/rejects/{name}"), checked
 
 
 def run_release(
@@ -95,8 +102,8 @@ def run_release(
     rows = []
     for name, df in preload_builds(tables).items():
         staged, _ = stage_if_absent(spark, df, f"{root}/stage", release, name)
-        collection, rejects = load_collection(spark, staged, name, root)
-        rows.append(_counts(name, staged, rejects, collection))
+        collection, rejects, checked = load_collection(spark, staged, name, root)
+        rows.append(_counts(name, checked, rejects, collection))
     return _union(rows)
 
 
@@ -140,9 +147,9 @@ def resume_release(
     rows = []
     for name, df in preload_builds(tables).items():
         staged, reused = stage_if_absent(spark, df, f"{root}/stage", release, name)
-        load_collection(spark, staged, name, root)
+        _, _, checked = load_collection(spark, staged, name, root)
         rows.append(
-            staged.agg(F.count(F.lit(1)).alias("staged_rows")).select(
+            checked.agg(F.count(F.lit(1)).alias("staged_rows")).select(
                 F.lit(name).alias("collection"), F.lit(reused).alias("reused"), "staged_rows"
             )
         )
