@@ -21,6 +21,11 @@ def contains_any(text: Column, phrases) -> Column:
     return cond
 
 
+def flag_phrases(df, column: str, phrases, name: str):
+    """Add ``name``: whether the lower-cased ``column`` contains any phrase."""
+    return df.withColumn(name, contains_any(F.col(column), phrases))
+
+
 def inactive_flag(comment: Column) -> Column:
     return contains_any(comment, INACTIVE_PHRASES)
 
@@ -48,6 +53,11 @@ def joined_values(col: Column | str, sep: str = "|") -> Column:
     return F.array_join(non_empty(F.sort_array(F.collect_list(col))), sep)
 
 
+def link_column(df, column: str, prefix: str, suffix: str, name: str):
+    """Add ``name``: an external URL built from ``column`` (NULL for NULL)."""
+    return df.withColumn(name, link(column, prefix, suffix))
+
+
 def link(col: Column | str, prefix: str, suffix: str = "") -> Column:
     """External URL: prefix + percent-encoded value + suffix; NULL for NULL."""
     c = F.col(col) if isinstance(col, str) else col

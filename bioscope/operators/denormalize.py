@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bioscope.functions.columns import joined_values, sorted_set
+
 #: Largest number of rows a lookup table may have to be broadcast by hint.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -147,3 +149,52 @@ def skew_split_join(
     hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
     cold_part = fact.where(~is_hot).join(dim.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def merge_columns(
+    left: DataFrame, right: DataFrame, on: str, how: str = "left", prefer: str = "left"
+) -> DataFrame:
+    """Join and keep every column of both sides once.
+
+    Columns present on both sides (other than ``on``) are resolved by
+    ``prefer``: ``"left"`` keeps the left value, ``"right"`` the right one,
+    and ``"coalesce"`` the right value where it is not NULL.  The join key
+    always comes from the left side, so a left row without a match keeps its
+    key.
+    """
+    r = right.alias("_r")
+    j = left.alias("_l").join(r, F.col(f"_l.{on}") == F.col(f"_r.{on}"), how)
+    cols = [F.col(f"_l.{on}").alias(on)]
+    shared = set(left.columns) & set(right.columns)
+    for c in left.columns:
+        if c == on:
+            continue
+        if c in shared and prefer == "right":
+            cols.append(F.col(f"_r.{c}").alias(c))
+        elif c in shared and prefer == "coalesce":
+            cols.append(F.coalesce(F.col(f"_r.{c}"), F.col(f"_l.{c}")).alias(c))
+        else:
+            cols.append(F.col(f"_l.{c}").alias(c))
+    cols += [F.col(f"_r.{c}").alias(c) for c in right.columns if c not in shared]
+    return j.select(*cols)
+
+
+def group_concat(df: DataFrame, key: str, columns: Sequence[str], sep: str = "|") -> DataFrame:
+    """Per key, each column's non-null values sorted and joined by ``sep``
+    (repeats kept); NULL when a group has none."""
+    return df.groupBy(key).agg(*[joined_values(c, sep).alias(c) for c in columns])
+
+
+def group_set(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key, each column's sorted distinct non-null values; NULL when none."""
+    return df.groupBy(key).agg(*[sorted_set(c).alias(c) for c in columns])
+
+
+def group_representative(df: DataFrame, key: str, picks: dict[str, str]) -> DataFrame:
+    """One value per group for columns that are not aggregated otherwise.
+
+    ``picks`` maps a column to ``"max"`` or ``"min"`` so the choice is
+    deterministic (the highest phase, the smallest accession).
+    """
+    fns = {"max": F.max, "min": F.min}
+    return df.groupBy(key).agg(*[fns[how](c).alias(c) for c, how in picks.items()])

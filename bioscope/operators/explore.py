@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bioscope.functions.text import english_term_set
+
 
 def _is_array(df: DataFrame, field: str) -> bool:
     return isinstance(df.schema[field].dataType, T.ArrayType)
@@ -204,3 +206,26 @@ def related_filter(
         refs = related.select(F.col(related_key).alias(key))
     refs = refs.where(F.col(key).isNotNull())
     return df.join(refs, key, "left_semi")
+
+
+def word_cloud(df: DataFrame, field: str, size: int = 50) -> DataFrame:
+    """Top English terms of a text field by number of documents containing them.
+
+    Output ``(rank, term, n)``.  Each document's terms are made distinct in
+    place (no shuffle), so only (term, count) pairs cross the network, after
+    map-side combining.
+    """
+    terms = df.select(english_term_set(F.col(field)).alias("term"))
+    return term_counts(terms, "term", size)
+
+
+def row_counts(collections: dict[str, DataFrame]) -> DataFrame:
+    """``(collection, rows)``: the exact row count of each frame, 0 when empty."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("collection"), "rows")
+        for name, df in collections.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

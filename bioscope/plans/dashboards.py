@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bioscope.functions.columns import link
-from bioscope.functions.text import english_term_set, text_match
+from bioscope.functions.text import text_match
 from bioscope.operators.explore import (
     all_term_counts,
     heatmap,
@@ -23,6 +23,7 @@ from bioscope.operators.explore import (
     table_view,
     term_counts,
     time_filter,
+    word_cloud,
 )
 from bioscope.operators.quantiles import box_plot
 from bioscope.plans.entities import (
@@ -134,8 +135,7 @@ def molecule_table_page(tables: Tables, offset: int = 0, limit: int = 100) -> Da
 
 
 def _paper_cloud(tables: Tables, field: str, size: int = 50) -> DataFrame:
-    papers = build_papers(tables).select(english_term_set(F.col(field)).alias("term"))
-    return term_counts(papers, "term", size)
+    return word_cloud(build_papers(tables), field, size)
 
 
 def paper_title_word_cloud(tables: Tables) -> DataFrame:
@@ -197,8 +197,7 @@ def assay_organism_bubbles(tables: Tables) -> DataFrame:
 
 
 def assay_description_word_cloud(tables: Tables) -> DataFrame:
-    a = build_assays(tables).select(english_term_set(F.col("description")).alias("term"))
-    return term_counts(a, "term", 50)
+    return word_cloud(build_assays(tables), "description", 50)
 
 
 def assay_type_cloud(tables: Tables) -> DataFrame:

@@ -22,7 +22,7 @@ from bioscope.functions.schema import (
 )
 from bioscope.functions.text import analyze_english, analyze_standard, english_term_set
 from bioscope.operators.denormalize import frequent_values, skew_split_join
-from bioscope.operators.explore import ranked_top
+from bioscope.operators.explore import ranked_top, row_counts
 from bioscope.operators.graph import component_labels
 from bioscope.operators.quantiles import exact_median, exact_quantiles
 from bioscope.plans.entities import (
@@ -334,16 +334,7 @@ def dangling_reference_report(tables: Tables) -> DataFrame:
 
 def release_row_counts(tables: Tables) -> DataFrame:
     """True row counts of the five builds, as one union of global counts."""
-    parts = [
-        build(tables).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("collection"), "rows"
-        )
-        for name, build in BUILDS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts({name: build(tables) for name, build in BUILDS.items()})
 
 
 def collection_field_roles(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -300,3 +300,26 @@ def test_connected_components(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (5, 4), (6, 6), (7, 8), (8, 3)], "a long, b long")
     got = {r.node: r.label for r in component_labels(edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 4: 4, 5: 4}
+
+
+def test_merge_columns_keeps_parent_key(spark):
+    from bioscope.operators.denormalize import merge_columns
+
+    parent = spark.createDataFrame([(1, "a"), (2, "b")], "k long, x string")
+    child = spark.createDataFrame([(1, "A", 10)], "k long, x string, y long")
+    left = sorted(tuple(r) for r in merge_columns(parent, child, "k").collect())
+    assert left == [(1, "a", 10), (2, "b", None)]
+    right = sorted(tuple(r) for r in merge_columns(parent, child, "k", prefer="right").collect())
+    assert right == [(1, "A", 10), (2, None, None)]
+
+
+def test_group_helpers_and_counts(spark):
+    from bioscope.operators.denormalize import group_concat, group_representative, group_set
+    from bioscope.operators.explore import row_counts
+
+    df = spark.createDataFrame([(1, "b", 2), (1, "a", 4), (1, "b", 1), (2, None, None)], "k long, v string, p long")
+    assert sorted(tuple(r) for r in group_concat(df, "k", ["v"]).collect()) == [(1, "a|b|b"), (2, None)]
+    assert sorted(tuple(r) for r in group_set(df, "k", ["v"]).collect()) == [(1, ["a", "b"]), (2, None)]
+    assert sorted(tuple(r) for r in group_representative(df, "k", {"p": "max"}).collect()) == [(1, 4), (2, None)]
+    counts = {r.collection: r.rows for r in row_counts({"empty": df.limit(0), "three": df.limit(3)}).collect()}
+    assert counts == {"empty": 0, "three": 3}
