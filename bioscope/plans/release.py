@@ -42,6 +42,7 @@ from bioscope.sources.collections import (
     write_keyed,
 )
 from bioscope.sources.export import export_snapshot
+from bioscope.sources.files import remove_own
 from bioscope.sources.jsonl import stage_if_absent
 
 #: Column that orders re-deliveries of one key, per collection.
@@ -181,7 +182,9 @@ def upsert_activities(
     merged = merge_latest(existing, batch, "activity_id", "loaded_at")
     tmp = f"{scratch.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(tmp)
-    return write_keyed(spark, spark.read.parquet(tmp), "activity_id", collection_path)
+    out = write_keyed(spark, spark.read.parquet(tmp), "activity_id", collection_path)
+    remove_own(spark, tmp)
+    return out
 
 
 def tolerant_load_molecules(spark: SparkSession, tables: Tables, root: str) -> DataFrame:

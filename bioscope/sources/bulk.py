@@ -44,15 +44,23 @@ def action_lines(actions: DataFrame) -> DataFrame:
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files at ``path`` with their position ``seq`` in file order.
+    """Lines of the text files at ``path`` with a sort key in file order.
 
-    Hadoop's text input splits each file in byte order and orders files by
-    path, so the index from ``zipWithIndex`` is the line's position in the
-    dump.  This is the one place that needs partition order, which the
-    DataFrame readers do not promise.
+    ``_metadata.file_path`` and ``_metadata.file_block_start`` identify the
+    file split a line comes from; within one split lines are read in order,
+    so ``monotonically_increasing_id`` (increasing within a task) orders
+    them.  Together they order every line as it stands in the dump, without
+    relying on how splits are packed into tasks.
     """
-    rdd = spark.sparkContext.textFile(path).zipWithIndex()
-    return spark.createDataFrame(rdd, "value string, seq bigint")
+    lines = spark.read.text(path)
+    return lines.select(
+        "value",
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+        ).alias("seq"),
+    )
 
 
 def replay_dump(spark: SparkSession, path: str, out: str) -> DataFrame:

@@ -28,6 +28,14 @@ from bioscope.operators.keyed import latest_per_key
 from bioscope.plans.entities import ACTIVITY_COLUMNS
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> "F.Column":
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
 def activity_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming frame of activity deliveries from Parquet files in ``source``."""
     return (
@@ -97,7 +105,7 @@ def daily_counts_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
-            F.to_date("loaded_at").alias("day"),
+            utc_day(F.col("loaded_at")).alias("day"),
             "activity_id",
             inactive_flag(F.col("activity_comment")).alias("inactive"),
         )
