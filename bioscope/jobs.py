@@ -287,3 +287,15 @@ def approx_abstract_top_terms(spark: SparkSession, release: str) -> DataFrame:
 
 def activity_label_variants(spark: SparkSession, release: str) -> DataFrame:
     return rep.activity_label_variants(_t(spark, release))
+
+
+def activity_comment_word_cloud(spark: SparkSession, release: str) -> DataFrame:
+    return d.activity_comment_word_cloud(_t(spark, release))
+
+
+def paper_journal_bubbles(spark: SparkSession, release: str) -> DataFrame:
+    return d.paper_journal_bubbles(_t(spark, release))
+
+
+def assay_confidence_by_target_type(spark: SparkSession, release: str) -> DataFrame:
+    return d.assay_confidence_by_target_type(_t(spark, release))

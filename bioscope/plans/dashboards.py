@@ -295,3 +295,27 @@ def papers_of_therapeutic_molecules(tables: Tables) -> DataFrame:
     return related_filter(build_papers(tables), mols, "doc_id", "compound_doc_id").select(
         "doc_id", "year", "title"
     )
+
+
+# --- further panels -----------------------------------------------------------
+
+
+def activity_comment_word_cloud(tables: Tables) -> DataFrame:
+    """Top 50 English terms of current activity comments, by activities containing them."""
+    return word_cloud(latest_activities(tables), "activity_comment", 50)
+
+
+def paper_journal_bubbles(tables: Tables) -> DataFrame:
+    """The 20 most frequent journals by number of papers."""
+    return term_counts(build_papers(tables), "journal", 20)
+
+
+def assay_confidence_by_target_type(tables: Tables) -> DataFrame:
+    """Each confidence score's share of assays within the type of their target.
+
+    Assays without a known target type are left out.  Output
+    ``(target_type, confidence_score, n, pct)``; pct sums to 100 per type.
+    """
+    targets = tables["target_dictionary"].select("tid", "target_type")
+    assays = build_assays(tables).select("tid", "confidence_score").join(targets, "tid", "inner")
+    return percent_breakdown(assays, ["target_type"], "confidence_score")

@@ -443,6 +443,17 @@ QUERIES["activity_label_variants"] = "\n  UNION ALL ".join(
 )
 
 
+QUERIES["activity_comment_word_cloud"] = _cloud(LATEST_ACTIVITIES, "activity_id", "activity_comment")
+QUERIES["paper_journal_bubbles"] = _top(BUILD_PAPERS, "journal", 20)
+QUERIES["assay_confidence_by_target_type"] = f"""
+  SELECT target_type, confidence_score, n,
+         100.0 * n / sum(n) OVER (PARTITION BY target_type) AS pct
+  FROM (SELECT t.target_type, s.confidence_score, count(*)::BIGINT AS n
+        FROM ({BUILD_ASSAYS}) s JOIN target_dictionary t ON t.tid = s.tid
+        WHERE t.target_type IS NOT NULL AND s.confidence_score IS NOT NULL
+        GROUP BY ALL)"""
+
+
 def _match(query_terms: list[str], mode: str) -> str:
     terms = _terms("docs", "doc_id", "title") + "\n  UNION ALL" + _terms("docs", "doc_id", "abstract")
     wanted = ", ".join(_lit(t) for t in query_terms)
