@@ -37,7 +37,11 @@ def utc_day(ts) -> "F.Column":
 
 
 def activity_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming frame of activity deliveries from Parquet files in ``source``."""
+    """Streaming frame of activity deliveries from Parquet files.
+
+    ``source`` is a folder of delivery files or a glob such as ``feed/*`` whose
+    matches may be folders; new files are picked up in modification order.
+    """
     return (
         spark.readStream.schema(source_schema("activities"))
         .option("maxFilesPerTrigger", files_per_batch)
