@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bioscope.functions.schema import COLLECTION_KEYS
 from bioscope.functions.text import english_term_set
 
 
@@ -229,3 +230,51 @@ def row_counts(collections: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+#: Join edges between collections: (collection, column, collection, column).
+#: ``molecules.compound_doc_id`` is a list of paper ids.
+RELATIONS = (
+    ("activities", "molregno", "molecules", "molregno"),
+    ("activities", "assay_id", "assays", "assay_id"),
+    ("activities", "doc_id", "papers", "doc_id"),
+    ("assays", "tid", "target", "tid"),
+    ("assays", "doc_id", "papers", "doc_id"),
+    ("molecules", "compound_doc_id", "papers", "doc_id"),
+)
+
+
+def _edge(a: str, b: str) -> tuple[str, str]:
+    for x, cx, y, cy in RELATIONS:
+        if (x, y) == (a, b):
+            return cx, cy
+        if (x, y) == (b, a):
+            return cy, cx
+    raise KeyError(f"no relation between {a} and {b}")
+
+
+def navigate(collections: dict[str, DataFrame], path: Sequence[str]) -> DataFrame:
+    """Rows of the last collection on ``path`` related, hop by hop, to the first.
+
+    ``collections`` maps collection names to (possibly filtered) frames;
+    each hop is a left-semi join over the edge in :data:`RELATIONS`, so a row
+    appears once however many related rows reach it, and NULL references
+    link nothing.  A list-valued reference is exploded on whichever side it
+    sits.
+    """
+    current = collections[path[0]]
+    for prev, nxt in zip(path, path[1:]):
+        col_prev, col_next = _edge(prev, nxt)
+        target = collections[nxt]
+        if _is_array(target, col_next):
+            key = COLLECTION_KEYS[nxt]
+            refs = current.select(F.col(col_prev).alias("_ref")).where(F.col("_ref").isNotNull())
+            keys = (
+                target.select(key, F.explode(F.col(col_next)).alias("_ref"))
+                .join(refs, "_ref", "left_semi")
+                .select(key)
+            )
+            current = target.join(keys, key, "left_semi")
+        else:
+            current = related_filter(target, current, col_next, col_prev)
+    return current

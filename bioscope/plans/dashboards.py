@@ -17,9 +17,9 @@ from bioscope.operators.explore import (
     all_term_counts,
     heatmap,
     keyword_filter,
+    navigate,
     nested_terms,
     percent_breakdown,
-    related_filter,
     table_view,
     term_counts,
     time_filter,
@@ -273,28 +273,32 @@ def potent(a: DataFrame, max_nm: float = 100.0) -> DataFrame:
 
 def molecules_with_potent_activity(tables: Tables) -> DataFrame:
     """Molecules related through the activity edge to potent activities."""
-    m = build_molecules(tables)
-    return related_filter(m, potent(latest_activities(tables)), "molregno").select(
-        "molregno", "registry_id", "molecule_type"
+    found = navigate(
+        {"activities": potent(latest_activities(tables)), "molecules": build_molecules(tables)},
+        ["activities", "molecules"],
     )
+    return found.select("molregno", "registry_id", "molecule_type")
 
 
 def targets_of_molecule_type(tables: Tables, molecule_type: str = "Protein") -> DataFrame:
     """Targets reached from molecules of one type via activities and assays."""
-    mols = tables["molecule_dictionary"].where(F.col("molecule_type") == molecule_type)
-    acts = related_filter(latest_activities(tables).select("molregno", "assay_id"), mols, "molregno")
-    assays = related_filter(build_assays(tables).select("assay_id", "tid"), acts, "assay_id")
-    return related_filter(build_targets(tables), assays, "tid").select(
-        "tid", "pref_name", "organism", "target_type"
-    )
+    collections = {
+        "molecules": tables["molecule_dictionary"].where(F.col("molecule_type") == molecule_type),
+        "activities": latest_activities(tables).select("molregno", "assay_id"),
+        "assays": build_assays(tables).select("assay_id", "tid"),
+        "target": build_targets(tables),
+    }
+    found = navigate(collections, ["molecules", "activities", "assays", "target"])
+    return found.select("tid", "pref_name", "organism", "target_type")
 
 
 def papers_of_therapeutic_molecules(tables: Tables) -> DataFrame:
     """Papers in which therapeutic molecules were recorded (list edge)."""
-    mols = build_molecules(tables).where(F.col("therapeutic_flag") == 1)
-    return related_filter(build_papers(tables), mols, "doc_id", "compound_doc_id").select(
-        "doc_id", "year", "title"
-    )
+    collections = {
+        "molecules": build_molecules(tables).where(F.col("therapeutic_flag") == 1),
+        "papers": build_papers(tables),
+    }
+    return navigate(collections, ["molecules", "papers"]).select("doc_id", "year", "title")
 
 
 # --- further panels -----------------------------------------------------------

@@ -323,3 +323,14 @@ def test_group_helpers_and_counts(spark):
     assert sorted(tuple(r) for r in group_representative(df, "k", {"p": "max"}).collect()) == [(1, 4), (2, None)]
     counts = {r.collection: r.rows for r in row_counts({"empty": df.limit(0), "three": df.limit(3)}).collect()}
     assert counts == {"empty": 0, "three": 3}
+
+
+def test_navigate_both_directions_of_a_list_edge(spark):
+    from bioscope.operators.explore import navigate
+
+    mols = spark.createDataFrame([(1, [10, 20]), (2, [20]), (3, None)], "molregno long, compound_doc_id array<long>")
+    papers = spark.createDataFrame([(10, "a"), (20, "b"), (30, "c")], "doc_id long, title string")
+    forward = navigate({"molecules": mols.where("molregno = 1"), "papers": papers}, ["molecules", "papers"])
+    assert sorted(r.doc_id for r in forward.collect()) == [10, 20]
+    back = navigate({"papers": papers.where("doc_id = 20"), "molecules": mols}, ["papers", "molecules"])
+    assert sorted(r.molregno for r in back.collect()) == [1, 2]
