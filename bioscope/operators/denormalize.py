@@ -21,18 +21,25 @@ from pyspark.sql import functions as F
 
 from bioscope.functions.columns import joined_values, sorted_set
 
-#: Largest number of rows a lookup table may have to be broadcast by hint.
+#: Largest lookup table broadcast by hint: a row bound and an estimated size.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim``.
+def bounded_broadcast(
+    dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``broadcast(dim)`` if it is provably small, else ``dim``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
-    small tables it is meant for and bounded for large ones.
+    The check counts at most ``max_rows + 1`` rows (cheap for the code tables
+    it is meant for, bounded for large ones) and multiplies the count by the
+    schema's per-row size estimate.  Anything larger is left to the planner:
+    a shuffle join, or a broadcast that AQE picks from runtime sizes.
     """
     n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    row_bytes = sum(f.dataType.defaultSize() for f in dim.schema.fields)
+    small = n <= max_rows and n * row_bytes <= max_bytes
+    return F.broadcast(dim) if small else dim
 
 
 def project_columns(df: DataFrame, columns: Sequence) -> DataFrame:
