@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bioscope.functions.columns import joined_values, sorted_set
 
@@ -26,6 +27,21 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
+def _estimated_size(dtype: T.DataType) -> int:
+    """Per-value size estimate, following Spark's default sizes."""
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    if isinstance(dtype, T.ArrayType):
+        return 4 * _estimated_size(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return sum(_estimated_size(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 20
+    return 8
+
+
 def bounded_broadcast(
     dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
@@ -37,7 +53,7 @@ def bounded_broadcast(
     a shuffle join, or a broadcast that AQE picks from runtime sizes.
     """
     n = dim.limit(max_rows + 1).count()
-    row_bytes = sum(f.dataType.defaultSize() for f in dim.schema.fields)
+    row_bytes = sum(_estimated_size(f.dataType) for f in dim.schema.fields)
     small = n <= max_rows and n * row_bytes <= max_bytes
     return F.broadcast(dim) if small else dim
 
