@@ -160,21 +160,30 @@ def molecule_target_pairs(tables: Tables) -> DataFrame:
 
 
 def activity_duplicate_report(tables: Tables) -> DataFrame:
-    """Activity ids delivered more than once: exact repeats vs corrections."""
+    """Activity ids delivered more than once: exact repeats vs corrections.
+
+    Two hash aggregations and no distinct-count expansion: exact repeats are
+    first collapsed to one row per distinct delivery (with its repeat count),
+    then the distinct deliveries are summarised per id.  ``value_changed``
+    holds when the non-null values differ (min != max) or NULL and non-null
+    values are mixed.
+    """
     a = tables["activities"]
-    cols = a.columns
-    versions = F.count_distinct(F.struct(*[F.col(c) for c in cols]))
-    value_changed = (F.count_distinct("standard_value") > 1) | (
-        (F.count("standard_value") > 0) & (F.count("standard_value") < F.count(F.lit(1)))
-    )
-    out = a.groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        versions.alias("n_versions"),
+    versions = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    out = versions.groupBy("activity_id").agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
-        value_changed.alias("value_changed"),
+        F.min("standard_value").alias("_lo"),
+        F.max("standard_value").alias("_hi"),
+        F.count("standard_value").alias("_valued"),
+    )
+    mixed = (F.col("_valued") > 0) & (F.col("_valued") < F.col("n_versions"))
+    changed = F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False)) | mixed
+    return out.where(F.col("n_rows") > 1).select(
+        "activity_id", "n_rows", "n_versions", "first_loaded", "last_loaded", changed.alias("value_changed")
     )
-    return out.where(F.col("n_rows") > 1)
 
 
 def activity_wide_view(tables: Tables) -> DataFrame:
