@@ -378,15 +378,28 @@ def approx_distinct_molecules_per_target(tables: Tables, lg_k: int = 14) -> Data
     )
 
 
-def approx_abstract_top_terms(tables: Tables, size: int = 50, max_items: int = 1 << 18) -> DataFrame:
-    """Approximate top abstract terms from a frequent-items sketch.
-
-    Each paper contributes its distinct abstract terms to an ``approx_top_k``
-    sketch (mergeable across tasks, bounded memory).  The sketch's count error
-    is at most about 3.5 / (0.75 * max_items) of the number of items fed in.
+def approx_abstract_top_terms(
+    tables: Tables, size: int = 50, max_items: int = 1 << 18, salts: int = 64
+) -> DataFrame:
+    """Approximate top abstract terms from frequent-items sketches.
+
+    Each paper contributes its distinct abstract terms.  Terms are spread by
+    hash over ``salts`` groups and each group builds an ``approx_top_k``
+    sketch (partial sketches per task, merged per group), so no single task
+    ever merges the sketches of the whole cluster; the ``salts`` group
+    sketches, which hold disjoint terms, are then combined once.  A sketch's
+    count error is at most about 3.5 / (0.75 * max_items) of the items fed to
+    it, i.e. well under 1% of the papers.
     """
     terms = tables["docs"].select(F.explode(english_term_set(F.col("abstract"))).alias("term"))
-    top = terms.agg(F.expr(f"approx_top_k(term, {size}, {max_items})").alias("_top"))
+    grouped = terms.groupBy(F.pmod(F.xxhash64("term"), F.lit(salts)).alias("_salt")).agg(
+        F.expr(f"approx_top_k_accumulate(term, {max_items})").alias("_sketch")
+    )
+    top = grouped.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {max_items}), {size})").alias(
+            "_top"
+        )
+    )
     items = top.select(F.inline("_top"))
     return ranked_top(
         items.select("item", "count"), [F.col("count").desc(), F.col("item").asc()], size
