@@ -10,8 +10,8 @@ over many tasks), and finally picks, per group, the values at the two ranks
 around each position with a partially aggregated ``min``.  Memory per task
 stays bounded however large one group is.
 
-The approximate plan is ``percentile_approx`` (a mergeable sketch per group)
-for inputs where an exact order is too costly.
+The approximate plan builds mergeable KLL sketches per group (salted so a
+hot group is merged in parts) for inputs where an exact order is too costly.
 """
 
 from __future__ import annotations
@@ -100,13 +100,22 @@ def exact_quantiles(
 
 
 def box_plot(
-    df: DataFrame, value: str, groups: Sequence[str], exact: bool = True, accuracy: int = 10000
+    df: DataFrame,
+    value: str,
+    groups: Sequence[str],
+    exact: bool = True,
+    k: int = 1000,
+    salts: int = 16,
 ) -> DataFrame:
     """Count, minimum, quartiles and maximum per group.
 
     Output ``(*groups, n, min, q1, median, q3, max)``.  ``exact=False`` uses
-    ``percentile_approx``: each quartile is a value of the group whose rank is
-    within ``n / accuracy`` of the exact rank; n, min and max stay exact.
+    KLL quantile sketches: each group is split by a hash of the value into
+    ``salts`` parts, every part builds a sketch (partially per task), and the
+    part sketches are merged per group, so no reducer merges the sketches of
+    every task for a hot group.  With ``k = 1000`` a quartile's rank is off by
+    about 0.3% of n; each quartile is a value of the group; n, min and max
+    stay exact.
     """
     groups = list(groups)
     if exact:
@@ -115,20 +124,31 @@ def box_plot(
     present = F.col(value).isNotNull()
     for g in groups:
         present = present & F.col(g).isNotNull()
-    approx = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-    out = df.where(present).groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(value).alias("min"),
-        approx.alias("_q"),
-        F.max(value).alias("max"),
+    parts = (
+        df.where(present)
+        .groupBy(*groups, F.pmod(F.xxhash64(value), F.lit(salts)).alias("_salt"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(value).alias("_min"),
+            F.max(value).alias("_max"),
+            F.expr(f"kll_sketch_agg_double({value}, {k})").alias("_sk"),
+        )
+    )
+    merged = parts.groupBy(*groups).agg(
+        F.sum("_n").cast("bigint").alias("n"),
+        F.min("_min").alias("min"),
+        F.max("_max").alias("max"),
+        F.expr("kll_merge_agg_double(_sk)").alias("_sk"),
     )
-    return out.select(
+    probs = ", ".join(f"{p}D" for p in QUARTILES.values())
+    q = F.expr(f"kll_sketch_get_quantile_double(_sk, array({probs}))")
+    return merged.select(
         *groups,
         "n",
         "min",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        q[0].alias("q1"),
+        q[1].alias("median"),
+        q[2].alias("q3"),
         "max",
     )
 

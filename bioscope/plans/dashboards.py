@@ -230,7 +230,7 @@ def activity_value_box_plot(tables: Tables) -> DataFrame:
 
 
 def activity_value_box_plot_approx(tables: Tables) -> DataFrame:
-    """Sketch-based box plot: quartile ranks within 0.01% of n."""
+    """Sketch-based box plot: quartile ranks within about 0.3% of n."""
     return box_plot(
         latest_activities(tables),
         "standard_value",
