@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bioscope.functions.columns import joined_values, split_multivalue
+from bioscope.functions.columns import non_empty, split_multivalue
 from bioscope.functions.schema import (
     COLLECTION_KEYS,
     collection_schema,
@@ -68,8 +68,22 @@ def split_pipe_values(tables: Tables) -> DataFrame:
 
 
 def compound_name_concat(tables: Tables) -> DataFrame:
+    """Each molecule's compound names joined by '|', sorted, repeats kept.
+
+    Repeated names are counted first, so copies of one record travel through
+    the shuffle as one (name, count) pair and are expanded only when the
+    text is assembled.
+    """
     r = tables["compound_records"]
-    return r.groupBy("molregno").agg(joined_values("compound_name", "|").alias("names"))
+    counted = r.groupBy("molregno", "compound_name").agg(F.count(F.lit(1)).alias("_n"))
+    present = F.when(F.col("compound_name").isNotNull(), F.struct("compound_name", "_n"))
+    named = counted.groupBy("molregno").agg(
+        non_empty(F.sort_array(F.collect_list(present))).alias("_names")
+    )
+    expanded = F.flatten(
+        F.transform("_names", lambda x: F.array_repeat(x["compound_name"], x["_n"].cast("int")))
+    )
+    return named.select("molregno", F.array_join(expanded, "|").alias("names"))
 
 
 # --- activity summaries -----------------------------------------------------
