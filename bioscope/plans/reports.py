@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from bioscope.functions.columns import non_empty, split_multivalue
 from bioscope.functions.schema import (
-    COLLECTION_KEYS,
     collection_schema,
     dynamic_fields,
     field_roles,
@@ -29,7 +28,6 @@ from bioscope.plans.entities import (
     BUILDS,
     Tables,
     build_assays,
-    build_molecules,
     latest_activities,
 )
 
@@ -366,8 +364,6 @@ def collection_field_roles(spark: SparkSession, tables: Tables) -> DataFrame:
         name: dynamic_fields(build(tables), collection_schema(name))
         for name, build in BUILDS.items()
     }
-    for name, schema in schemas.items():
-        schemas[name] = schema
     return spark.createDataFrame(
         field_roles(schemas),
         "collection string, field string, type string, role string, declared boolean",
