@@ -14,11 +14,14 @@ SQLite's type-affinity rules.
 from __future__ import annotations
 
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from bioscope.functions.schema import SOURCE_TABLES, source_schema
+
 
 def _connect(path: str) -> sqlite3.Connection:
     return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
@@ -123,3 +126,40 @@ def sqlite_scan(spark, path: str, table: str, partitions: int = 8):
         .option("partitions", str(partitions))
         .load()
     )
+
+
+class DumpRelease(Mapping):
+    """The source tables of a release read from one SQLite dump file.
+
+    Behaves like :class:`bioscope.sources.release.Release`: each table is
+    scanned in parallel rowid ranges and conformed to its declared schema
+    (SQLite stores timestamps as text, so those are parsed), so every build,
+    dashboard and report runs on a dump as it does on Parquet tables.
+    """
+
+    def __init__(self, spark, path: str, partitions: int = 8):
+        self.spark = spark
+        self.path = path
+        self.partitions = partitions
+        self._frames: dict = {}
+
+    def __getitem__(self, table: str):
+        if table not in SOURCE_TABLES:
+            raise KeyError(table)
+        if table not in self._frames:
+            raw = sqlite_scan(self.spark, self.path, table, self.partitions)
+            declared = source_schema(table)
+            have = set(raw.columns)
+            missing = [f.name for f in declared.fields if f.name not in have]
+            if missing:
+                raise ValueError(f"table {table} in the dump lacks columns {missing}")
+            self._frames[table] = raw.select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
+            )
+        return self._frames[table]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SOURCE_TABLES)
+
+    def __len__(self) -> int:
+        return len(SOURCE_TABLES)

@@ -64,3 +64,21 @@ def test_read_table_rejects_wrong_types(spark, tmp_path):
         assert "record_id" in str(exc) and "missing column doc_id" in str(exc)
     else:
         raise AssertionError("schema mismatch not detected")
+
+
+def test_builds_run_on_a_dump(spark, tmp_path):
+    from bioscope.plans.entities import build_targets
+    from bioscope.sources.sqlite_dump import DumpRelease
+
+    path = str(tmp_path / "release.db")
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE target_dictionary (tid INTEGER, pref_name TEXT, organism TEXT, registry_id TEXT, target_type TEXT, tax_id INTEGER)")
+    con.execute("CREATE TABLE target_components (targcomp_id INTEGER, tid INTEGER, component_id INTEGER, homologue INTEGER)")
+    con.execute("CREATE TABLE component_synonyms (compsyn_id INTEGER, component_id INTEGER, component_synonym TEXT, syn_type TEXT)")
+    con.executemany("INSERT INTO target_dictionary VALUES (?, ?, ?, ?, ?, ?)", [(1, "T1", "Homo sapiens", "R1", "SINGLE PROTEIN", 9606), (2, "T2", None, "R2", "CELL-LINE", None)])
+    con.executemany("INSERT INTO target_components VALUES (?, ?, ?, ?)", [(1, 1, 10, 0), (2, 1, 11, 0)])
+    con.executemany("INSERT INTO component_synonyms VALUES (?, ?, ?, ?)", [(1, 10, "b", "x"), (2, 11, "a", "x"), (3, 11, "b", "x")])
+    con.commit()
+    con.close()
+    rows = {r.tid: r.synonyms for r in build_targets(DumpRelease(spark, path, partitions=2)).collect()}
+    assert rows == {1: ["a", "b"], 2: None}
