@@ -76,12 +76,21 @@ def upsert_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    collection_path: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start the upsert ingestion; each batch lands in the delivery log."""
+    """Start the upsert ingestion; each batch lands in the delivery log.
+
+    With ``collection_path`` and ``compact_every``, every ``compact_every``-th
+    batch also folds the log into the stored keyed collection, so readers of
+    the collection see deliveries while the stream runs.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(_with_flag(batch), "activity_id", "loaded_at")
         _write_batch_partition(latest, log_path, batch_id)
+        if collection_path and compact_every and (batch_id + 1) % compact_every == 0:
+            compact_upserts(spark, log_path, collection_path)
 
     w = activity_stream(spark, source, files_per_batch).writeStream.foreachBatch(per_batch)
     w = w.option("checkpointLocation", checkpoint)
