@@ -299,3 +299,11 @@ def paper_journal_bubbles(spark: SparkSession, release: str) -> DataFrame:
 
 def assay_confidence_by_target_type(spark: SparkSession, release: str) -> DataFrame:
     return d.assay_confidence_by_target_type(_t(spark, release))
+
+
+def molecule_weight_box_plot(spark: SparkSession, release: str) -> DataFrame:
+    return d.molecule_weight_box_plot(_t(spark, release))
+
+
+def target_type_potency(spark: SparkSession, release: str) -> DataFrame:
+    return rep.target_type_potency(_t(spark, release))

@@ -323,3 +323,9 @@ def assay_confidence_by_target_type(tables: Tables) -> DataFrame:
     targets = tables["target_dictionary"].select("tid", "target_type")
     assays = build_assays(tables).select("tid", "confidence_score").join(targets, "tid", "inner")
     return percent_breakdown(assays, ["target_type"], "confidence_score")
+
+
+def molecule_weight_box_plot(tables: Tables) -> DataFrame:
+    """Exact box plot of molecular weight (full_mwt) per molecule type."""
+    m = build_molecules(tables).select("molecule_type", "full_mwt")
+    return box_plot(m, "full_mwt", ["molecule_type"])

@@ -472,3 +472,31 @@ def activity_label_variants(tables: Tables) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+def target_type_potency(tables: Tables) -> DataFrame:
+    """Potency of current IC50 measurements per target type.
+
+    Over current activities with standard_type 'IC50', relation '=' and units
+    'nM' (exact labels) and a non-null value, joined to their assay's target
+    (all assays): per target type, the number of such measurements, distinct
+    molecules and the exact median value in nM.
+    """
+    a = latest_activities(tables).where(
+        (F.col("standard_type") == "IC50")
+        & (F.col("standard_relation") == "=")
+        & (F.col("standard_units") == "nM")
+        & F.col("standard_value").isNotNull()
+    )
+    assays = tables["assays"].select("assay_id", "tid")
+    targets = tables["target_dictionary"].select("tid", "target_type")
+    j = skew_split_join(a, assays, "assay_id", "inner", hot_assays(tables)).join(targets, "tid", "inner")
+    j = j.where(F.col("target_type").isNotNull())
+    counts = j.groupBy("target_type").agg(
+        F.count(F.lit(1)).alias("n_measurements"),
+        F.countDistinct("molregno").alias("n_molecules"),
+    )
+    med = exact_median(j, ["target_type"], "standard_value", "median_nm")
+    return counts.join(med, "target_type", "left").select(
+        "target_type", "n_measurements", "n_molecules", "median_nm"
+    )

@@ -454,6 +454,23 @@ QUERIES["assay_confidence_by_target_type"] = f"""
         GROUP BY ALL)"""
 
 
+QUERIES["molecule_weight_box_plot"] = f"""
+  SELECT molecule_type, count(full_mwt)::BIGINT AS n, min(full_mwt) AS min,
+         quantile_cont(full_mwt, 0.25) AS q1, quantile_cont(full_mwt, 0.5) AS median,
+         quantile_cont(full_mwt, 0.75) AS q3, max(full_mwt) AS max
+  FROM ({BUILD_MOLECULES})
+  WHERE molecule_type IS NOT NULL AND full_mwt IS NOT NULL GROUP BY molecule_type"""
+QUERIES["target_type_potency"] = f"""
+  SELECT t.target_type, count(*)::BIGINT AS n_measurements,
+         count(DISTINCT a.molregno)::BIGINT AS n_molecules,
+         quantile_cont(a.standard_value, 0.5) AS median_nm
+  FROM ({LATEST_ACTIVITIES}) a JOIN assays s ON s.assay_id = a.assay_id
+  JOIN target_dictionary t ON t.tid = s.tid
+  WHERE a.standard_type = 'IC50' AND a.standard_relation = '=' AND a.standard_units = 'nM'
+    AND a.standard_value IS NOT NULL AND t.target_type IS NOT NULL
+  GROUP BY t.target_type"""
+
+
 def _match(query_terms: list[str], mode: str) -> str:
     terms = _terms("docs", "doc_id", "title") + "\n  UNION ALL" + _terms("docs", "doc_id", "abstract")
     wanted = ", ".join(_lit(t) for t in query_terms)
