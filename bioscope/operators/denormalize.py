@@ -140,13 +140,16 @@ def attach_via_bridge(
 HOT_SHARE = 0.01
 
 
-def frequent_values(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+def frequent_values(
+    df: DataFrame, key: str, share: float = HOT_SHARE, total: int | None = None
+) -> list:
     """Values of ``key`` that hold at least ``share`` of the rows of ``df``.
 
-    Two small jobs: a row count and a partially aggregated count per key.
-    At most ``1 / share`` values are returned.
+    Two small jobs: a row count (skipped when ``total`` is given) and a
+    partially aggregated count per key.  At most ``1 / share`` values are
+    returned.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     if total == 0:
         return []
     threshold = max(1, int(total * share))

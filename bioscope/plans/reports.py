@@ -219,14 +219,16 @@ def activity_wide_view(tables: Tables) -> DataFrame:
     )
     docs = tables["docs"].select("doc_id", "journal", year_to_date(F.col("year")).alias("year"))
     # Resolve assay -> target on the (smaller) assay side first, then make one
-    # pass of left joins from the activities; the screening assays that hold
-    # a large share of all activities are joined by broadcast on their own.
+    # pass of left joins from the activities.  Keys that hold a large share of
+    # all activities (the screening assay, a heavily measured molecule or a
+    # large paper) are joined by broadcast of just their rows.
     assay_target = assays.join(targets, "tid", "left")
-    out = (
-        skew_split_join(a, assay_target, "assay_id", "left", hot_assays(tables))
-        .join(mols, "molregno", "left")
-        .join(docs, "doc_id", "left")
-    )
+    raw = tables["activities"].select("assay_id", "molregno", "doc_id")
+    total = raw.count()
+    hot = {k: frequent_values(raw, k, total=total) for k in ("assay_id", "molregno", "doc_id")}
+    out = skew_split_join(a, assay_target, "assay_id", "left", hot["assay_id"])
+    out = skew_split_join(out, mols, "molregno", "left", hot["molregno"])
+    out = skew_split_join(out, docs, "doc_id", "left", hot["doc_id"])
     return out.select(
         "activity_id",
         "molregno",
