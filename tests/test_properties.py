@@ -68,3 +68,39 @@ def test_builds_do_not_depend_on_partitioning(spark, release_small):
         a = sorted(map(repr, build(t).collect()))
         b = sorted(map(repr, build(shuffled).collect()))
         assert a == b
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from bioscope.operators.denormalize import frequent_values, skew_split_join
+
+    fact = spark.createDataFrame(
+        [(i, 1 if i % 3 else (i % 7) + 2) for i in range(300)] + [(1000, None), (1001, 99)],
+        "id long, k long",
+    )
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 9)], "k long, d string")
+    hot = frequent_values(fact, "k", share=0.2)
+    assert hot == [1]
+    for how in ("left", "inner"):
+        split = sorted(map(tuple, skew_split_join(fact, dim, "k", how, hot).select("id", "k", "d").collect()), key=repr)
+        plain = sorted(map(tuple, fact.join(dim, "k", how).select("id", "k", "d").collect()), key=repr)
+        assert split == plain
+
+
+def test_exact_quantiles_when_one_group_spans_partitions(spark):
+    import numpy as np
+
+    from bioscope.operators.quantiles import QUARTILES, exact_quantiles, global_ranks
+
+    rng = np.random.default_rng(7)
+    hot = [("hot", float(v)) for v in rng.integers(0, 500, 3000)]
+    small = [("s1", 5.0), ("s1", 1.0), ("s2", 2.0)]
+    df = spark.createDataFrame(hot + small, "g string, v double")
+    counts = df.groupBy("g", "v").count().withColumnRenamed("count", "_c")
+    pids = global_ranks(counts, ["g"], "v", partitions=8).where("g = 'hot'")
+    assert pids.count() == counts.where("g = 'hot'").count()
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", QUARTILES).collect()}
+    for g in ("hot", "s1", "s2"):
+        vals = np.array([v for k, v in hot + small if k == g])
+        for name, p in QUARTILES.items():
+            assert abs(got[g][name] - float(np.percentile(vals, p * 100))) < 1e-9
+        assert got[g].n == len(vals)
