@@ -82,4 +82,7 @@ def replay_dump(spark: SparkSession, path: str, out: str) -> DataFrame:
     )
     last = latest_per_key(keyed, "_k", "seq").drop("_k", "seq")
     last.write.mode("overwrite").partitionBy("index").parquet(out)
-    return spark.read.parquet(out).select("index", "type", "id", "source")
+    # Read back with an explicit schema so index names stay strings even
+    # when they look like numbers.
+    schema = "type string, id string, source string, index string"
+    return spark.read.schema(schema).parquet(out).select("index", "type", "id", "source")
