@@ -82,3 +82,15 @@ def test_builds_run_on_a_dump(spark, tmp_path):
     con.close()
     rows = {r.tid: r.synonyms for r in build_targets(DumpRelease(spark, path, partitions=2)).collect()}
     assert rows == {1: ["a", "b"], 2: None}
+
+
+def test_staged_timestamps_keep_microseconds(spark, tmp_path):
+    import datetime as dt
+
+    from bioscope.sources.jsonl import stage_if_absent
+
+    ts = dt.datetime(2012, 1, 3, 4, 28, 13, 534294, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(1, ts), (2, None)], "k long, t timestamp")
+    staged, _ = stage_if_absent(spark, df, str(tmp_path / "stage"), "r", "c")
+    got = {r.k: r.t for r in staged.collect()}
+    assert got[1].astimezone(dt.timezone.utc) == ts and got[2] is None
