@@ -53,15 +53,16 @@ def component_labels(edges: DataFrame) -> DataFrame:
     e = e.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where(
         F.col("a") != F.col("b")
     ).distinct().checkpoint()
+    changed = True
     for _ in range(MAX_ROUNDS):
         large = _large_star(e).checkpoint()
         small = _small_star(large).checkpoint()
-        changed = not (
-            small.exceptAll(e).isEmpty() and e.exceptAll(small).isEmpty()
-        )
+        changed = not (small.exceptAll(e).isEmpty() and e.exceptAll(small).isEmpty())
         e = small
         if not changed:
             break
+    if changed:
+        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     both = _undirected(e)
     return both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.col("a")).alias("label")
