@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     if args.job == "list":
         for name in sorted(known):
-            print(name)
+            doc = (known[name].__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return
     if args.job not in known or not args.release:
         parser.error(f"unknown job {args.job!r} or missing release; try 'list'")

@@ -68,6 +68,7 @@ def target_keyword_filter(
 
 
 def target_table_page(tables: Tables, offset: int = 0, limit: int = 100) -> DataFrame:
+    """Target data table page: single proteins by organism, name, then id."""
     t = build_targets(tables)
     return table_view(
         t,
@@ -116,6 +117,7 @@ def source_indication_donut(tables: Tables) -> DataFrame:
 
 
 def molecule_table_page(tables: Tables, offset: int = 0, limit: int = 100) -> DataFrame:
+    """Molecule data table page for molecules with indications: phase, weight, id."""
     m = build_molecules(tables)
     return table_view(
         m,
@@ -158,6 +160,7 @@ def papers_year_range(
 
 
 def paper_table_page(tables: Tables, offset: int = 0, limit: int = 100) -> DataFrame:
+    """Paper data table page: publications, newest year first, then id."""
     return table_view(
         build_papers(tables),
         [F.col("year").desc_nulls_last(), F.col("doc_id").asc()],
@@ -169,10 +172,12 @@ def paper_table_page(tables: Tables, offset: int = 0, limit: int = 100) -> DataF
 
 
 def paper_text_match_any(tables: Tables, query: str = "Selective kinase inhibitors") -> DataFrame:
+    """Papers whose title or abstract holds any term of the analysed query."""
     return text_match(build_papers(tables), ["title", "abstract"], query, "any").select("doc_id")
 
 
 def paper_text_match_all(tables: Tables, query: str = "potent selective kinase") -> DataFrame:
+    """Papers whose title and abstract terms together hold every query term."""
     return text_match(build_papers(tables), ["title", "abstract"], query, "all").select("doc_id")
 
 
@@ -193,10 +198,12 @@ def assay_score_percent_bars(tables: Tables) -> DataFrame:
 
 
 def assay_organism_bubbles(tables: Tables) -> DataFrame:
+    """The 20 most frequent assay organisms by number of assays (exact values)."""
     return term_counts(build_assays(tables), "assay_organism", 20)
 
 
 def assay_description_word_cloud(tables: Tables) -> DataFrame:
+    """Top 50 English terms of assay descriptions, by assays containing them."""
     return word_cloud(build_assays(tables), "description", 50)
 
 
@@ -212,6 +219,7 @@ def assay_type_cloud(tables: Tables) -> DataFrame:
 
 
 def assay_table_page(tables: Tables, offset: int = 100, limit: int = 50) -> DataFrame:
+    """Assay data table page: by confidence score (NULLs last), then id; rows 101 to 150."""
     return table_view(
         build_assays(tables),
         [F.col("confidence_score").desc_nulls_last(), F.col("assay_id").asc()],
@@ -240,6 +248,7 @@ def activity_value_box_plot_approx(tables: Tables) -> DataFrame:
 
 
 def activity_table_page(tables: Tables, offset: int = 0, limit: int = 100) -> DataFrame:
+    """Activity data table page: current IC50 rows by value (NULLs last), then id."""
     return table_view(
         latest_activities(tables),
         [F.col("standard_value").asc_nulls_last(), F.col("activity_id").asc()],

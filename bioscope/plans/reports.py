@@ -40,18 +40,21 @@ def english_terms_papers(tables: Tables) -> DataFrame:
 
 
 def english_terms_assays(tables: Tables) -> DataFrame:
+    """English term table of assay descriptions: (assay_id, pos, term)."""
     return analyze_english(tables["assays"], "assay_id", "description").select(
         "assay_id", "pos", "term"
     )
 
 
 def english_terms_activity_comments(tables: Tables) -> DataFrame:
+    """English term table of current activity comments: (activity_id, pos, term)."""
     return analyze_english(latest_activities(tables), "activity_id", "activity_comment").select(
         "activity_id", "pos", "term"
     )
 
 
 def standard_terms_properties(tables: Tables) -> DataFrame:
+    """Standard-analyzer term table of ro3_pass: (molregno, pos, term)."""
     return analyze_standard(tables["compound_properties"], "molregno", "ro3_pass").select(
         "molregno", "pos", "term"
     )
@@ -61,6 +64,7 @@ def standard_terms_properties(tables: Tables) -> DataFrame:
 
 
 def split_pipe_values(tables: Tables) -> DataFrame:
+    """Each compound record's name split on '|' into sorted distinct pieces."""
     r = tables["compound_records"]
     return r.select("record_id", "compound_name", split_multivalue(F.col("compound_name")).alias("pieces"))
 
@@ -99,6 +103,7 @@ def _with_assay_target(tables: Tables) -> DataFrame:
 
 
 def assay_activity_summary(tables: Tables) -> DataFrame:
+    """Per assay: current activities, distinct molecules, inactive ones, exact median value."""
     a = latest_activities(tables)
     counts = a.groupBy("assay_id").agg(
         F.count(F.lit(1)).alias("n_activities"),
@@ -112,6 +117,7 @@ def assay_activity_summary(tables: Tables) -> DataFrame:
 
 
 def target_activity_summary(tables: Tables) -> DataFrame:
+    """Per target: current activities, assays, distinct molecules and inactive activities."""
     j = _with_assay_target(tables).where(F.col("tid").isNotNull())
     return j.groupBy("tid").agg(
         F.count(F.lit(1)).alias("n_activities"),
@@ -122,6 +128,7 @@ def target_activity_summary(tables: Tables) -> DataFrame:
 
 
 def molecule_activity_profile(tables: Tables) -> DataFrame:
+    """Per molecule and activity type: measurements, values, min, exact median, max."""
     a = latest_activities(tables).where(
         F.col("molregno").isNotNull() & F.col("standard_type").isNotNull()
     )
@@ -143,6 +150,7 @@ def molecule_activity_profile(tables: Tables) -> DataFrame:
 
 
 def assay_inactive_rates(tables: Tables) -> DataFrame:
+    """Per assay type description: share of commented current activities flagged inactive."""
     a = latest_activities(tables).select("assay_id", "inactive")
     assays = build_assays(tables).select("assay_id", "assay_desc")
     j = skew_split_join(a, assays, "assay_id", "inner", hot_assays(tables))
@@ -158,6 +166,7 @@ def assay_inactive_rates(tables: Tables) -> DataFrame:
 
 
 def molecule_target_pairs(tables: Tables) -> DataFrame:
+    """Distinct (molecule, target) pairs of current activities with counts and best IC50 nM."""
     j = _with_assay_target(tables).where(F.col("molregno").isNotNull() & F.col("tid").isNotNull())
     nm = (
         (F.col("standard_type") == "IC50")
@@ -255,6 +264,7 @@ def activity_wide_view(tables: Tables) -> DataFrame:
 
 
 def indication_molecule_counts(tables: Tables) -> DataFrame:
+    """Per indication heading: distinct molecules, highest phase, molecules at phase 4."""
     di = tables["drug_indication"].where(F.col("mesh_heading").isNotNull())
     return di.groupBy("mesh_heading").agg(
         F.countDistinct("molregno").alias("n_molecules"),
@@ -287,6 +297,7 @@ def molecule_type_indication_counts(tables: Tables) -> DataFrame:
 
 
 def paper_content_counts(tables: Tables) -> DataFrame:
+    """Per paper: current activities, assays, compound records and their molecules citing it."""
     docs = tables["docs"].select("doc_id")
     acts = latest_activities(tables).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_activities"))
     assays = tables["assays"].groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_assays"))
