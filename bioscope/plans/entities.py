@@ -57,7 +57,14 @@ def build_activities(tables: Tables) -> DataFrame:
 
 
 def latest_activities(tables: Tables) -> DataFrame:
-    """Current activities: per ``activity_id`` the delivery with the latest ``loaded_at``."""
+    """Current activities: per ``activity_id`` the delivery with the latest ``loaded_at``.
+
+    If ``tables`` carries a written keyed collection (``current_activities``),
+    that collection is read instead of re-keying the deliveries.
+    """
+    stored = getattr(tables, "current_activities", None)
+    if stored is not None:
+        return stored.select(*ACTIVITY_COLUMNS, "loaded_at")
     return latest_per_key(activity_rows(tables), "activity_id", "loaded_at")
 
 

@@ -33,12 +33,31 @@ class Release(Mapping):
 
     Behaves as a read-only mapping from table name to ``DataFrame`` so the
     entity builds can take either a ``Release`` or a plain dict of frames.
+    ``current_activities`` optionally names a keyed activity collection
+    written by ``load_activities_latest`` for the same release.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, current_activities: str | None = None
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
+        self._current_path = current_activities
+        self._current: DataFrame | None = None
+
+    @property
+    def current_activities(self) -> DataFrame | None:
+        """The written keyed activity collection, when the release names one.
+
+        Jobs over current activities read it instead of re-keying the raw
+        deliveries, which saves one shuffle of the largest table per job.
+        """
+        if self._current_path is None:
+            return None
+        if self._current is None:
+            self._current = self.spark.read.parquet(self._current_path)
+        return self._current
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in SOURCE_TABLES:

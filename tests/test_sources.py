@@ -94,3 +94,17 @@ def test_staged_timestamps_keep_microseconds(spark, tmp_path):
     staged, _ = stage_if_absent(spark, df, str(tmp_path / "stage"), "r", "c")
     got = {r.k: r.t for r in staged.collect()}
     assert got[1].astimezone(dt.timezone.utc) == ts and got[2] is None
+
+
+def test_release_reads_written_current_activities(spark, release_small, tmp_path):
+    from bioscope.plans import dashboards, release
+    from bioscope.sources.release import Release
+
+    t = Release(spark, release_small)
+    written = release.load_activities_latest(spark, t, str(tmp_path / "root"))
+    path = str(tmp_path / "root" / "collections" / "activities_latest")
+    stored = Release(spark, release_small, current_activities=path)
+    assert written.count() == stored.current_activities.count()
+    a = sorted(map(tuple, dashboards.activity_table_page(t).collect()))
+    b = sorted(map(tuple, dashboards.activity_table_page(stored).collect()))
+    assert a == b
