@@ -98,9 +98,10 @@ def test_exact_quantiles_when_one_group_spans_partitions(spark):
     counts = df.groupBy("g", "v").count().withColumnRenamed("count", "_c")
     pids = global_ranks(counts, ["g"], "v", partitions=8).where("g = 'hot'")
     assert pids.count() == counts.where("g = 'hot'").count()
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", QUARTILES).collect()}
-    for g in ("hot", "s1", "s2"):
-        vals = np.array([v for k, v in hot + small if k == g])
-        for name, p in QUARTILES.items():
-            assert abs(got[g][name] - float(np.percentile(vals, p * 100))) < 1e-9
-        assert got[g].n == len(vals)
+    for threshold in (100, 10**9):
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", QUARTILES, threshold).collect()}
+        for g in ("hot", "s1", "s2"):
+            vals = np.array([v for k, v in hot + small if k == g])
+            for name, p in QUARTILES.items():
+                assert abs(got[g][name] - float(np.percentile(vals, p * 100))) < 1e-9
+            assert got[g].n == len(vals)
