@@ -108,3 +108,15 @@ def test_release_reads_written_current_activities(spark, release_small, tmp_path
     a = sorted(map(tuple, dashboards.activity_table_page(t).collect()))
     b = sorted(map(tuple, dashboards.activity_table_page(stored).collect()))
     assert a == b
+
+
+def test_command_line_lists_and_runs_jobs(spark, release_small, tmp_path, capsys):
+    from bioscope.__main__ import main
+
+    main(["list"])
+    listed = capsys.readouterr().out
+    assert "build_molecules" in listed and "run_release" in listed
+    out = str(tmp_path / "cloud")
+    main(["assay_type_cloud", release_small, "--out", out])
+    rows = spark.read.parquet(out).orderBy("rank").collect()
+    assert rows and rows[0]["rank"] == 1 and all(r.n > 0 for r in rows)
