@@ -120,3 +120,20 @@ def test_command_line_lists_and_runs_jobs(spark, release_small, tmp_path, capsys
     main(["assay_type_cloud", release_small, "--out", out])
     rows = spark.read.parquet(out).orderBy("rank").collect()
     assert rows and rows[0]["rank"] == 1 and all(r.n > 0 for r in rows)
+
+
+def test_second_release_run_reuses_stages_and_matches(spark, release_small, tmp_path):
+    from bioscope.plans.release import run_release
+    from bioscope.sources.release import Release
+
+    t = Release(spark, release_small)
+    root = str(tmp_path / "release")
+    first = sorted(map(tuple, run_release(spark, t, root).collect()))
+    before = {n: sorted(map(repr, spark.read.parquet(f"{root}/collections/{n}").collect())) for n in ("assays", "target")}
+    second = sorted(map(tuple, run_release(spark, t, root).collect()))
+    after = {n: sorted(map(repr, spark.read.parquet(f"{root}/collections/{n}").collect())) for n in ("assays", "target")}
+    assert first == second and before == after
+    for c, extracted, loaded, failed, rows in first:
+        assert loaded + failed == extracted and rows <= loaded
+    attempts = list((tmp_path / "release" / "stage" / "release" / "papers").iterdir())
+    assert len(attempts) == 1
