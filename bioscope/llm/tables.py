@@ -37,11 +37,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def per_text(docs: DataFrame, keep: list[str], compute: Callable[[list[str]], dict[str, list]], added: str) -> DataFrame:
+def per_text(docs: DataFrame, keep: list[str], compute: Callable[..., dict[str, list]], added: str,
+             using: tuple[str, ...] = ()) -> DataFrame:
     """The columns ``keep`` of ``docs`` plus the columns ``added``, computed from batches of texts.
 
-    ``compute`` gets the texts of a batch, with '' for NULL, and returns a list of values for every
-    added column.  The kept columns pass through unchanged, whatever their types and NULLs.
+    ``compute`` gets the texts of a batch, with '' for NULL, then the values of each column in ``using``,
+    and returns a list of values for every added column.  The kept columns pass through unchanged,
+    whatever their types and NULLs.
     """
     columns = [docs.schema[name] for name in keep]
     added_schema = T.StructType.fromDDL(added)
@@ -49,10 +51,10 @@ def per_text(docs: DataFrame, keep: list[str], compute: Callable[[list[str]], di
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column(len(keep)).to_pylist()]
-            values = compute(texts)
+            texts, *others = [column.to_pylist() for column in batch.columns[len(keep):]]
+            values = compute([text or "" for text in texts], *others)
             made = [pa.array(values[field.name], field.type) for field in kinds]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], [*keep, *kinds.names])
 
-    source = docs.select(*[F.col(name) for name in keep], F.col("text").alias("_text"))
-    return source.mapInArrow(scan, T.StructType([*columns, *added_schema.fields]))
+    inputs = [F.col(name).alias(f"_input_{i}") for i, name in enumerate(("text", *using))]
+    return docs.select(*keep, *inputs).mapInArrow(scan, T.StructType([*columns, *added_schema.fields]))
