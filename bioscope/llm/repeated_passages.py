@@ -79,8 +79,12 @@ def automaton(phrases: set[int]) -> ahocorasick.Automaton:
     return shard
 
 
-def candidates(text: str, shard: ahocorasick.Automaton, window: int = WINDOW) -> tuple[list[int], list[int]]:
-    """Hashes and first words of the windows that hold a phrase of the shard."""
+def candidates(text: str, shard: ahocorasick.Automaton, window: int = WINDOW) -> tuple[list[int], list[int], list[bool], list[int]]:
+    """The windows that hold a phrase of the shard.
+
+    Hash and first word of each distinct window, and whether it occurs in the text again; then the first
+    words of those further occurrences, which repeat for certain.
+    """
     hashes = word_hashes(text)
     letters = ((hashes >> np.uint64(64 - BITS)).astype(np.uint8) + 65).tobytes().decode("latin-1")
     at = np.array([end for end, _ in shard.iter(letters)], np.int64) - PHRASE + 1
@@ -88,20 +92,20 @@ def candidates(text: str, shard: ahocorasick.Automaton, window: int = WINDOW) ->
     np.add.at(change, np.maximum(at + PHRASE - window, 0), 1)
     np.add.at(change, at + 1, -1)
     starts = np.flatnonzero(np.cumsum(change)[:max(0, len(hashes) - window + 1)])
-    return window_hashes(hashes, starts, window).tolist(), starts.tolist()
+    windows, first, times = np.unique(window_hashes(hashes, starts, window), return_index=True, return_counts=True)
+    return windows.tolist(), starts[first].tolist(), (times > 1).tolist(), np.delete(starts, first).tolist()
 
 
 def _located(texts: list[str], phrases: list[list[int]], window: int) -> dict[str, list]:
-    out: dict[str, list] = {"windows": [], "starts": []}
+    out: dict[str, list] = {"windows": [], "starts": [], "again": [], "further": []}
     begin = size = 0
     for end, text in enumerate(texts, 1):
         size += len(text)
         if size >= SHARD_CHARS or end == len(texts):
             shard = automaton({p for own in phrases[begin:end] for p in own})
             for own in texts[begin:end]:
-                windows, starts = candidates(own, shard, window)
-                out["windows"].append(windows)
-                out["starts"].append(starts)
+                for values, found in zip(out.values(), candidates(own, shard, window)):
+                    values.append(found)
             begin, size = end, 0
     return out
 
@@ -129,11 +133,14 @@ def repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     dealt = shared.join(texts.select("key", "first_id"), "key").withColumnRenamed("key", "of")
     streamed = keyed.join(dealt, (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     found = stored(per_text(streamed, ["key"], lambda texts, phrases: _located(texts, phrases, window),
-                            "windows array<long>, starts array<int>", using=("phrases",)), "located-phrases")
-    places = found.select("key", F.inline(F.arrays_zip(F.col("windows").alias("window"), F.col("starts").alias("start"))))
-    place = F.xxhash64("key", "start")
-    twice = places.groupBy("window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
-    inner = places.join(twice.select("window"), "window", "left_semi").groupBy("key").agg(F.collect_set("start").alias("starts"))
+                            "windows array<long>, starts array<int>, again array<boolean>, further array<int>",
+                            using=("phrases",)), "located-phrases")
+    places = found.select("key", F.inline(F.arrays_zip(
+        F.col("windows").alias("window"), F.col("starts").alias("start"), F.col("again").alias("again"))))
+    twice = places.groupBy("window").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("again").alias("again")).where("a <> b or again")
+    across = places.join(twice.select("window"), "window", "left_semi").select("key", "start")
+    inner = across.unionByName(found.select("key", F.explode("further").alias("start"))).groupBy("key").agg(
+        F.collect_set("start").alias("starts"))
     copied = texts.where("copies > 1").select("key", F.lit(True).alias("copied"))
     return stored(inner.join(copied, "key", "full").select("key", F.coalesce("copied", F.lit(False)).alias("copied"), "starts"), "repeated-windows")
 
