@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bioscope.functions.text import ENGLISH_STOP_WORDS
+
 # ---------------------------------------------------------------------------
 # Source tables of a release.
 
@@ -172,6 +174,12 @@ ANALYZER_SETTINGS = {
     "standard": {"tokenizer": "standard", "filter": ["lowercase"]},
 }
 
+#: What the filters named above contain; those not listed take no settings.
+FILTER_SETTINGS = {
+    "english_possessive_stemmer": {"type": "stemmer", "language": "possessive_english"},
+    "english_stop": {"type": "stop", "stopwords": ENGLISH_STOP_WORDS},
+}
+
 
 def _role(collection: str, field: T.StructField) -> str:
     if field.name == COLLECTION_KEYS[collection]:

@@ -16,6 +16,7 @@ analysis runs inside the JVM on every executor with no Python in the loop.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 #: Word tokens: runs of letters joined by apostrophes, periods or colons; runs
 #: of digits joined by apostrophes, periods, commas or semicolons; and
 #: underscores; any of these glued together.  An approximation of Unicode word
-#: boundaries that needs no look-around, so Java and RE2 agree on it.
-TOKEN_PATTERN = r"(?:\p{L}+(?:['’.:]\p{L}+)*|\p{N}+(?:['’.,;]\p{N}+)*|_)+"
+#: boundaries.  The possessive quantifiers never give back what they matched, so
+#: a token of any length needs no stack.
+TOKEN_PATTERN = r"(?:\p{L}++(?:['’.:]\p{L}++)*+|\p{N}++(?:['’.,;]\p{N}++)*+|_)++"
 
 #: A trailing possessive, with a straight or curly apostrophe, in any case.
 POSSESSIVE_PATTERN = r"['’][sS]$"
@@ -57,12 +59,13 @@ def _latin_folds() -> tuple[str, str, dict[str, str]]:
     """Fold table for lower-case Latin letters with diacritics.
 
     Built by rule: every lower-case letter in the Latin-1 Supplement, Latin
-    Extended-A/B and Latin Extended Additional blocks whose canonical
-    decomposition, with combining marks removed, is plain ASCII letters.
+    Extended-A/B, IPA and Latin Extended Additional blocks whose canonical
+    decomposition, with combining marks removed, is plain ASCII letters, or
+    whose Unicode name is that of one letter "WITH" a stroke, hook or the like.
     Returns (single-letter sources, their targets, multi-letter expansions).
     """
     src, dst, expand = [], [], dict(LATIN_SPECIAL_FOLDS)
-    ranges = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
+    ranges = [(0x00C0, 0x02B0), (0x1E00, 0x1F00)]
     for lo, hi in ranges:
         for cp in range(lo, hi):
             ch = chr(cp)
@@ -71,6 +74,9 @@ def _latin_folds() -> tuple[str, str, dict[str, str]]:
             base = "".join(
                 c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
             )
+            named = re.fullmatch(r"LATIN SMALL LETTER ([A-Z]) WITH .*", unicodedata.name(ch, ""))
+            if base == ch and named:
+                base = named[1].lower()
             if base == ch or not base.isascii() or not base.isalpha():
                 continue
             if len(base) == 1:
@@ -103,8 +109,12 @@ def fold_ascii(col: Column) -> Column:
 
 
 def english_term(token: Column) -> Column:
-    """Normalise one token: possessive, lower case, ASCII folding."""
-    return fold_ascii(F.lower(F.regexp_replace(token, POSSESSIVE_PATTERN, "")))
+    """Normalise one token: possessive, lower case, ASCII folding.
+
+    The dotted capital I is folded first, as its lower case is two characters.
+    """
+    bare = F.translate(F.regexp_replace(token, POSSESSIVE_PATTERN, ""), "İ", "I")
+    return fold_ascii(F.lower(bare))
 
 
 def standard_term(token: Column) -> Column:

@@ -14,9 +14,9 @@ from bioscope.plans import dashboards as d
 from bioscope.plans import entities as e
 from bioscope.plans import release as r
 from bioscope.plans import reports as rep
-from bioscope.session import new_run_path
+from bioscope.session import new_run_path, shared_path
 from bioscope.sources.bulk import bulk_actions
-from bioscope.sources.release import Release, read_table
+from bioscope.sources.release import Release, read_table, release_name
 
 
 def _t(spark: SparkSession, release: str) -> Release:
@@ -60,8 +60,8 @@ def read_release_table(spark: SparkSession, release: str, table: str = "compound
 
 
 def run_release(spark: SparkSession, release: str) -> DataFrame:
-    """Build, stage, validate and load all five collections."""
-    return r.run_release(spark, _t(spark, release), new_run_path(spark, "release"))
+    """Build, stage, validate and load all five collections; a repeated run reuses its stages."""
+    return r.run_release(spark, _t(spark, release), shared_path(spark, "releases"), release_name(spark, release))
 
 
 def release_row_counts(spark: SparkSession, release: str) -> DataFrame:
@@ -71,7 +71,7 @@ def release_row_counts(spark: SparkSession, release: str) -> DataFrame:
 
 def stage_collection_jsonl(spark: SparkSession, release: str) -> DataFrame:
     """Stage the paper collection as JSON lines and return the staged rows."""
-    return r.stage_papers(spark, _t(spark, release), new_run_path(spark, "stage"), "release")
+    return r.stage_papers(spark, _t(spark, release), shared_path(spark, "releases"), release_name(spark, release))
 
 
 def load_activities_latest(spark: SparkSession, release: str) -> DataFrame:
@@ -97,7 +97,7 @@ def export_snapshot(spark: SparkSession, release: str) -> DataFrame:
 
 
 def bulk_action_envelopes(spark: SparkSession, release: str) -> DataFrame:
-    """One row per target with the distinct synonyms of all its components."""
+    """Each target wrapped as a load action that names its collection, type and id."""
     return bulk_actions(e.build_targets(_t(spark, release)), "target", "tid")
 
 

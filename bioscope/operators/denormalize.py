@@ -7,9 +7,8 @@ m x n.  Aggregations use Spark's partial (map-side) aggregation, so a parent
 key that owns a large share of the child rows is combined inside each map
 task before the shuffle.
 
-Small code tables are broadcast only after their size has been checked
-(:func:`bounded_broadcast`); anything larger goes through a regular shuffle
-join, which AQE may still turn into a broadcast from runtime statistics.
+No join carries a hint.  Adaptive execution broadcasts a side whose measured
+size is small and splits the partitions of keys that own many rows.
 """
 
 from __future__ import annotations
@@ -18,46 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bioscope.functions.columns import joined_values, sorted_set
 
-#: Largest lookup table broadcast by hint: a row bound and an estimated size.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def _estimated_size(dtype: T.DataType) -> int:
-    """Per-value size estimate, following Spark's default sizes."""
-    if isinstance(dtype, (T.BooleanType, T.ByteType)):
-        return 1
-    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
-        return 4
-    if isinstance(dtype, T.ArrayType):
-        return 4 * _estimated_size(dtype.elementType)
-    if isinstance(dtype, T.StructType):
-        return sum(_estimated_size(f.dataType) for f in dtype.fields)
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 20
-    return 8
-
-
-def bounded_broadcast(
-    dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> DataFrame:
-    """``broadcast(dim)`` if it is provably small, else ``dim``.
-
-    The check counts at most ``max_rows + 1`` rows (cheap for the code tables
-    it is meant for, bounded for large ones) and multiplies the count by the
-    schema's per-row size estimate.  Anything larger is left to the planner:
-    a shuffle join, or a broadcast that AQE picks from runtime sizes.
-    """
-    n = dim.limit(max_rows + 1).count()
-    row_bytes = sum(_estimated_size(f.dataType) for f in dim.schema.fields)
-    small = n <= max_rows and n * row_bytes <= max_bytes
-    return F.broadcast(dim) if small else dim
-
-
 def project_columns(df: DataFrame, columns: Sequence) -> DataFrame:
     """Select columns; an item may be a name, a ``(name, alias)`` pair or a Column."""
     out = []
@@ -76,13 +38,13 @@ def lookup_inner(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> Dat
     unique on its code column.  Matching is exact (case and spaces count).
     """
     for dim, on in lookups:
-        df = df.join(bounded_broadcast(dim), on, "inner")
+        df = df.join(dim, on, "inner")
     return df
 
 
 def lookup_left(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Decode a code through a lookup table, keeping unmatched rows."""
-    return df.join(bounded_broadcast(dim), on, "left")
+    return df.join(dim, on, "left")
 
 
 def attach_one(parent: DataFrame, children: Sequence[DataFrame], key: str) -> DataFrame:
@@ -135,48 +97,6 @@ def attach_via_bridge(
     return parent.join(linked.groupBy(key).agg(*aggs), key, "left")
 
 
-#: A key is hot when it holds at least this share of a table's rows; at most
-#: 1 / HOT_SHARE keys can be hot, which bounds what is broadcast for them.
-HOT_SHARE = 0.01
-
-
-def frequent_values(
-    df: DataFrame, key: str, share: float = HOT_SHARE, total: int | None = None
-) -> list:
-    """Values of ``key`` that hold at least ``share`` of the rows of ``df``.
-
-    Two small jobs: a row count (skipped when ``total`` is given) and a
-    partially aggregated count per key.  At most ``1 / share`` values are
-    returned.
-    """
-    total = df.count() if total is None else total
-    if total == 0:
-        return []
-    threshold = max(1, int(total * share))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.where(F.col("_n") >= threshold).select(key).limit(int(1 / share) + 1).collect()
-    return [r[0] for r in rows]
-
-
-def skew_split_join(
-    fact: DataFrame, dim: DataFrame, key: str, how: str, hot: Sequence
-) -> DataFrame:
-    """Join ``fact`` to ``dim`` (unique on ``key``) with the hot keys split out.
-
-    Rows of ``fact`` whose key is hot are joined against a broadcast of only
-    the matching ``dim`` rows (one per hot key, so the broadcast is bounded by
-    the number of hot keys) and never leave their partition; the other rows
-    take a regular join.  A hot key that owns a third of the table therefore
-    no longer lands on one reducer.  ``how`` is ``inner`` or ``left``.
-    """
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
-    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = fact.where(~is_hot).join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
-
-
 def merge_columns(
     left: DataFrame, right: DataFrame, on: str, how: str = "left", prefer: str = "left"
 ) -> DataFrame:

@@ -205,7 +205,7 @@ def related_filter(
         refs = related.select(F.explode(F.col(related_key)).alias(key))
     else:
         refs = related.select(F.col(related_key).alias(key))
-    refs = refs.where(F.col(key).isNotNull())
+    refs = refs.where(F.col(key).isNotNull()).distinct()
     return df.join(refs, key, "left_semi")
 
 
@@ -268,11 +268,12 @@ def navigate(collections: dict[str, DataFrame], path: Sequence[str]) -> DataFram
         target = collections[nxt]
         if _is_array(target, col_next):
             key = COLLECTION_KEYS[nxt]
-            refs = current.select(F.col(col_prev).alias("_ref")).where(F.col("_ref").isNotNull())
+            refs = current.select(F.col(col_prev).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
             keys = (
                 target.select(key, F.explode(F.col(col_next)).alias("_ref"))
                 .join(refs, "_ref", "left_semi")
                 .select(key)
+                .distinct()
             )
             current = target.join(keys, key, "left_semi")
         else:

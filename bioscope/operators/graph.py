@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("a"), F.col("b")).where(F.col("a") != F.col("b"))
@@ -54,15 +52,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
         F.col("a") != F.col("b")
     ).distinct().checkpoint()
     changed = True
-    for _ in range(MAX_ROUNDS):
+    while changed:
         large = _large_star(e).checkpoint()
         small = _small_star(large).checkpoint()
         changed = not (small.exceptAll(e).isEmpty() and e.exceptAll(small).isEmpty())
         e = small
-        if not changed:
-            break
-    if changed:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     both = _undirected(e)
     return both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.col("a")).alias("label")

@@ -4,10 +4,9 @@ Exact quantiles use linear interpolation at position ``p * (n - 1)`` of the
 sorted values.  Rather than holding every value of a group in one
 aggregation buffer (or one task), the exact plan first counts each distinct
 (group, value) pair (a partial aggregation that shrinks repeated values
-map-side), then computes running counts: groups with more than a million
-values through :func:`global_ranks` (range partitions plus per-partition
-offsets, so one huge group is spread over many tasks), all others with one
-window per group, and finally picks, per group, the values at the two ranks
+map-side), then computes running counts through :func:`global_ranks` (range
+partitions plus per-partition offsets, so one huge group is spread over many
+tasks), and finally picks, per group, the values at the two ranks
 around each position with a partially aggregated ``min``.  Memory per task
 stays bounded however large one group is.
 
@@ -22,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bioscope.session import shared_root
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -41,9 +42,12 @@ def global_ranks(
     groups = list(groups)
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, so that both uses below see the same partition ids.
     ranged = counts.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value)).withColumn(
         "_pid", F.spark_partition_id()
     )
+    shared_root(spark)
+    ranged = ranged.checkpoint()
     local = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -63,66 +67,11 @@ def global_ranks(
     )
 
 
-#: A group with more values than this is ranked through range partitions;
-#: smaller groups are ranked by one window partitioned by group.  At most
-#: MAX_BIG_GROUPS groups take the range path (their keys are broadcast).
-BIG_GROUP_ROWS = 1_000_000
-MAX_BIG_GROUPS = 10_000
-
-
-def local_ranks(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Running counts per group with one window partitioned by group.
-
-    Suitable for groups that fit comfortably in one task: one shuffle on the
-    group, a sort, and a streaming running sum.
-    """
-    groups = list(groups)
-    running = Window.partitionBy(*groups).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return counts.select(
-        *groups,
-        value,
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(*groups)).alias("_n"),
-    )
-
-
-def ranks(
-    counts: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    big_group_rows: int = BIG_GROUP_ROWS,
-) -> DataFrame:
-    """Running counts per group, choosing the plan by group size.
-
-    Group sizes are aggregated first (a small shuffle); the few groups with
-    more than ``big_group_rows`` values go through :func:`global_ranks`, the
-    rest through :func:`local_ranks`.  The big-group keys are bounded by
-    the data size divided by ``big_group_rows`` (and capped at
-    ``MAX_BIG_GROUPS``, beyond which every group takes the range path).
-    """
-    groups = list(groups)
-    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_size"))
-    big = sizes.where(F.col("_size") > big_group_rows).select(*groups).limit(MAX_BIG_GROUPS + 1)
-    big_keys = big.collect()
-    if not big_keys:
-        return local_ranks(counts, groups, value)
-    if len(big_keys) > MAX_BIG_GROUPS:
-        return global_ranks(counts, groups, value)
-    spark = counts.sparkSession
-    keys = F.broadcast(spark.createDataFrame(big_keys, big.schema))
-    small = local_ranks(counts.join(keys, groups, "left_anti"), groups, value)
-    large = global_ranks(counts.join(keys, groups, "left_semi"), groups, value)
-    return small.unionByName(large)
-
-
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
     value: str,
     probs: dict[str, float],
-    big_group_rows: int = BIG_GROUP_ROWS,
 ) -> DataFrame:
     """Per group (non-null group values) over non-null ``value``:
     ``(*groups, n, min, max, <name> for each prob)``.  Groups with no
@@ -136,7 +85,7 @@ def exact_quantiles(
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranked = ranks(counts, groups, value, big_group_rows)
+    ranked = global_ranks(counts, groups, value)
     aggs = [
         F.first("_n").alias("n"),
         F.min(value).alias("min"),
@@ -199,7 +148,9 @@ def box_plot(
         F.max("_max").alias("max"),
         F.expr("kll_merge_agg_double(_sk)").alias("_sk"),
     )
-    probs = ", ".join(f"{p}D" for p in QUARTILES.values())
+    # A sketch returns the value at rank ceil(p * n).  For a low p that lies up to 1 - p below position
+    # p * (n - 1) when p * n is whole; asking for a hair more returns the next, nearer value.
+    probs = ", ".join(f"{p + 1e-9 if p < 0.5 else p}D" for p in QUARTILES.values())
     q = F.expr(f"kll_sketch_get_quantile_double(_sk, array({probs}))")
     return merged.select(
         *groups,

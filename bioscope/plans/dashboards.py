@@ -234,13 +234,13 @@ def assay_table_page(tables: Tables, offset: int = 100, limit: int = 50) -> Data
 
 def activity_value_box_plot(tables: Tables) -> DataFrame:
     """Exact box plot of standard values per (standard type, units)."""
-    return box_plot(latest_activities(tables), "standard_value", ["standard_type", "standard_units"])
+    return box_plot(latest_activities(tables, "standard_type", "standard_units", "standard_value"), "standard_value", ["standard_type", "standard_units"])
 
 
 def activity_value_box_plot_approx(tables: Tables) -> DataFrame:
     """Sketch-based box plot: quartile ranks within about 0.3% of n."""
     return box_plot(
-        latest_activities(tables),
+        latest_activities(tables, "standard_type", "standard_units", "standard_value"),
         "standard_value",
         ["standard_type", "standard_units"],
         exact=False,
@@ -250,7 +250,9 @@ def activity_value_box_plot_approx(tables: Tables) -> DataFrame:
 def activity_table_page(tables: Tables, offset: int = 0, limit: int = 100) -> DataFrame:
     """Activity data table page: current IC50 rows by value (NULLs last), then id."""
     return table_view(
-        latest_activities(tables),
+        latest_activities(
+            tables, "molregno", "assay_id", "standard_type", "standard_relation", "standard_value", "standard_units",
+            "inactive"),
         [F.col("standard_value").asc_nulls_last(), F.col("activity_id").asc()],
         offset,
         limit,
@@ -283,7 +285,7 @@ def potent(a: DataFrame, max_nm: float = 100.0) -> DataFrame:
 def molecules_with_potent_activity(tables: Tables) -> DataFrame:
     """Molecules related through the activity edge to potent activities."""
     found = navigate(
-        {"activities": potent(latest_activities(tables)), "molecules": build_molecules(tables)},
+        {"activities": potent(latest_activities(tables, "molregno", "standard_type", "standard_relation", "standard_units", "standard_value")), "molecules": build_molecules(tables)},
         ["activities", "molecules"],
     )
     return found.select("molregno", "registry_id", "molecule_type")
@@ -293,7 +295,7 @@ def targets_of_molecule_type(tables: Tables, molecule_type: str = "Protein") ->
     """Targets reached from molecules of one type via activities and assays."""
     collections = {
         "molecules": tables["molecule_dictionary"].where(F.col("molecule_type") == molecule_type),
-        "activities": latest_activities(tables).select("molregno", "assay_id"),
+        "activities": latest_activities(tables, "molregno", "assay_id").select("molregno", "assay_id"),
         "assays": build_assays(tables).select("assay_id", "tid"),
         "target": build_targets(tables),
     }
@@ -315,7 +317,7 @@ def papers_of_therapeutic_molecules(tables: Tables) -> DataFrame:
 
 def activity_comment_word_cloud(tables: Tables) -> DataFrame:
     """Top 50 English terms of current activity comments, by activities containing them."""
-    return word_cloud(latest_activities(tables), "activity_comment", 50)
+    return word_cloud(latest_activities(tables, "activity_comment"), "activity_comment", 50)
 
 
 def paper_journal_bubbles(tables: Tables) -> DataFrame:

@@ -56,23 +56,27 @@ def build_activities(tables: Tables) -> DataFrame:
     return activity_rows(tables).select(*ACTIVITY_COLUMNS)
 
 
-def latest_activities(tables: Tables) -> DataFrame:
+def latest_activities(tables: Tables, *columns: str) -> DataFrame:
     """Current activities: per ``activity_id`` the delivery with the latest ``loaded_at``.
 
+    Only ``activity_id``, ``loaded_at`` and ``columns`` are read and shuffled (default: all).  Of
+    deliveries that arrived at the same time, the one with the greatest values in ``columns``, taken
+    in the collection's order, is current.
+
     If ``tables`` carries a written keyed collection (``current_activities``),
     that collection is read instead of re-keying the deliveries.
     """
+    wanted = [c for c in ACTIVITY_COLUMNS if not columns or c in columns or c == "activity_id"]
     stored = getattr(tables, "current_activities", None)
     if stored is not None:
-        return stored.select(*ACTIVITY_COLUMNS, "loaded_at")
-    return latest_per_key(activity_rows(tables), "activity_id", "loaded_at")
+        return stored.select(*wanted, "loaded_at")
+    return latest_per_key(activity_rows(tables).select(*wanted, "loaded_at"), "activity_id", "loaded_at")
 
 
 def build_assays(tables: Tables) -> DataFrame:
     """Assays whose type and relationship codes are known, with their descriptions.
 
-    Both code tables are small and unique on their code, so they are
-    broadcast (after a size check) and the assays are never shuffled.
+    Both code tables are unique on their code.
     """
     assays = tables["assays"]
     out = lookup_inner(

@@ -4,7 +4,7 @@ Folder layout under a release root (a shared folder)::
 
     stage/<release>/<collection>/<attempt>/   staged JSON lines (+ _SUCCESS)
     validated/                                 coerced rows with their errors
-    collections/<collection>/                  the loaded collections
+    collections/<collection>/<version>/        the loaded collections
     rejects/<collection>/                      rejected rows with reasons
 
 Staged rows are the builds *before* load-time coercion (years as numbers,
@@ -17,8 +17,6 @@ reproduce the same collections.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +33,8 @@ from bioscope.plans.entities import (
     build_targets,
 )
 from bioscope.sources.collections import (
+    open_collection,
+    publish,
     replace_collection,
     split_rejects,
     tolerant_load,
@@ -42,7 +42,6 @@ from bioscope.sources.collections import (
     write_keyed,
 )
 from bioscope.sources.export import export_snapshot
-from bioscope.sources.files import remove_own
 from bioscope.sources.jsonl import stage_if_absent
 
 #: Column that orders re-deliveries of one key, per collection.
@@ -83,11 +82,9 @@ def load_collection(
     keep = [ORDER_COLUMNS[name]] if name in ORDER_COLUMNS else None
     checked = validated(spark, staged, schema, key, f"{root}/validated", keep)
     ok, bad = split_rejects(checked)
-    bad.write.mode("overwrite").parquet(f"{root}/rejects/{name}")
-    collection = replace_collection(
-        spark, _keyed(ok, name), f"{root}/collections/{name}", schema, f"{root}/scratch"
-    )
-    return collection, spark.read.parquet(f"{root}/rejects/{name}"), checked
+    rejects = publish(spark, bad, f"{root}/rejects/{name}")
+    collection = replace_collection(spark, _keyed(ok, name), f"{root}/collections/{name}", schema)
+    return collection, rejects, checked
 
 
 def run_release(
@@ -159,7 +156,7 @@ def resume_release(
 
 def stage_papers(spark: SparkSession, tables: Tables, root: str, release: str) -> DataFrame:
     """Stage the paper collection as JSON lines and return the staged rows."""
-    staged, _ = stage_if_absent(spark, build_papers(tables), f"{root}/stage", release, "papers")
+    staged, _ = stage_if_absent(spark, build_papers(tables), f"{root}/stage", release, "papers-dated")
     return staged
 
 
@@ -169,22 +166,15 @@ def load_activities_latest(spark: SparkSession, tables: Tables, root: str) -> Da
     return write_keyed(spark, latest, "activity_id", f"{root}/collections/activities_latest")
 
 
-def upsert_activities(
-    spark: SparkSession, collection_path: str, batch: DataFrame, scratch: str
-) -> DataFrame:
+def upsert_activities(spark: SparkSession, collection_path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of deliveries into the stored keyed activity collection.
 
-    The merge result is written to a fresh folder first and then replaces
-    the collection, so the job never overwrites files it is reading.
-    Re-running the same batch leaves the collection unchanged.
+    The merge result is published as a new version, so readers see the
+    collection before or after the batch, never in between.  Re-running the
+    same batch leaves the rows unchanged.
     """
-    existing = spark.read.parquet(collection_path)
-    merged = merge_latest(existing, batch, "activity_id", "loaded_at")
-    tmp = f"{scratch.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(tmp)
-    out = write_keyed(spark, spark.read.parquet(tmp), "activity_id", collection_path)
-    remove_own(spark, tmp)
-    return out
+    merged = merge_latest(open_collection(spark, collection_path), batch, "activity_id", "loaded_at")
+    return write_keyed(spark, merged, "activity_id", collection_path)
 
 
 def tolerant_load_molecules(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
@@ -220,5 +210,5 @@ def quarantine_invalid_papers(spark: SparkSession, tables: Tables, root: str) ->
 
 def export_release(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Export the loaded collections of a release root."""
-    collections = {n: spark.read.parquet(f"{root}/collections/{n}") for n in COLLECTIONS}
+    collections = {n: open_collection(spark, f"{root}/collections/{n}") for n in COLLECTIONS}
     return export_snapshot(spark, collections, out)

@@ -20,7 +20,6 @@ from bioscope.functions.schema import (
     year_to_date,
 )
 from bioscope.functions.text import analyze_english, analyze_standard, english_term_set
-from bioscope.operators.denormalize import frequent_values, skew_split_join
 from bioscope.operators.explore import ranked_top, row_counts
 from bioscope.operators.graph import component_labels
 from bioscope.operators.quantiles import exact_median, exact_quantiles
@@ -48,7 +47,7 @@ def english_terms_assays(tables: Tables) -> DataFrame:
 
 def english_terms_activity_comments(tables: Tables) -> DataFrame:
     """English term table of current activity comments: (activity_id, pos, term)."""
-    return analyze_english(latest_activities(tables), "activity_id", "activity_comment").select(
+    return analyze_english(latest_activities(tables, "activity_comment"), "activity_id", "activity_comment").select(
         "activity_id", "pos", "term"
     )
 
@@ -91,20 +90,14 @@ def compound_name_concat(tables: Tables) -> DataFrame:
 # --- activity summaries -----------------------------------------------------
 
 
-def hot_assays(tables: Tables) -> list:
-    """Assays holding a large share of the delivered activity rows."""
-    return frequent_values(tables["activities"].select("assay_id"), "assay_id")
-
-
-def _with_assay_target(tables: Tables) -> DataFrame:
-    a = latest_activities(tables)
+def _with_assay_target(tables: Tables, *columns: str) -> DataFrame:
     assays = tables["assays"].select("assay_id", "tid")
-    return skew_split_join(a, assays, "assay_id", "inner", hot_assays(tables))
+    return latest_activities(tables, "assay_id", *columns).join(assays, "assay_id")
 
 
 def assay_activity_summary(tables: Tables) -> DataFrame:
     """Per assay: current activities, distinct molecules, inactive ones, exact median value."""
-    a = latest_activities(tables)
+    a = latest_activities(tables, "assay_id", "molregno", "inactive", "standard_value")
     counts = a.groupBy("assay_id").agg(
         F.count(F.lit(1)).alias("n_activities"),
         F.countDistinct("molregno").alias("n_molecules"),
@@ -118,7 +111,7 @@ def assay_activity_summary(tables: Tables) -> DataFrame:
 
 def target_activity_summary(tables: Tables) -> DataFrame:
     """Per target: current activities, assays, distinct molecules and inactive activities."""
-    j = _with_assay_target(tables).where(F.col("tid").isNotNull())
+    j = _with_assay_target(tables, "molregno", "inactive").where(F.col("tid").isNotNull())
     return j.groupBy("tid").agg(
         F.count(F.lit(1)).alias("n_activities"),
         F.countDistinct("assay_id").alias("n_assays"),
@@ -129,7 +122,7 @@ def target_activity_summary(tables: Tables) -> DataFrame:
 
 def molecule_activity_profile(tables: Tables) -> DataFrame:
     """Per molecule and activity type: measurements, values, min, exact median, max."""
-    a = latest_activities(tables).where(
+    a = latest_activities(tables, "molregno", "standard_type", "standard_value").where(
         F.col("molregno").isNotNull() & F.col("standard_type").isNotNull()
     )
     counts = a.groupBy("molregno", "standard_type").agg(
@@ -151,10 +144,9 @@ def molecule_activity_profile(tables: Tables) -> DataFrame:
 
 def assay_inactive_rates(tables: Tables) -> DataFrame:
     """Per assay type description: share of commented current activities flagged inactive."""
-    a = latest_activities(tables).select("assay_id", "inactive")
+    a = latest_activities(tables, "assay_id", "inactive").select("assay_id", "inactive")
     assays = build_assays(tables).select("assay_id", "assay_desc")
-    j = skew_split_join(a, assays, "assay_id", "inner", hot_assays(tables))
-    out = j.groupBy("assay_desc").agg(
+    out = a.join(assays, "assay_id").groupBy("assay_desc").agg(
         F.count(F.lit(1)).alias("n_activities"),
         F.count("inactive").alias("n_commented"),
         F.count_if(F.col("inactive")).alias("n_inactive"),
@@ -167,7 +159,7 @@ def assay_inactive_rates(tables: Tables) -> DataFrame:
 
 def molecule_target_pairs(tables: Tables) -> DataFrame:
     """Distinct (molecule, target) pairs of current activities with counts and best IC50 nM."""
-    j = _with_assay_target(tables).where(F.col("molregno").isNotNull() & F.col("tid").isNotNull())
+    j = _with_assay_target(tables, "molregno", "standard_type", "standard_relation", "standard_units", "standard_value").where(F.col("molregno").isNotNull() & F.col("tid").isNotNull())
     nm = (
         (F.col("standard_type") == "IC50")
         & (F.col("standard_relation") == "=")
@@ -209,7 +201,9 @@ def activity_duplicate_report(tables: Tables) -> DataFrame:
 
 def activity_wide_view(tables: Tables) -> DataFrame:
     """Each current activity with its assay, target, molecule and paper attributes."""
-    a = latest_activities(tables).select(
+    a = latest_activities(
+        tables, "molregno", "assay_id", "doc_id", "standard_type", "standard_value", "standard_units",
+        "inactive").select(
         "activity_id",
         "molregno",
         "assay_id",
@@ -228,16 +222,10 @@ def activity_wide_view(tables: Tables) -> DataFrame:
     )
     docs = tables["docs"].select("doc_id", "journal", year_to_date(F.col("year")).alias("year"))
     # Resolve assay -> target on the (smaller) assay side first, then make one
-    # pass of left joins from the activities.  Keys that hold a large share of
-    # all activities (the screening assay, a heavily measured molecule or a
-    # large paper) are joined by broadcast of just their rows.
+    # pass of left joins from the activities.  Adaptive execution splits the
+    # partitions of keys that hold a large share of all activities.
     assay_target = assays.join(targets, "tid", "left")
-    raw = tables["activities"].select("assay_id", "molregno", "doc_id")
-    total = raw.count()
-    hot = {k: frequent_values(raw, k, total=total) for k in ("assay_id", "molregno", "doc_id")}
-    out = skew_split_join(a, assay_target, "assay_id", "left", hot["assay_id"])
-    out = skew_split_join(out, mols, "molregno", "left", hot["molregno"])
-    out = skew_split_join(out, docs, "doc_id", "left", hot["doc_id"])
+    out = a.join(assay_target, "assay_id", "left").join(mols, "molregno", "left").join(docs, "doc_id", "left")
     return out.select(
         "activity_id",
         "molregno",
@@ -299,7 +287,7 @@ def molecule_type_indication_counts(tables: Tables) -> DataFrame:
 def paper_content_counts(tables: Tables) -> DataFrame:
     """Per paper: current activities, assays, compound records and their molecules citing it."""
     docs = tables["docs"].select("doc_id")
-    acts = latest_activities(tables).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_activities"))
+    acts = latest_activities(tables, "doc_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_activities"))
     assays = tables["assays"].groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_assays"))
     recs = tables["compound_records"].groupBy("doc_id").agg(
         F.countDistinct("record_id").alias("n_records"),
@@ -351,13 +339,15 @@ def dangling_reference_report(tables: Tables) -> DataFrame:
                 .distinct()
                 .withColumn("_hit", F.lit(True))
             )
-        src = tables[table].select(F.col(col).alias("_ref"))
+        # Counting each reference first keeps a frequent one to a single row in the join.
+        src = tables[table].groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
         j = src.join(targets[key], "_ref", "left")
+        total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
         parts.append(
             j.agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col("_ref").isNull()).alias("n_null"),
-                F.count_if(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("n_dangling"),
+                total(F.lit(True)).alias("n_rows"),
+                total(F.col("_ref").isNull()).alias("n_null"),
+                total(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("n_dangling"),
             ).select(F.lit(f"{table}.{col}").alias("reference"), "n_rows", "n_null", "n_dangling")
         )
     out = parts[0]
@@ -394,7 +384,7 @@ def approx_distinct_molecules_per_target(tables: Tables, lg_k: int = 14) -> Data
     however many activities it has.  At small counts the sketch keeps exact
     coupons, so counts below a few hundred come out exact.
     """
-    j = _with_assay_target(tables).where(F.col("tid").isNotNull())
+    j = _with_assay_target(tables, "molregno", "inactive").where(F.col("tid").isNotNull())
     return j.groupBy("tid").agg(
         F.count(F.lit(1)).alias("n_activities"),
         F.hll_sketch_estimate(F.hll_sketch_agg("molregno", lg_k)).alias("n_molecules_est"),
@@ -495,7 +485,7 @@ def target_type_potency(tables: Tables) -> DataFrame:
     (all assays): per target type, the number of such measurements, distinct
     molecules and the exact median value in nM.
     """
-    a = latest_activities(tables).where(
+    a = latest_activities(tables, "assay_id", "molregno", "standard_type", "standard_relation", "standard_units", "standard_value").where(
         (F.col("standard_type") == "IC50")
         & (F.col("standard_relation") == "=")
         & (F.col("standard_units") == "nM")
@@ -503,7 +493,7 @@ def target_type_potency(tables: Tables) -> DataFrame:
     )
     assays = tables["assays"].select("assay_id", "tid")
     targets = tables["target_dictionary"].select("tid", "target_type")
-    j = skew_split_join(a, assays, "assay_id", "inner", hot_assays(tables)).join(targets, "tid", "inner")
+    j = a.join(assays, "assay_id").join(targets, "tid", "inner")
     j = j.where(F.col("target_type").isNotNull())
     counts = j.groupBy("target_type").agg(
         F.count(F.lit(1)).alias("n_measurements"),

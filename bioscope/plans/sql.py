@@ -29,7 +29,8 @@ def _fold(expr: str) -> str:
     return out
 
 
-TOKEN = _lit(TOKEN_PATTERN)
+#: The SQL engine matches without backtracking, so it needs no possessive quantifiers.
+TOKEN = _lit(TOKEN_PATTERN.replace("++", "+").replace("*+", "*"))
 STOP = ", ".join(_lit(w) for w in ENGLISH_STOP_WORDS)
 ENGLISH_TERM = _fold("lower(regexp_replace(tok, '[''’][sS]$', ''))")
 

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate results (staged collections, lineage cuts,
 streaming checkpoints) put them under the shared folder the cluster names in
-``spark.checkpoint.dir``.  The library reads that setting from the session and
-never falls back to a machine-local temporary folder.
+``spark.checkpoint.dir``.  Where that is not set they use the session's warehouse
+folder, which a cluster shares too, and never a machine-local temporary one.
 """
 
 from __future__ import annotations
@@ -36,19 +36,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises if the setting is missing: on a cluster every executor must see the
-    folder, so guessing a local path would be wrong.
-    """
+    """The shared folder: ``spark.checkpoint.dir``, or one in the warehouse if that is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that write"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -63,21 +63,27 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def replay_dump(spark: SparkSession, path: str, out: str) -> DataFrame:
+def replay_dump(spark: SparkSession, path: str, out: str, rejects: str | None = None) -> DataFrame:
     """Reload a dump of actions, keeping the last action per (index, id).
 
     Writes each index as its own folder (``out/index=<name>/``) and returns
-    ``(index, type, id, source)`` read back from ``out``.
+    ``(index, type, id, source)`` read back from ``out``.  Lines that are no
+    action, or name no index or id, go to ``rejects`` (default: ``out`` with
+    ``-rejects``) as text with a reason.
     """
     lines = numbered_lines(spark, path)
-    parsed = lines.select("seq", F.from_json("value", ACTION_SCHEMA).alias("a")).select(
+    parsed = lines.select("seq", "value", F.from_json("value", ACTION_SCHEMA).alias("a")).select(
         "seq",
+        "value",
         F.col("a._index").alias("index"),
         F.col("a._type").alias("type"),
         F.col("a._id").alias("id"),
         F.col("a._source").alias("source"),
     )
-    keyed = parsed.where(F.col("index").isNotNull() & F.col("id").isNotNull()).withColumn(
+    reason = F.when(F.col("index").isNull(), F.lit("no index")).when(F.col("id").isNull(), F.lit("no id"))
+    bad = parsed.select(F.col("value").alias("line"), reason.alias("reason")).where("reason is not null")
+    bad.write.mode("errorifexists").parquet(rejects or f"{out.rstrip('/')}-rejects")
+    keyed = parsed.where(reason.isNull()).drop("value").withColumn(
         "_k", F.struct("index", "id")
     )
     last = latest_per_key(keyed, "_k", "seq").drop("_k", "seq")

@@ -1,10 +1,8 @@
 """Loading collections: validation, full refresh, tolerant loads, keyed loads.
 
 A collection is a Parquet dataset written with its declared schema (field
-roles travel in the schema metadata).  Every write goes through a staged copy
-in a fresh folder of this run, so a plan that reads the old collection never
-overwrites the files it is reading, and a validation failure leaves the old
-collection untouched.
+roles travel in the schema metadata).  Every refresh writes a new version beside
+the old one, which stays current until the new one is complete.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bioscope.functions.schema import apply_schema, check_schema
-from bioscope.sources.files import exists, remove_own
+from bioscope.sources.files import is_complete, list_dirs
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -24,35 +22,44 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema.fields])
 
 
-def replace_collection(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    schema: T.StructType,
-    scratch: str,
-) -> DataFrame:
-    """Full refresh of the collection at ``path`` with the rows of ``df``.
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in list_dirs(spark, path) if name.startswith("version-")]
 
-    1. Validate ``df``'s schema against ``schema`` (raises before any write).
-    2. Write the rows to a staged copy under ``scratch`` (a folder of this run).
-    3. Overwrite the collection from the staged copy, then drop the copy.
 
-    A collection that does not exist yet is written directly.
+def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the collection at ``path`` and read it back.
 
-    Returns the collection as read back.
+    The version becomes current when Spark marks its write complete.  If the write fails, or is still
+    running, readers keep the version before it.  Earlier versions are never changed or deleted, so a
+    plan may read the collection that it replaces.
     """
-    check_schema(df.schema, schema, "new collection rows")
-    if not exists(spark, path):
-        # Nothing to protect yet: write the collection in one step.
-        conform(df, schema).write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-    staged = f"{scratch.rstrip('/')}/replace-{uuid.uuid4().hex[:12]}"
-    conform(df, schema).write.mode("errorifexists").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    remove_own(spark, staged)
+    last = max([int(name.removeprefix("version-")) for name in _versions(spark, path)], default=0)
+    version = f"{path.rstrip('/')}/version-{last + 1:06d}"
+    df.write.mode("errorifexists").parquet(version)
+    return spark.read.parquet(version)
+
+
+def open_collection(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a collection; a plain Parquet folder is read as it is."""
+    versions = _versions(spark, path)
+    for name in reversed(versions):
+        if is_complete(spark, f"{path.rstrip('/')}/{name}"):
+            return spark.read.parquet(f"{path.rstrip('/')}/{name}")
+    if versions:
+        raise FileNotFoundError(f"no complete version in {path}")
     return spark.read.parquet(path)
 
 
+def replace_collection(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Full refresh of the collection at ``path`` with the rows of ``df``.
+
+    The schema is checked before anything is written, and the old rows stay current until the new
+    ones are complete (:func:`publish`).  Returns the collection as read back.
+    """
+    check_schema(df.schema, schema, "new collection rows")
+    return publish(spark, conform(df, schema), path)
+
+
 def validated(
     spark: SparkSession,
     df: DataFrame,
@@ -130,5 +137,4 @@ def write_keyed(
 ) -> DataFrame:
     """Write a keyed collection clustered by ``key`` and read it back."""
     out = df.repartition(partitions, key) if partitions else df.repartition(key)
-    out.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(spark, out.sortWithinPartitions(key), path)

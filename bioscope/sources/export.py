@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bioscope.functions.schema import ANALYZED_FIELDS, ANALYZER_SETTINGS
+from bioscope.functions.schema import ANALYZED_FIELDS, ANALYZER_SETTINGS, FILTER_SETTINGS
 from bioscope.sources.files import read_text_file, write_text_file
 from bioscope.sources.jsonl import read_jsonl, write_jsonl
 
@@ -27,8 +27,11 @@ def export_collection(spark: SparkSession, df: DataFrame, name: str, out: str) -
     write_jsonl(df, f"{base}/data", compression="gzip")
     write_text_file(spark, f"{base}/schema.json", df.schema.json())
     analyzed = ANALYZED_FIELDS.get(name, {})
+    analyzers = {a: ANALYZER_SETTINGS[a] for a in sorted(set(analyzed.values()))}
+    used = {f for a in analyzers.values() for f in a["filter"]}
     settings = {
-        "analyzers": {a: ANALYZER_SETTINGS[a] for a in sorted(set(analyzed.values()))},
+        "analyzers": analyzers,
+        "filters": {f: own for f, own in FILTER_SETTINGS.items() if f in used},
         "fields": analyzed,
     }
     write_text_file(spark, f"{base}/settings.json", json.dumps(settings, indent=2, sort_keys=True))

@@ -36,6 +36,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file at or below ``path``, in name order."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    files, out = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        out.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(out)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file (schemas, settings) in one piece."""
     fs, p = _fs(spark, path)
@@ -49,8 +61,3 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 def read_text_file(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
 
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (scratch copies only)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)

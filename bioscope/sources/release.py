@@ -9,11 +9,14 @@ Selecting the declared columns lets Catalyst prune the rest at the scan.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bioscope.functions.schema import SOURCE_TABLES, check_schema, source_schema
+from bioscope.sources.collections import open_collection
+from bioscope.sources.files import file_states
 
 
 def table_path(release: str, table: str) -> str:
@@ -28,6 +31,13 @@ def read_table(spark: SparkSession, release: str, table: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+def release_name(spark: SparkSession, release: str) -> str:
+    """A name for the release's content: its folder and a digest of its tables' file names, sizes and times."""
+    states = [x for table in SOURCE_TABLES for x in file_states(spark, table_path(release, table))]
+    digest = hashlib.sha256("\n".join(states).encode()).hexdigest()[:16]
+    return f"{release.rstrip('/').rsplit('/', 1)[-1]}-{digest}"
+
+
 class Release(Mapping):
     """The source tables of one release, read lazily on first use.
 
@@ -56,7 +66,7 @@ class Release(Mapping):
         if self._current_path is None:
             return None
         if self._current is None:
-            self._current = self.spark.read.parquet(self._current_path)
+            self._current = open_collection(self.spark, self._current_path)
         return self._current
 
     def __getitem__(self, table: str) -> DataFrame:

@@ -26,6 +26,7 @@ from bioscope.functions.columns import inactive_flag
 from bioscope.functions.schema import source_schema
 from bioscope.operators.keyed import latest_per_key
 from bioscope.plans.entities import ACTIVITY_COLUMNS
+from bioscope.sources.collections import publish
 
 
 MICROS_PER_DAY = 86_400_000_000
@@ -102,8 +103,7 @@ def compact_upserts(spark: SparkSession, log_path: str, collection_path: str) ->
     """Fold the delivery log into the keyed collection and read it back."""
     log = spark.read.parquet(log_path).drop("batch")
     latest = latest_per_key(log, "activity_id", "loaded_at")
-    latest.repartition("activity_id").write.mode("overwrite").parquet(collection_path)
-    return spark.read.parquet(collection_path)
+    return publish(spark, latest.repartition("activity_id"), collection_path)
 
 
 def daily_counts_stream(

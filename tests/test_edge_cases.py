@@ -254,18 +254,18 @@ def test_field_roles(spark, release_small):
 
 def test_replace_collection_validates_first(spark, tmp_path):
     from bioscope.functions.schema import collection_schema
-    from bioscope.sources.collections import replace_collection
+    from bioscope.sources.collections import open_collection, replace_collection
 
     schema = collection_schema("target")
     path = str(tmp_path / "target")
     good = spark.createDataFrame([(1, "a", "b", "c", "d", ["x"])], schema)
-    replace_collection(spark, good, path, schema, str(tmp_path / "scratch"))
+    replace_collection(spark, good, path, schema)
     bad = spark.createDataFrame([(1, "a")], "tid string, pref_name string")
     with pytest.raises(ValueError):
-        replace_collection(spark, bad, path, schema, str(tmp_path / "scratch"))
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a", "b", "c", "d", ["x"])]
+        replace_collection(spark, bad, path, schema)
+    assert [tuple(r) for r in open_collection(spark, path).collect()] == [(1, "a", "b", "c", "d", ["x"])]
     newer = spark.createDataFrame([(2, "n", None, "r", "t", None)], schema)
-    out = replace_collection(spark, newer, path, schema, str(tmp_path / "scratch"))
+    out = replace_collection(spark, newer, path, schema)
     assert [tuple(r) for r in out.collect()] == [(2, "n", None, "r", "t", None)]
 
 
@@ -334,3 +334,43 @@ def test_navigate_both_directions_of_a_list_edge(spark):
     assert sorted(r.doc_id for r in forward.collect()) == [10, 20]
     back = navigate({"papers": papers.where("doc_id = 20"), "molecules": mols}, ["papers", "molecules"])
     assert sorted(r.molregno for r in back.collect()) == [1, 2]
+
+
+def test_long_mixed_token_is_one_term_and_rare_letters_fold(spark):
+    text_ = "a1" * 20_000
+    df = spark.createDataFrame([(1, text_), (2, "İzmir ƶ ɓeta")], "k long, t string")
+    terms = {(r.k, r.pos): r.term for r in text.analyze_english(df, "k", "t").collect()}
+    assert terms == {(1, 0): text_, (2, 0): "izmir", (2, 1): "z", (2, 2): "beta"}
+
+
+def test_staged_lines_are_read_or_rejected(spark, tmp_path):
+    from bioscope.sources.jsonl import read_mixed_jsonl, rejected_lines
+
+    # Made-up lines: two good ones, a broken one, and one whose key has the wrong type.
+    lines = ['{"k": 1, "s": "a"}', '{"k": 2, "s": ["b", "a"]}', '{"k": 3, "s"', '{"k": "x", "s": null}']
+    path = str(tmp_path / "stage")
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(path)
+    schema = spark.createDataFrame([], "k long, s array<string>").schema
+    good, bad = read_mixed_jsonl(spark, path, schema).collect(), rejected_lines(spark, path, schema).collect()
+    assert sorted((r.k, r.s) for r in good) == [(1, ["a"]), (2, ["a", "b"])]
+    assert {r.line: r.reason for r in bad} == {lines[2]: "not JSON", lines[3]: "k: value does not fit bigint"}
+
+
+def test_failed_write_keeps_the_old_collection(spark, tmp_path):
+    from bioscope.sources.collections import open_collection, publish
+
+    path = str(tmp_path / "collection")
+    publish(spark, spark.range(5), path)
+    failing = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark, failing, path)
+    assert open_collection(spark, path).count() == 5
+    publish(spark, spark.range(7), path)
+    assert open_collection(spark, path).count() == 7
+
+
+def test_repeated_release_run_reuses_stages(spark, release_small, release_odd):
+    from bioscope.sources.release import release_name
+
+    name = release_name(spark, release_small)
+    assert name == release_name(spark, release_small) != release_name(spark, release_odd)

@@ -49,3 +49,10 @@ def test_scans_are_pruned(spark, release_small):
 def test_pushed_filter_reaches_scan(spark, release_small):
     df = jobs.paper_table_page(spark, release_small)
     assert "EqualTo(doc_type,PUBLICATION)" in _formatted(df)
+
+
+def test_paper_counts_read_only_the_needed_activity_columns(spark, release_small):
+    plan = jobs.paper_content_counts(spark, release_small)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "activities.parquet" in line)
+    read = scan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {field.split(":")[0] for field in read.split(",")} == {"activity_id", "doc_id", "loaded_at"}

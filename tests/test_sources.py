@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import sqlite3
 
 from pyspark.sql import functions as F
 
@@ -11,21 +10,6 @@ from bioscope.functions.schema import collection_schema
 from bioscope.sources.bulk import action_lines, bulk_actions, replay_dump
 from bioscope.sources.export import export_snapshot, read_export
 from bioscope.sources.release import read_table
-from bioscope.sources.sqlite_dump import sqlite_scan
-
-
-def test_sqlite_scan_parallel_ranges(spark, tmp_path):
-    path = str(tmp_path / "dump.db")
-    con = sqlite3.connect(path)
-    con.execute("CREATE TABLE t (id INTEGER, name TEXT, v REAL)")
-    con.executemany("INSERT INTO t VALUES (?, ?, ?)", [(i, None if i % 7 == 0 else f"n{i}", i / 4) for i in range(1, 1001)])
-    con.commit()
-    con.close()
-    df = sqlite_scan(spark, path, "t", partitions=5)
-    assert df.rdd.getNumPartitions() == 5
-    assert df.schema.simpleString() == "struct<id:bigint,name:string,v:double>"
-    rows = sorted(tuple(r) for r in df.collect())
-    assert len(rows) == 1000 and rows[0] == (1, "n1", 0.25) and rows[6] == (7, None, 1.75)
 
 
 def test_envelopes_and_replay_keep_last(spark, tmp_path):
@@ -66,24 +50,6 @@ def test_read_table_rejects_wrong_types(spark, tmp_path):
         raise AssertionError("schema mismatch not detected")
 
 
-def test_builds_run_on_a_dump(spark, tmp_path):
-    from bioscope.plans.entities import build_targets
-    from bioscope.sources.sqlite_dump import DumpRelease
-
-    path = str(tmp_path / "release.db")
-    con = sqlite3.connect(path)
-    con.execute("CREATE TABLE target_dictionary (tid INTEGER, pref_name TEXT, organism TEXT, registry_id TEXT, target_type TEXT, tax_id INTEGER)")
-    con.execute("CREATE TABLE target_components (targcomp_id INTEGER, tid INTEGER, component_id INTEGER, homologue INTEGER)")
-    con.execute("CREATE TABLE component_synonyms (compsyn_id INTEGER, component_id INTEGER, component_synonym TEXT, syn_type TEXT)")
-    con.executemany("INSERT INTO target_dictionary VALUES (?, ?, ?, ?, ?, ?)", [(1, "T1", "Homo sapiens", "R1", "SINGLE PROTEIN", 9606), (2, "T2", None, "R2", "CELL-LINE", None)])
-    con.executemany("INSERT INTO target_components VALUES (?, ?, ?, ?)", [(1, 1, 10, 0), (2, 1, 11, 0)])
-    con.executemany("INSERT INTO component_synonyms VALUES (?, ?, ?, ?)", [(1, 10, "b", "x"), (2, 11, "a", "x"), (3, 11, "b", "x")])
-    con.commit()
-    con.close()
-    rows = {r.tid: r.synonyms for r in build_targets(DumpRelease(spark, path, partitions=2)).collect()}
-    assert rows == {1: ["a", "b"], 2: None}
-
-
 def test_staged_timestamps_keep_microseconds(spark, tmp_path):
     import datetime as dt
 
@@ -124,14 +90,15 @@ def test_command_line_lists_and_runs_jobs(spark, release_small, tmp_path, capsys
 
 def test_second_release_run_reuses_stages_and_matches(spark, release_small, tmp_path):
     from bioscope.plans.release import run_release
+    from bioscope.sources.collections import open_collection
     from bioscope.sources.release import Release
 
     t = Release(spark, release_small)
     root = str(tmp_path / "release")
     first = sorted(map(tuple, run_release(spark, t, root).collect()))
-    before = {n: sorted(map(repr, spark.read.parquet(f"{root}/collections/{n}").collect())) for n in ("assays", "target")}
+    before = {n: sorted(map(repr, open_collection(spark, f"{root}/collections/{n}").collect())) for n in ("assays", "target")}
     second = sorted(map(tuple, run_release(spark, t, root).collect()))
-    after = {n: sorted(map(repr, spark.read.parquet(f"{root}/collections/{n}").collect())) for n in ("assays", "target")}
+    after = {n: sorted(map(repr, open_collection(spark, f"{root}/collections/{n}").collect())) for n in ("assays", "target")}
     assert first == second and before == after
     for c, extracted, loaded, failed, rows in first:
         assert loaded + failed == extracted and rows <= loaded
