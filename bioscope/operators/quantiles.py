@@ -150,7 +150,7 @@ def box_plot(
     )
     # A sketch returns the value at rank ceil(p * n).  For a low p that lies up to 1 - p below position
     # p * (n - 1) when p * n is whole; asking for a hair more returns the next, nearer value.
-    probs = ", ".join(f"{p + 1e-9 if p < 0.5 else p}D" for p in QUARTILES.values())
+    probs = ", ".join(f"{p + 1e-6 if p < 0.5 else p}D" for p in QUARTILES.values())
     q = F.expr(f"kll_sketch_get_quantile_double(_sk, array({probs}))")
     return merged.select(
         *groups,
