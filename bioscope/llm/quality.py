@@ -125,7 +125,9 @@ def judged(docs: DataFrame, rules=RULES) -> DataFrame:
 
 def apply_rules(docs: DataFrame, rules=RULES) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    return judged(docs, rules).where("kept").select("row.*")
+    # The row number keeps the filter above the counts; pushed to the scan it would repeat them for every rule.
+    numbered = judged(docs, rules).withColumn("number", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("number") >= 0)).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
