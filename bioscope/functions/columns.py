@@ -59,6 +59,12 @@ def link_column(df, column: str, prefix: str, suffix: str, name: str):
 
 
 def link(col: Column | str, prefix: str, suffix: str = "") -> Column:
-    """External URL: prefix + percent-encoded value + suffix; NULL for NULL."""
+    """External URL: prefix + percent-encoded value + suffix; NULL for NULL.
+
+    Letters, digits and ``- . _ ~`` stay as they are; a space becomes ``%20``.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), F.concat(F.lit(prefix), F.url_encode(c), F.lit(suffix)))
+    encoded = F.url_encode(c)  # form encoding, which differs in three characters
+    for form, percent in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(form), F.lit(percent))
+    return F.concat(F.lit(prefix), encoded, F.lit(suffix))

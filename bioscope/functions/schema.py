@@ -74,6 +74,10 @@ SOURCE_DDL = {
     "component_synonyms": (
         "compsyn_id bigint, component_id bigint, component_synonym string, syn_type string"
     ),
+    "component_sequences": "component_id bigint, accession string",
+    "molecule_synonyms": "molsyn_id bigint, molregno bigint, syn_type string, synonyms string",
+    "compound_structures": "molregno bigint, canonical_smiles string, description string, helm_notation string",
+    "source": "src_id bigint, src_description string, src_short_name string",
 }
 
 SOURCE_TABLES = tuple(SOURCE_DDL)

@@ -8,10 +8,14 @@ back from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bioscope.plans import changes as c
 from bioscope.plans import dashboards as d
 from bioscope.plans import entities as e
+from bioscope.plans import evidence as ev
 from bioscope.plans import release as r
 from bioscope.plans import reports as rep
 from bioscope.session import new_run_path, shared_path
@@ -23,32 +27,28 @@ def _t(spark: SparkSession, release: str) -> Release:
     return Release(spark, release)
 
 
-# --- builds -----------------------------------------------------------------
-
-
-def build_activities(spark: SparkSession, release: str) -> DataFrame:
-    """One collection row per delivered measurement, plus ``inactive``."""
-    return e.build_activities(_t(spark, release))
-
-
-def build_assays(spark: SparkSession, release: str) -> DataFrame:
-    """Assays whose type and relationship codes are known, with their descriptions."""
-    return e.build_assays(_t(spark, release))
-
+def _over_release(plan: Callable[[Release], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs ``plan`` over the tables of a release, under the plan's name and docstring."""
 
-def build_molecules(spark: SparkSession, release: str) -> DataFrame:
-    """One row per molecule with properties, top phase and distinct lists."""
-    return e.build_molecules(_t(spark, release))
+    def job(spark: SparkSession, release: str) -> DataFrame:
+        return plan(_t(spark, release))
 
+    job.__name__ = job.__qualname__ = plan.__name__
+    job.__doc__ = plan.__doc__
+    return job
 
-def build_papers(spark: SparkSession, release: str) -> DataFrame:
-    """One row per document, ``year`` turned into 1 January of that year."""
-    return e.build_papers(_t(spark, release))
 
+# --- builds -----------------------------------------------------------------
 
-def build_targets(spark: SparkSession, release: str) -> DataFrame:
-    """One row per target with the distinct synonyms of all its components."""
-    return e.build_targets(_t(spark, release))
+build_activities = _over_release(e.build_activities)
+build_assays = _over_release(e.build_assays)
+build_molecules = _over_release(e.build_molecules)
+build_papers = _over_release(e.build_papers)
+build_targets = _over_release(e.build_targets)
+molecule_synonym_lists = _over_release(ev.molecule_synonym_lists)
+compound_source_names = _over_release(ev.compound_source_names)
+molecule_structure_fields = _over_release(ev.molecule_structure_fields)
+target_accessions = _over_release(ev.target_accessions)
 
 
 def read_release_table(spark: SparkSession, release: str, table: str = "compound_records") -> DataFrame:
@@ -64,9 +64,7 @@ def run_release(spark: SparkSession, release: str) -> DataFrame:
     return r.run_release(spark, _t(spark, release), shared_path(spark, "releases"), release_name(spark, release))
 
 
-def release_row_counts(spark: SparkSession, release: str) -> DataFrame:
-    """True row counts of the five builds, as one union of global counts."""
-    return rep.release_row_counts(_t(spark, release))
+release_row_counts = _over_release(rep.release_row_counts)
 
 
 def stage_collection_jsonl(spark: SparkSession, release: str) -> DataFrame:
@@ -103,173 +101,48 @@ def bulk_action_envelopes(spark: SparkSession, release: str) -> DataFrame:
 
 # --- dashboards ---------------------------------------------------------------
 
-
-def target_organism_type_heatmap(spark: SparkSession, release: str) -> DataFrame:
-    """Targets per organism (top 20) and target type (top 10)."""
-    return d.target_organism_type_heatmap(_t(spark, release))
-
-
-def target_organism_bubbles(spark: SparkSession, release: str) -> DataFrame:
-    """The 20 most frequent organisms by number of targets."""
-    return d.target_organism_bubbles(_t(spark, release))
-
-
-def target_external_links(spark: SparkSession, release: str) -> DataFrame:
-    """A link per target built from its registry id and a caller's template."""
-    return d.target_external_links(_t(spark, release))
-
-
-def target_keyword_filter(spark: SparkSession, release: str) -> DataFrame:
-    """Targets whose organism (and, if given, a synonym) equals a value exactly."""
-    return d.target_keyword_filter(_t(spark, release))
-
-
-def target_table_page(spark: SparkSession, release: str) -> DataFrame:
-    """Target data table page: single proteins by organism, name, then id."""
-    return d.target_table_page(_t(spark, release))
-
-
-def molecule_type_indication_heatmap(spark: SparkSession, release: str) -> DataFrame:
-    """Molecules per molecule type (top 10) and indication heading (top 20)."""
-    return d.molecule_type_indication_heatmap(_t(spark, release))
-
-
-def phase_indication_donut(spark: SparkSession, release: str) -> DataFrame:
-    """Top 10 headings within each of the top 10 highest phases."""
-    return d.phase_indication_donut(_t(spark, release))
-
-
-def source_indication_donut(spark: SparkSession, release: str) -> DataFrame:
-    """Top 5 headings within each of the top 10 deposition sources."""
-    return d.source_indication_donut(_t(spark, release))
-
-
-def molecule_table_page(spark: SparkSession, release: str) -> DataFrame:
-    """Molecule data table page for molecules with indications: phase, weight, id."""
-    return d.molecule_table_page(_t(spark, release))
-
-
-def paper_title_word_cloud(spark: SparkSession, release: str) -> DataFrame:
-    """Top 50 English title terms by number of papers containing them."""
-    return d.paper_title_word_cloud(_t(spark, release))
-
-
-def paper_abstract_word_cloud(spark: SparkSession, release: str) -> DataFrame:
-    """Top 50 English abstract terms by number of papers containing them."""
-    return d.paper_abstract_word_cloud(_t(spark, release))
-
-
-def papers_year_range(spark: SparkSession, release: str) -> DataFrame:
-    """Papers whose year date lies in a dashboard time range, ends inclusive."""
-    return d.papers_year_range(_t(spark, release))
-
-
-def paper_table_page(spark: SparkSession, release: str) -> DataFrame:
-    """Paper data table page: publications, newest year first, then id."""
-    return d.paper_table_page(_t(spark, release))
-
-
-def paper_text_match_any(spark: SparkSession, release: str) -> DataFrame:
-    """Papers whose title or abstract holds any term of the analysed query."""
-    return d.paper_text_match_any(_t(spark, release))
-
-
-def paper_text_match_all(spark: SparkSession, release: str) -> DataFrame:
-    """Papers whose title and abstract terms together hold every query term."""
-    return d.paper_text_match_all(_t(spark, release))
-
-
-def papers_per_year(spark: SparkSession, release: str) -> DataFrame:
-    """Date histogram: papers per publication year and document type."""
-    return d.papers_per_year(_t(spark, release))
-
-
-def assay_score_percent_bars(spark: SparkSession, release: str) -> DataFrame:
-    """Each confidence score's share of assays within (assay type, tissue)."""
-    return d.assay_score_percent_bars(_t(spark, release))
-
-
-def assay_organism_bubbles(spark: SparkSession, release: str) -> DataFrame:
-    """The 20 most frequent assay organisms by number of assays (exact values)."""
-    return d.assay_organism_bubbles(_t(spark, release))
-
-
-def assay_description_word_cloud(spark: SparkSession, release: str) -> DataFrame:
-    """Top 50 English terms of assay descriptions, by assays containing them."""
-    return d.assay_description_word_cloud(_t(spark, release))
-
-
-def assay_type_cloud(spark: SparkSession, release: str) -> DataFrame:
-    """Assay type descriptions as whole keywords, all values, by assay count."""
-    return d.assay_type_cloud(_t(spark, release))
-
-
-def assay_table_page(spark: SparkSession, release: str) -> DataFrame:
-    """Assay data table page: by confidence score (NULLs last), then id; rows 101 to 150."""
-    return d.assay_table_page(_t(spark, release))
-
-
-def activity_value_box_plot(spark: SparkSession, release: str) -> DataFrame:
-    """Exact box plot of standard values per (standard type, units)."""
-    return d.activity_value_box_plot(_t(spark, release))
-
-
-def activity_value_box_plot_approx(spark: SparkSession, release: str) -> DataFrame:
-    """Sketch-based box plot: quartile ranks within about 0.3% of n."""
-    return d.activity_value_box_plot_approx(_t(spark, release))
-
-
-def activity_table_page(spark: SparkSession, release: str) -> DataFrame:
-    """Activity data table page: current IC50 rows by value (NULLs last), then id."""
-    return d.activity_table_page(_t(spark, release))
-
-
-def molecules_with_potent_activity(spark: SparkSession, release: str) -> DataFrame:
-    """Molecules related through the activity edge to potent activities."""
-    return d.molecules_with_potent_activity(_t(spark, release))
-
-
-def targets_of_molecule_type(spark: SparkSession, release: str) -> DataFrame:
-    """Targets reached from molecules of one type via activities and assays."""
-    return d.targets_of_molecule_type(_t(spark, release))
-
-
-def papers_of_therapeutic_molecules(spark: SparkSession, release: str) -> DataFrame:
-    """Papers in which therapeutic molecules were recorded (list edge)."""
-    return d.papers_of_therapeutic_molecules(_t(spark, release))
+target_organism_type_heatmap = _over_release(d.target_organism_type_heatmap)
+target_organism_bubbles = _over_release(d.target_organism_bubbles)
+target_external_links = _over_release(d.target_external_links)
+target_keyword_filter = _over_release(d.target_keyword_filter)
+target_table_page = _over_release(d.target_table_page)
+molecule_type_indication_heatmap = _over_release(d.molecule_type_indication_heatmap)
+phase_indication_donut = _over_release(d.phase_indication_donut)
+source_indication_donut = _over_release(d.source_indication_donut)
+molecule_table_page = _over_release(d.molecule_table_page)
+paper_title_word_cloud = _over_release(d.paper_title_word_cloud)
+paper_abstract_word_cloud = _over_release(d.paper_abstract_word_cloud)
+papers_year_range = _over_release(d.papers_year_range)
+paper_table_page = _over_release(d.paper_table_page)
+paper_text_match_any = _over_release(d.paper_text_match_any)
+paper_text_match_all = _over_release(d.paper_text_match_all)
+papers_per_year = _over_release(d.papers_per_year)
+assay_score_percent_bars = _over_release(d.assay_score_percent_bars)
+assay_organism_bubbles = _over_release(d.assay_organism_bubbles)
+assay_description_word_cloud = _over_release(d.assay_description_word_cloud)
+assay_type_cloud = _over_release(d.assay_type_cloud)
+assay_table_page = _over_release(d.assay_table_page)
+activity_value_box_plot = _over_release(d.activity_value_box_plot)
+activity_value_box_plot_approx = _over_release(d.activity_value_box_plot_approx)
+activity_table_page = _over_release(d.activity_table_page)
+molecules_with_potent_activity = _over_release(d.molecules_with_potent_activity)
+targets_of_molecule_type = _over_release(d.targets_of_molecule_type)
+papers_of_therapeutic_molecules = _over_release(d.papers_of_therapeutic_molecules)
+
+
+def refresh_dashboards(spark: SparkSession, release: str) -> DataFrame:
+    """Compute every chart of the five dashboards, write its rows, and report what each holds."""
+    return d.refresh_dashboards(spark, _t(spark, release), shared_path(spark, "dashboards", release_name(spark, release)))
 
 
 # --- reports ------------------------------------------------------------------
 
-
-def english_terms_papers(spark: SparkSession, release: str) -> DataFrame:
-    """Term table of paper titles and abstracts: ``(doc_id, field, pos, term)``."""
-    return rep.english_terms_papers(_t(spark, release))
-
-
-def english_terms_assays(spark: SparkSession, release: str) -> DataFrame:
-    """English term table of assay descriptions: (assay_id, pos, term)."""
-    return rep.english_terms_assays(_t(spark, release))
-
-
-def english_terms_activity_comments(spark: SparkSession, release: str) -> DataFrame:
-    """English term table of current activity comments: (activity_id, pos, term)."""
-    return rep.english_terms_activity_comments(_t(spark, release))
-
-
-def standard_terms_properties(spark: SparkSession, release: str) -> DataFrame:
-    """Standard-analyzer term table of ro3_pass: (molregno, pos, term)."""
-    return rep.standard_terms_properties(_t(spark, release))
-
-
-def split_pipe_values(spark: SparkSession, release: str) -> DataFrame:
-    """Each compound record's name split on '|' into sorted distinct pieces."""
-    return rep.split_pipe_values(_t(spark, release))
-
-
-def compound_name_concat(spark: SparkSession, release: str) -> DataFrame:
-    """Each molecule's compound names joined by '|', sorted, repeats kept."""
-    return rep.compound_name_concat(_t(spark, release))
+english_terms_papers = _over_release(rep.english_terms_papers)
+english_terms_assays = _over_release(rep.english_terms_assays)
+english_terms_activity_comments = _over_release(rep.english_terms_activity_comments)
+standard_terms_properties = _over_release(rep.standard_terms_properties)
+split_pipe_values = _over_release(rep.split_pipe_values)
+compound_name_concat = _over_release(rep.compound_name_concat)
 
 
 def collection_field_roles(spark: SparkSession, release: str) -> DataFrame:
@@ -277,101 +150,28 @@ def collection_field_roles(spark: SparkSession, release: str) -> DataFrame:
     return rep.collection_field_roles(spark, _t(spark, release))
 
 
-def assay_activity_summary(spark: SparkSession, release: str) -> DataFrame:
-    """Per assay: current activities, distinct molecules, inactive ones, exact median value."""
-    return rep.assay_activity_summary(_t(spark, release))
-
-
-def target_activity_summary(spark: SparkSession, release: str) -> DataFrame:
-    """Per target: current activities, assays, distinct molecules and inactive activities."""
-    return rep.target_activity_summary(_t(spark, release))
-
-
-def molecule_activity_profile(spark: SparkSession, release: str) -> DataFrame:
-    """Per molecule and activity type: measurements, values, min, exact median, max."""
-    return rep.molecule_activity_profile(_t(spark, release))
-
-
-def assay_inactive_rates(spark: SparkSession, release: str) -> DataFrame:
-    """Per assay type description: share of commented current activities flagged inactive."""
-    return rep.assay_inactive_rates(_t(spark, release))
-
-
-def molecule_target_pairs(spark: SparkSession, release: str) -> DataFrame:
-    """Distinct (molecule, target) pairs of current activities with counts and best IC50 nM."""
-    return rep.molecule_target_pairs(_t(spark, release))
-
-
-def activity_duplicate_report(spark: SparkSession, release: str) -> DataFrame:
-    """Activity ids delivered more than once: exact repeats vs corrections."""
-    return rep.activity_duplicate_report(_t(spark, release))
-
-
-def activity_wide_view(spark: SparkSession, release: str) -> DataFrame:
-    """Each current activity with its assay, target, molecule and paper attributes."""
-    return rep.activity_wide_view(_t(spark, release))
-
-
-def indication_molecule_counts(spark: SparkSession, release: str) -> DataFrame:
-    """Per indication heading: distinct molecules, highest phase, molecules at phase 4."""
-    return rep.indication_molecule_counts(_t(spark, release))
-
-
-def molecule_type_indication_counts(spark: SparkSession, release: str) -> DataFrame:
-    """Molecules of each type per indication heading, every pair, no top-k."""
-    return rep.molecule_type_indication_counts(_t(spark, release))
-
-
-def paper_content_counts(spark: SparkSession, release: str) -> DataFrame:
-    """Per paper: current activities, assays, compound records and their molecules citing it."""
-    return rep.paper_content_counts(_t(spark, release))
-
-
-def dangling_reference_report(spark: SparkSession, release: str) -> DataFrame:
-    """Per reference: rows, NULL references and references to no row."""
-    return rep.dangling_reference_report(_t(spark, release))
-
-
-def target_component_groups(spark: SparkSession, release: str) -> DataFrame:
-    """Groups of targets connected through shared components, directly or by chains."""
-    return rep.target_component_groups(_t(spark, release))
-
-
-def approx_distinct_molecules_per_target(spark: SparkSession, release: str) -> DataFrame:
-    """Distinct molecules per target from mergeable HLL sketches."""
-    return rep.approx_distinct_molecules_per_target(_t(spark, release))
-
-
-def approx_abstract_top_terms(spark: SparkSession, release: str) -> DataFrame:
-    """Approximate top abstract terms from frequent-items sketches."""
-    return rep.approx_abstract_top_terms(_t(spark, release))
-
-
-def activity_label_variants(spark: SparkSession, release: str) -> DataFrame:
-    """Spellings of activity types and units that differ only by case or spaces."""
-    return rep.activity_label_variants(_t(spark, release))
-
-
-def activity_comment_word_cloud(spark: SparkSession, release: str) -> DataFrame:
-    """Top 50 English terms of current activity comments, by activities containing them."""
-    return d.activity_comment_word_cloud(_t(spark, release))
-
-
-def paper_journal_bubbles(spark: SparkSession, release: str) -> DataFrame:
-    """The 20 most frequent journals by number of papers."""
-    return d.paper_journal_bubbles(_t(spark, release))
-
-
-def assay_confidence_by_target_type(spark: SparkSession, release: str) -> DataFrame:
-    """Each confidence score's share of assays within the type of their target."""
-    return d.assay_confidence_by_target_type(_t(spark, release))
-
-
-def molecule_weight_box_plot(spark: SparkSession, release: str) -> DataFrame:
-    """Exact box plot of molecular weight (full_mwt) per molecule type."""
-    return d.molecule_weight_box_plot(_t(spark, release))
-
-
-def target_type_potency(spark: SparkSession, release: str) -> DataFrame:
-    """Potency of current IC50 measurements per target type."""
-    return rep.target_type_potency(_t(spark, release))
+assay_activity_summary = _over_release(rep.assay_activity_summary)
+target_activity_summary = _over_release(rep.target_activity_summary)
+molecule_activity_profile = _over_release(rep.molecule_activity_profile)
+assay_inactive_rates = _over_release(rep.assay_inactive_rates)
+molecule_target_pairs = _over_release(rep.molecule_target_pairs)
+activity_duplicate_report = _over_release(rep.activity_duplicate_report)
+activity_wide_view = _over_release(rep.activity_wide_view)
+indication_molecule_counts = _over_release(rep.indication_molecule_counts)
+molecule_type_indication_counts = _over_release(rep.molecule_type_indication_counts)
+paper_content_counts = _over_release(rep.paper_content_counts)
+dangling_reference_report = _over_release(rep.dangling_reference_report)
+target_component_groups = _over_release(rep.target_component_groups)
+approx_distinct_molecules_per_target = _over_release(rep.approx_distinct_molecules_per_target)
+approx_abstract_top_terms = _over_release(rep.approx_abstract_top_terms)
+activity_label_variants = _over_release(rep.activity_label_variants)
+activity_comment_word_cloud = _over_release(d.activity_comment_word_cloud)
+paper_journal_bubbles = _over_release(d.paper_journal_bubbles)
+assay_confidence_by_target_type = _over_release(d.assay_confidence_by_target_type)
+molecule_weight_box_plot = _over_release(d.molecule_weight_box_plot)
+target_type_potency = _over_release(rep.target_type_potency)
+molecule_name_index = _over_release(ev.molecule_name_index)
+indication_target_evidence = _over_release(ev.indication_target_evidence)
+targets_sharing_molecules = _over_release(ev.targets_sharing_molecules)
+activity_release_changes = _over_release(c.activity_release_changes)
+collection_field_profile = _over_release(c.collection_field_profile)

@@ -7,8 +7,9 @@ builds, so a panel's work grows with the release it reads.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bioscope.functions.columns import link
@@ -34,6 +35,7 @@ from bioscope.plans.entities import (
     build_targets,
     latest_activities,
 )
+from bioscope.sources.collections import publish
 
 # --- targets ----------------------------------------------------------------
 
@@ -340,3 +342,29 @@ def molecule_weight_box_plot(tables: Tables) -> DataFrame:
     """Exact box plot of molecular weight (full_mwt) per molecule type."""
     m = build_molecules(tables).select("molecule_type", "full_mwt")
     return box_plot(m, "full_mwt", ["molecule_type"])
+
+
+# --- refresh ------------------------------------------------------------------
+
+#: Charts of each dashboard.
+CHARTS = {
+    "targets": (target_organism_type_heatmap, target_organism_bubbles),
+    "molecules": (molecule_type_indication_heatmap, phase_indication_donut, source_indication_donut),
+    "papers": (paper_title_word_cloud, paper_abstract_word_cloud),
+    "assays": (assay_score_percent_bars, assay_organism_bubbles, assay_description_word_cloud, assay_type_cloud),
+    "activities": (activity_value_box_plot,),
+}
+
+
+def refresh_dashboards(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
+    """Write the rows of every chart to ``<root>/<chart>`` and report their number and their sum of ``n``.
+
+    A repeated run publishes new versions, which replace the charts once they are complete.
+    """
+    reports = []
+    for dashboard, charts in CHARTS.items():
+        for chart in charts:
+            written = publish(spark, chart(tables), f"{root}/{chart.__name__}")
+            reports.append(written.agg(F.count("*").alias("rows"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_n")).select(
+                F.lit(dashboard).alias("dashboard"), F.lit(chart.__name__).alias("chart"), "rows", "total_n"))
+    return reduce(DataFrame.unionByName, reports)

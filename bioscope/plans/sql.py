@@ -9,6 +9,7 @@ independent statement of each job's meaning, not a copy of its plan.
 
 from __future__ import annotations
 
+from bioscope.functions.schema import COLLECTION_DDL, SOURCE_DDL
 from bioscope.functions.text import (
     ENGLISH_STOP_WORDS,
     FOLD_EXPAND,
@@ -488,5 +489,98 @@ QUERIES["paper_text_match_any"] = _match(["selective", "kinase", "inhibitors"],
 QUERIES["paper_text_match_all"] = _match(["potent", "selective", "kinase"], "all")
 
 
+# --- names, sources and evidence ----------------------------------------------
+
+QUERIES["molecule_synonym_lists"] = f"""
+  SELECT m.molregno, {_set('s.synonyms')} AS synonyms
+  FROM molecule_dictionary m LEFT JOIN molecule_synonyms s ON s.molregno = m.molregno GROUP BY m.molregno"""
+QUERIES["compound_source_names"] = f"""
+  SELECT m.molregno, {_set('s.src_description')} AS compound_source_description, {_set('s.src_short_name')} AS src_short_name
+  FROM molecule_dictionary m LEFT JOIN compound_records r ON r.molregno = m.molregno
+  LEFT JOIN source s ON s.src_id = r.src_id GROUP BY m.molregno"""
+QUERIES["molecule_structure_fields"] = """
+  SELECT m.molregno, s.canonical_smiles, s.description, s.helm_notation
+  FROM molecule_dictionary m LEFT JOIN compound_structures s ON s.molregno = m.molregno"""
+QUERIES["target_accessions"] = f"""
+  SELECT tid, accessions, accessions[1] AS accession, 'https://proteins.example.org/entry/' || url_encode(accessions[1]) AS link
+  FROM (SELECT t.tid, {_set('s.accession')} AS accessions
+        FROM target_dictionary t LEFT JOIN target_components c ON c.tid = t.tid
+        LEFT JOIN component_sequences s ON s.component_id = c.component_id GROUP BY t.tid)"""
+QUERIES["molecule_name_index"] = f"""
+  SELECT name, molregno, {_set('origin')} AS origins, max(n) AS n_molecules FROM (
+    SELECT *, (count(DISTINCT molregno) OVER (PARTITION BY name))::BIGINT AS n FROM (
+      SELECT trim(lower(name), ' ') AS name, molregno, origin FROM (
+        SELECT pref_name AS name, molregno, 'pref_name' AS origin FROM molecule_dictionary
+        UNION ALL SELECT synonyms, molregno, 'synonyms' FROM molecule_synonyms
+        UNION ALL SELECT compound_name, molregno, 'compound_name' FROM compound_records)
+      WHERE molregno IN (SELECT molregno FROM molecule_dictionary)) WHERE name <> '')
+  GROUP BY name, molregno"""
+
+POTENT = f"""
+  SELECT a.molregno, s.tid, a.standard_value
+  FROM ({LATEST_ACTIVITIES}) a JOIN assays s ON s.assay_id = a.assay_id
+  WHERE a.standard_type = 'IC50' AND a.standard_relation = '=' AND a.standard_units = 'nM'
+    AND a.standard_value <= 100 AND a.molregno IS NOT NULL AND s.tid IS NOT NULL"""
+QUERIES["indication_target_evidence"] = f"""
+  SELECT i.mesh_heading, p.tid, count(DISTINCT p.molregno)::BIGINT AS n_molecules,
+         max(i.max_phase_for_ind) AS max_phase, min(p.standard_value) AS best_nm
+  FROM drug_indication i JOIN ({POTENT}) p ON p.molregno = i.molregno
+  WHERE i.mesh_heading IS NOT NULL GROUP BY i.mesh_heading, p.tid"""
+QUERIES["targets_sharing_molecules"] = f"""
+  WITH p AS (SELECT DISTINCT molregno, tid FROM ({POTENT})), c AS (SELECT tid, count(*) AS n FROM p GROUP BY tid)
+  SELECT a.tid AS tid_a, b.tid AS tid_b, max(x.n) AS n_a, max(y.n) AS n_b, count(*) AS n_shared,
+         count(*) / (max(x.n) + max(y.n) - count(*)) AS overlap
+  FROM p a JOIN p b ON a.molregno = b.molregno AND a.tid < b.tid
+  JOIN c x ON x.tid = a.tid JOIN c y ON y.tid = b.tid GROUP BY a.tid, b.tid"""
+
+# --- changes and profiles -----------------------------------------------------
+
+_CHANGING = sorted(part.split()[0] for part in SOURCE_DDL["activities"].split(", ") if part.split()[0] not in ("activity_id", "loaded_at"))
+
+
+def _version(date: str) -> str:
+    """Activity, delivery time, field and sorted set of values (as text) of the latest deliveries before ``date``."""
+    texts = ", ".join(
+        f"{{'field': '{c}', 'value': coalesce('=' || {f'({c} + 0.0)' if c == 'standard_value' else c}::VARCHAR, '')}}" for c in _CHANGING)
+    return f"""
+    SELECT activity_id, loaded_at, e.field AS field, list_sort(list(DISTINCT e.value)) AS vals
+    FROM (SELECT activity_id, loaded_at, unnest([{texts}]) AS e FROM activities WHERE loaded_at < TIMESTAMP '{date}'
+          QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY activity_id))
+    GROUP BY ALL"""
+
+
+QUERIES["activity_release_changes"] = f"""
+  SELECT n.activity_id, CASE WHEN max(o.loaded_at) IS NULL THEN 'added' ELSE 'corrected' END AS change,
+         list_sort(list(n.field) FILTER (WHERE o.vals <> n.vals)) AS changed_fields,
+         max(o.loaded_at) AS old_loaded_at, max(n.loaded_at) AS new_loaded_at
+  FROM ({_version('2016-01-01')}) n LEFT JOIN ({_version('2015-01-01')}) o ON o.activity_id = n.activity_id AND o.field = n.field
+  GROUP BY n.activity_id HAVING max(o.loaded_at) IS NULL OR count(*) FILTER (WHERE o.vals <> n.vals) > 0"""
+
+
+def _profile(collection: str, build: str) -> str:
+    parts = []
+    for field, kind in (part.split(" ", 1) for part in COLLECTION_DDL[collection].split(", ")):
+        distinct = (f"(SELECT count(DISTINCT x) FROM (SELECT unnest({field}) AS x FROM ({build})))" if kind.startswith("array")
+                    else f"count(DISTINCT {field})")
+        parts.append(f"SELECT '{collection}' AS collection, '{field}' AS field, count(*) AS n_rows, count({field}) AS n_filled, "
+                     f"{distinct} AS n_distinct FROM ({build})")
+    return "\n  UNION ALL ".join(parts)
+
+
+QUERIES["collection_field_profile"] = "\n  UNION ALL ".join(
+    _profile(name, QUERIES[build]) for name, build in (
+        ("activities", "build_activities"), ("assays", "build_assays"), ("molecules", "build_molecules"),
+        ("papers", "build_papers"), ("target", "build_targets")))
+QUERIES["refresh_dashboards"] = "\n  UNION ALL ".join(
+    f"SELECT '{dashboard}' AS dashboard, '{chart}' AS chart, count(*) AS rows, coalesce(sum(n), 0)::BIGINT AS total_n FROM ({QUERIES[chart]})"
+    for dashboard, charts in (
+        ("targets", "target_organism_type_heatmap target_organism_bubbles"),
+        ("molecules", "molecule_type_indication_heatmap phase_indication_donut source_indication_donut"),
+        ("papers", "paper_title_word_cloud paper_abstract_word_cloud"),
+        ("assays", "assay_score_percent_bars assay_organism_bubbles assay_description_word_cloud assay_type_cloud"),
+        ("activities", "activity_value_box_plot"),
+    ) for chart in charts.split())
+
+
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
