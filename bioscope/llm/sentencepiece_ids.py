@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from itertools import chain
 
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -30,33 +30,46 @@ class WordTable:
     def __init__(self, model: bytes, size: int = TABLE_WORDS):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
+        self.digits = list(map(str, range(self.pieces.get_piece_size())))
         if any(MARK in name.lstrip(MARK) for name in names):
             raise ValueError("pieces of this model cross white-space marks, so words can't be encoded alone")
         self.size = size
-        self.known: dict[str, tuple[int, str, str]] = {}
+        # Words go without their first mark.  Most decode to themselves; the others are in `altered`.
+        self.ids: dict[str, str] = {}
+        self.altered: dict[str, str] = {}
 
     def _learn(self, words: set[str]) -> None:
-        """Segment new words; each entry holds the number of ids, the ids and the decoded word."""
+        """Segment new words."""
+        if len(self.ids) + len(words) > self.size:
+            self.ids.clear()
+            self.altered.clear()
         words = sorted(words)
-        # The model puts one mark before a text, so a word goes in without its first mark.
-        inner = [w[1:].replace(MARK, " ") for w in words]
-        ids = self.pieces.encode(inner, num_threads=1)
-        for word, own, text in zip(words, ids, self.pieces.decode(ids)):
-            own = own or [self.pieces.piece_to_id(MARK)]  # a lone mark
-            self.known[word] = (len(own), ",".join(map(str, own)), f" {text}")
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """Number of ids, comma-joined ids and decoded text of each text."""
-        for text in texts:
-            words = _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
-            new = {w for w in words if w not in self.known}
-            if new:
-                if len(self.known) + len(new) > self.size:
-                    self.known.clear()
-                    new = set(words)
-                self._learn(new)
-            found = [self.known[w] for w in words]
-            yield sum(f[0] for f in found), ",".join([f[1] for f in found]), "".join([f[2] for f in found])[1:]
+        # The model itself puts one mark before a text.
+        inner = [w.replace(MARK, " ") for w in words]
+        found = [ids or [self.pieces.piece_to_id(MARK)] for ids in self.pieces.encode(inner, num_threads=1)]  # or a lone mark
+        self.ids.update(zip(words, [",".join(map(self.digits.__getitem__, ids)) for ids in found]))
+        # Most often all new words decode to themselves, which one call shows.
+        if self.pieces.decode(list(chain.from_iterable(found))) != " ".join(inner) or any(" " in text for text in inner):
+            self.altered.update((w, own) for w, text, own in zip(words, inner, self.pieces.decode(found)) if own != text)
+
+    def encode(self, text: str) -> tuple[int, str, str]:
+        """Number of ids, comma-joined ids and decoded text of a text."""
+        if not text:
+            return 0, "", ""
+        words = text.split(" ")
+        if MARK in text or "" in words:  # marks in a row belong to the word behind them
+            words = [w[1:] for w in _WORD.findall(MARK + text.replace(" ", MARK))]
+        try:
+            ids = ",".join(map(self.ids.__getitem__, words))
+        except KeyError:
+            new = {w for w in words if w not in self.ids}
+            self._learn(new if len(self.ids) + len(new) <= self.size else set(words))
+            ids = ",".join(map(self.ids.__getitem__, words))
+        if self.altered.keys().isdisjoint(words):
+            decoded = text.replace(MARK, " ")
+        else:
+            decoded = " ".join([self.altered[w] if w in self.altered else w.replace(MARK, " ") for w in words])
+        return ids.count(",") + 1, ids, decoded
 
 
 def encoded(docs: DataFrame, keep: list[str], model: str | None = None) -> DataFrame:
@@ -74,7 +87,7 @@ def encoded(docs: DataFrame, keep: list[str], model: str | None = None) -> DataF
     def compute(texts: list[str]) -> dict[str, list]:
         if not tables:
             tables.append(WordTable(shared.value))
-        n, ids, decoded = zip(*tables[0].encode(texts)) if texts else ((), (), ())
+        n, ids, decoded = zip(*map(tables[0].encode, texts)) if texts else ((), (), ())
         return {"n_tokens": n, "ids": ids, "decoded": decoded}
 
     return per_text(docs, keep, compute, "n_tokens long, ids string, decoded string")

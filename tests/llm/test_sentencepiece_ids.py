@@ -25,4 +25,4 @@ def test_small_word_table_is_refilled():
         words = sentencepiece_ids.WordTable(file.read(), size=3)
     texts = ["one two three four five", "six one seven", "one"]
     pieces = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    assert [x[1] for x in words.encode(texts)] == [",".join(map(str, pieces.encode(t))) for t in texts]
+    assert [words.encode(t)[1] for t in texts] == [",".join(map(str, pieces.encode(t))) for t in texts]
