@@ -1,8 +1,11 @@
 """License notices by phrases and by an exact set-similarity join with notice templates.
 
-A line of a text carries a notice if it contains at least ``CONTAINMENT`` of a template's distinct
-words.  The join finds every such line without comparing all pairs.  Template words are put in a global
-order, rarest in the corpus first.  A line and a template that agree enough must share a word early in
+A block of a text carries a notice if it contains at least ``CONTAINMENT`` of a template's distinct
+words.  Notices are often wrapped, so blocks are runs of words that cross line ends.  They overlap by the
+length of the longest template, so every notice lies whole in one of them.  Longer lines are blocks too.
+
+The join finds every such block without comparing all pairs.  Template words are put in a global
+order, rarest in the corpus first.  A block and a template that agree enough must share a word early in
 that order (prefix filter), have enough words (length filter) and have enough words left behind the
 shared one (positional filter).  Pairs that pass are verified by their full overlap.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +79,20 @@ def template_words(templates=TEMPLATES) -> list[tuple[str, frozenset[str]]]:
     return [(label, frozenset(w.decode() for w in _WORD.findall(text.lower().encode()))) for label, text in templates]
 
 
+def blocks(text: bytes, step: int) -> Iterator[list[bytes]]:
+    """Words of the blocks of a lower-cased text: runs of ``2 * step`` words, one every ``step``, and longer lines.
+
+    Any ``step`` words in a row lie whole in one of the runs.
+    """
+    words = _WORD.findall(text)
+    for at in range(0, max(1, len(words) - step), step):
+        yield words[at:at + 2 * step]
+    if len(words) > 2 * step:
+        for line in text.split(b"\n"):
+            if len(line) > 2 * step and len(own := _WORD.findall(line)) > step:
+                yield own
+
+
 def global_order(docs: DataFrame, words: frozenset[str]) -> list[str]:
     """``words`` from the rarest to the most frequent in all texts; equal counts in word order."""
     coded = frozenset(w.encode() for w in words)
@@ -93,29 +111,30 @@ def global_order(docs: DataFrame, words: frozenset[str]) -> list[str]:
 
 
 def scanned(docs: DataFrame, keep: list[str], templates=TEMPLATES) -> DataFrame:
-    """``keep`` plus the phrases of every text and its lines that pass the prefix filter.
+    """``keep`` plus the phrases of every text and its blocks that pass the prefix filter.
 
-    ``lines`` holds the template words of each such line as numbers in the global order.
+    ``blocks`` holds the template words of each such block as numbers in the global order.
     """
     sets = template_words(templates)
     order = global_order(docs, frozenset().union(*[words for _, words in sets]))
     rank = {w.encode(): i for i, w in enumerate(order)}
-    prefixes = frozenset(order[i].encode() for r in _index(templates, order) for i in [r["word"]])
+    early = frozenset(r["word"] for r in _index(templates, order))
+    prefixes = [order[i].encode() for i in early]
+    step = max(len(_WORD.findall(text.lower().encode())) for _, text in templates)
 
-    def lines(text: bytes) -> list[list[int]]:
+    def passing(text: bytes) -> list[list[int]]:
         if not any(word in text for word in prefixes):
             return []
-        found = (sorted({rank[w] for w in _WORD.findall(line) if w in rank}) for line in text.split(b"\n")
-                 if any(word in line for word in prefixes))
-        return [words for words in found if words]
+        found = ({rank[w] for w in rank.keys() & block} for block in blocks(text, step))
+        return [sorted(words) for words in found if not early.isdisjoint(words)]
 
     def compute(texts: list[str]) -> dict[str, list]:
         low = [text.encode().lower() for text in texts]
         found = [phrases(text) for text in low]
         return {"n_words": [f[0] for f in found], "places": [f[1] for f in found], "phrase_labels": [f[2] for f in found],
-                "lines": [lines(text) for text in low]}
+                "blocks": [passing(text) for text in low]}
 
-    rows = per_text(docs, keep, compute, "n_words long, places array<long>, phrase_labels array<string>, lines array<array<int>>")
+    rows = per_text(docs, keep, compute, "n_words long, places array<long>, phrase_labels array<string>, blocks array<array<int>>")
     return rows.withColumn("order", F.array(*map(F.lit, order)))
 
 
@@ -137,15 +156,15 @@ def noticed(docs: DataFrame, keep: list[str], templates=TEMPLATES) -> DataFrame:
     ``labels`` joins those of phrases and of templates; ``score`` is 1 with a phrase, else the highest
     containment of a matching template, else 0.  A NULL text counts as empty.
     """
-    rows = stored(scanned(docs, keep, templates).withColumn("text_no", F.monotonically_increasing_id()), "license-lines")
+    rows = stored(scanned(docs, keep, templates).withColumn("text_no", F.monotonically_increasing_id()), "license-blocks")
     first = rows.select("order").first()
     order = list(first["order"]) if first else sorted(frozenset().union(*[w for _, w in template_words(templates)]))
     index = docs.sparkSession.createDataFrame(
         _index(templates, order), "label string, template array<int>, needed int, behind int, word int")
-    lines = rows.select("text_no", F.explode("lines").alias("line")).distinct()
-    words = lines.select("text_no", "line", F.posexplode("line").alias("at", "word"))
-    enough = F.least(F.size("line") - F.col("at"), F.col("behind")) >= F.col("needed")  # length and position
-    shared = F.size(F.array_intersect("line", "template"))
+    found = rows.select("text_no", F.explode("blocks").alias("block")).distinct()
+    words = found.select("text_no", "block", F.posexplode("block").alias("at", "word"))
+    enough = F.least(F.size("block") - F.col("at"), F.col("behind")) >= F.col("needed")  # length and position
+    shared = F.size(F.array_intersect("block", "template"))
     matches = words.join(index, "word").where(enough).where(shared >= F.col("needed")).groupBy("text_no").agg(
         F.collect_set("label").alias("found"), F.max(shared / F.size("template")).alias("containment"))
     labels = F.array_sort(F.array_union("phrase_labels", F.coalesce("found", F.array().cast("array<string>"))))

@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from bioscope.llm import licenses
 from tests.llm.rows import ODD_TEXTS, documents
@@ -13,8 +14,10 @@ def brute_force(text):
         starts += found
         labels |= {label} if found else set()
     sets = set()
-    for line in (text or "").split("\n"):
-        own = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line.lower()))
+    step = max(len(re.findall(r"\w+", notice)) for _, notice in licenses.TEMPLATES)
+    runs = [words[i:i + 2 * step] for i in range(0, len(words), step)]
+    for own in runs + [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line.lower()) for line in (text or "").split("\n")]:
+        own = set(own)
         sets |= {label for label, wanted in licenses.template_words() if len(own & wanted) >= licenses.CONTAINMENT * len(wanted) - 1e-9}
     return len(words), sorted(starts), sorted(labels), sorted(labels | sets)
 
@@ -29,3 +32,14 @@ def test_phrases_and_notices_match_brute_force(spark):
         assert (r.n_words, sorted(r.places), r.phrase_labels, r.labels) == brute_force(text), repr(text)
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
     assert licenses.noticed(documents(spark, ["x"]).limit(0), ["doc_id"]).count() == 0
+
+
+def test_wrapped_notices_get_their_labels(spark):
+    # Made-up source files: every notice is wrapped as a comment, at any distance from the start.
+    cases = [(label, before, width) for label, _ in licenses.TEMPLATES for before in (0, 20, 33, 50, 71) for width in (30, 72)]
+    notices = dict(licenses.TEMPLATES)
+    texts = ["filler " * before + "\n" + textwrap.fill(notices[label], width, initial_indent=" * ", subsequent_indent=" * ") + "\n" + "code " * 90
+             for label, before, width in cases]
+    got = {r.doc_id: r for r in licenses.noticed(documents(spark, texts), ["doc_id"]).collect()}
+    for i, (label, before, width) in enumerate(cases):
+        assert label in got[i].labels and got[i].score == 1, (label, before, width)
