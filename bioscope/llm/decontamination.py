@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bioscope.llm.tables import per_text, stored, table
+from bioscope.llm.tables import numbered, per_text, stored, table
 
 Q = 8
 #: Edits allowed per character of a passage.
@@ -198,9 +198,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    dirty = stored(leaks(docs, benchmark, ["doc_id"]).select(F.col("doc_id").alias("dirty")).distinct(), "leaking-documents")
-    return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col("dirty")), "left_anti")
+    """The documents that hold no benchmark passage, with all their columns; each row is judged alone."""
+    rows = numbered(docs, "numbered-documents")
+    found = leaks(rows.select("number", "row.text"), benchmark, ["number"])
+    dirty = stored(found.select("number").distinct(), "leaking-documents")
+    return rows.join(dirty, "number", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

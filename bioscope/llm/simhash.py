@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bioscope.llm.tables import per_text, stored, table
+from bioscope.llm.tables import numbered, per_text, stored, table
 from bioscope.operators.graph import component_labels
 
 SHINGLE_WORDS = 4
@@ -110,9 +110,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: i
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest ``doc_id`` stays."""
-    first = near_duplicates(docs, shingle_words, bits).where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    """The documents without near duplicates: of each group one row stays, that with the smallest ``doc_id``.
+
+    A row without an id stays only if its whole group has none.
+    """
+    rows = numbered(docs, "numbered-documents")
+    # In order of ids, and unique where ids are NULL or repeat.
+    key = F.struct(F.col("row.doc_id").isNull().alias("unknown"), F.col("row.doc_id").alias("id"), "number")
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "row.text"), shingle_words, bits)
+    first = groups.where("doc_id.number = component_id.number").select("doc_id.number")
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """A stored copy of ``docs``: every row as the struct ``row``, with a ``number`` that no other row has.
+
+    Ids can be NULL or repeat, so only the number tells rows apart; once stored, it stays the same.
+    """
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), name)
+
+
 def per_text(docs: DataFrame, keep: list[str], compute: Callable[..., dict[str, list]], added: str,
              using: tuple[str, ...] = ()) -> DataFrame:
     """The columns ``keep`` of ``docs`` plus the columns ``added``, computed from batches of texts.

@@ -45,6 +45,14 @@ def test_blocks_and_empty_tables(spark):
     assert d.without_leaks(docs, benchmark.limit(0)).count() == 3 and d.leaks(docs.limit(0), benchmark, ["doc_id"]).count() == 0
 
 
+def test_rows_are_dropped_alone_whatever_their_ids(spark):
+    question = "what is the capital of the largest country"
+    rows = [(None, f"so {question} then"), (None, "clean"), (None, None), (7, question), (7, "clean too"), (8, "clean as well")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = d.without_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (1, 2, 4, 5)], key=str)
+
+
 def test_equal_qgrams_have_equal_numbers():
     codes = d.qgrams(d.folded("abcdefghXabcdefgh"))
     assert codes[0] == codes[9] and len(np.unique(codes)) == 9

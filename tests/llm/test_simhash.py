@@ -43,3 +43,10 @@ def test_groups_and_first_documents(spark):
     kept = simhash.keep_first(docs)
     assert kept.schema == docs.schema and {0, 1, 2} <= {r.doc_id for r in kept.collect()} <= {0, 1, 2, 5}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, e = (" ".join(f"{name}{i}" for i in range(300)) for name in ("river", "boat", "stone", "cloud"))
+    rows = [(None, a), (None, a.upper()), (None, b), (3, b), (5, c), (5, c), (5, e), (None, e)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == sorted([(a, None), (b, 3), (c, 5), (e, 5)])
