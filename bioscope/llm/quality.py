@@ -54,7 +54,8 @@ def ratios() -> dict[str, Column]:
         "chars_per_word": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
         "stop_word_share": F.col("n_stop_words") / words,
-        "repeated_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
+        # By characters, so that one short line said twice doesn't condemn a text of few lines.
+        "repeated_line_share": F.col("dup_line_chars") / F.greatest(F.col("line_chars"), F.lit(1)),
         "repeated_word_share": F.col("n_repeat_words") / words,
     }
 
@@ -76,6 +77,11 @@ def _tail(array: Column, start: int, shorter: int) -> Column:
     return F.slice(array, F.lit(start), F.greatest(F.size(array) - shorter, F.lit(0)))
 
 
+def _chars(strings: Column | str) -> Column:
+    """Characters of all strings of an array."""
+    return F.char_length(F.array_join(strings, "")).cast("long")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """Counts per document: ``row`` (the input row as a struct) and one long column per count.
 
@@ -97,14 +103,16 @@ def measured(docs: DataFrame) -> DataFrame:
     pairs = F.zip_with(_tail(F.col("words"), 1, 2), _tail(F.col("words"), 2, 2), lambda a, b: F.xxhash64(a, b))
     d = d.select(
         "row", "n_symbols",
-        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        _chars("words").alias("word_chars"),
         F.size("words").cast("long").alias("n_words"),
         F.size(F.filter("words", lambda w: w.isin(stop))).cast("long").alias("n_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        _chars("lines").alias("line_chars"),
+        (_chars("lines") - _chars(F.array_distinct("lines"))).alias("dup_line_chars"),
         F.zip_with(pairs, _tail(F.col("words"), 3, 2), lambda a, b: F.xxhash64(a, b)).alias("windows"),
     )
-    counts = ["row", "word_chars", "n_symbols", "n_words", "n_stop_words", "n_lines", "n_dup_lines"]
+    counts = ["row", "word_chars", "n_symbols", "n_words", "n_stop_words", "n_lines", "n_dup_lines", "line_chars", "dup_line_chars"]
     # Equal windows are neighbours once sorted; most documents without repeats skip the sort.
     placed = F.sort_array(F.transform("windows", lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
     d = d.select(*counts, F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed)

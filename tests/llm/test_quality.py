@@ -38,6 +38,15 @@ def test_rule_table_is_a_parameter_and_empty_tables_work(spark):
     assert quality.judged(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_weigh_by_their_length(spark):
+    # Made-up texts: a short line said twice around prose, and a long line said twice.
+    prose = " ".join(f"the river{i} is wide{i} and boat{i} was late{i}" for i in range(20))
+    docs = documents(spark, [f"Read more\n{prose}\nRead more", f"short\n{prose}\n{prose}"])
+    rules = (quality.Rule("repeated_line_share", high=0.3),)
+    assert [r.doc_id for r in quality.measured(docs).where(quality.verdict(rules)).select("row.*").collect()] == [0]
+    assert [r.doc_id for r in quality.apply_rules(docs).collect()] == [0]
+
+
 def test_plan_has_no_python(spark):
     plan = quality.judged(documents(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
