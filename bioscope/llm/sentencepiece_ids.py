@@ -3,14 +3,16 @@
 SentencePiece marks white space with U+2581.  If no piece has that mark after another character, no
 merge can cross from the end of one word to the mark of the next, so a text can be cut before each
 mark run and every distinct marked word segmented once.  The texts' ids are then joined back by
-position.  The table belongs to a task and is emptied when it reaches a fixed size.
+position.  The table belongs to a task and is emptied when it reaches a fixed size.  Decoding reads nothing
+but the ids.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from collections.abc import Callable
+from typing import TypeVar
 
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,11 @@ MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Distinct words a task keeps at a time.
 TABLE_WORDS = 500_000
+Table = TypeVar("Table")
 
 
 class WordTable:
-    """Encodes and decodes texts word by word with one SentencePiece model."""
+    """Encodes texts word by word with one SentencePiece model."""
 
     def __init__(self, model: bytes, size: int = TABLE_WORDS):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -34,28 +37,22 @@ class WordTable:
         if any(MARK in name.lstrip(MARK) for name in names):
             raise ValueError("pieces of this model cross white-space marks, so words can't be encoded alone")
         self.size = size
-        # Words go without their first mark.  Most decode to themselves; the others are in `altered`.
-        self.ids: dict[str, str] = {}
-        self.altered: dict[str, str] = {}
+        self.ids: dict[str, str] = {}  # words go without their first mark
 
     def _learn(self, words: set[str]) -> None:
         """Segment new words."""
         if len(self.ids) + len(words) > self.size:
             self.ids.clear()
-            self.altered.clear()
         words = sorted(words)
         # The model itself puts one mark before a text.
-        inner = [w.replace(MARK, " ") for w in words]
-        found = [ids or [self.pieces.piece_to_id(MARK)] for ids in self.pieces.encode(inner, num_threads=1)]  # or a lone mark
-        self.ids.update(zip(words, [",".join(map(self.digits.__getitem__, ids)) for ids in found]))
-        # Most often all new words decode to themselves, which one call shows.
-        if self.pieces.decode(list(chain.from_iterable(found))) != " ".join(inner) or any(" " in text for text in inner):
-            self.altered.update((w, own) for w, text, own in zip(words, inner, self.pieces.decode(found)) if own != text)
-
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, comma-joined ids and decoded text of a text."""
+        found = self.pieces.encode([w.replace(MARK, " ") for w in words], num_threads=1)
+        lone = [self.pieces.piece_to_id(MARK)]
+        self.ids.update(zip(words, [",".join(map(self.digits.__getitem__, ids or lone)) for ids in found]))
+
+    def encode(self, text: str) -> tuple[int, str]:
+        """Number of ids and comma-joined ids of a text."""
         if not text:
-            return 0, "", ""
+            return 0, ""
         words = text.split(" ")
         if MARK in text or "" in words:  # marks in a row belong to the word behind them
             words = [w[1:] for w in _WORD.findall(MARK + text.replace(" ", MARK))]
@@ -65,11 +62,53 @@ class WordTable:
             new = {w for w in words if w not in self.ids}
             self._learn(new if len(self.ids) + len(new) <= self.size else set(words))
             ids = ",".join(map(self.ids.__getitem__, words))
-        if self.altered.keys().isdisjoint(words):
-            decoded = text.replace(MARK, " ")
-        else:
-            decoded = " ".join([self.altered[w] if w in self.altered else w.replace(MARK, " ") for w in words])
-        return ids.count(",") + 1, ids, decoded
+        return ids.count(",") + 1, ids
+
+
+class PieceTable:
+    """Decodes comma-joined ids with one SentencePiece model."""
+
+    def __init__(self, model: bytes):
+        self.pieces = p = sentencepiece.SentencePieceProcessor(model_proto=model)
+        # Bytes, unknown and control pieces don't stand for their own names; the library decodes texts with them.
+        self.plain = {str(i): p.id_to_piece(i).replace(MARK, " ") for i in range(p.get_piece_size())
+                      if not (p.is_byte(i) or p.is_unknown(i) or p.is_control(i) or p.is_unused(i))}
+
+    def decode(self, ids: str) -> str:
+        """The text that the ids stand for."""
+        if not ids:
+            return ""
+        each = ids.split(",")
+        try:
+            text = "".join(map(self.plain.__getitem__, each))
+        except KeyError:
+            text = ""
+        # One space before the first word is the model's own.
+        return text[1:] if text[:1] == " " and text[1:2] not in ("", " ") else self.pieces.decode(list(map(int, each)))
+
+
+def _per_task(docs: DataFrame, model: str | None, kind: Callable[[bytes], Table]) -> Callable[[], Table]:
+    """A function that makes a table of the model file once per task."""
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
+    tables: list[Table] = []
+
+    def get() -> Table:
+        if not tables:
+            tables.append(kind(shared.value))
+        return tables[0]
+
+    return get
+
+
+def decoded(rows: DataFrame, keep: list[str], model: str | None = None) -> DataFrame:
+    """The columns ``keep`` plus ``decoded``, the text that the column ``ids`` (comma-joined) stands for.
+
+    Only the ids are read, so this also shows what a stored corpus holds.  NULL or no ids give an empty text.
+    """
+    pieces = _per_task(rows, model, PieceTable)
+    return per_text(rows, keep, lambda ids: {"decoded": list(map(pieces().decode, ids))}, "decoded string", source="ids")
 
 
 def encoded(docs: DataFrame, keep: list[str], model: str | None = None) -> DataFrame:
@@ -77,20 +116,15 @@ def encoded(docs: DataFrame, keep: list[str], model: str | None = None) -> DataF
 
     Ids equal those of the sentencepiece library for the model file ``model`` (default:
     ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR), without begin and end ids.  ``decoded`` is
-    what the ids decode to.  A NULL or empty text has no ids.
+    built from the ids by :func:`decoded`.  A NULL or empty text has no ids.
     """
-    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(path, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
-    tables: list[WordTable] = []
+    words = _per_task(docs, model, WordTable)
 
     def compute(texts: list[str]) -> dict[str, list]:
-        if not tables:
-            tables.append(WordTable(shared.value))
-        n, ids, decoded = zip(*map(tables[0].encode, texts)) if texts else ((), (), ())
-        return {"n_tokens": n, "ids": ids, "decoded": decoded}
+        n, ids = zip(*map(words().encode, texts)) if texts else ((), ())
+        return {"n_tokens": n, "ids": ids}
 
-    return per_text(docs, keep, compute, "n_tokens long, ids string, decoded string")
+    return decoded(per_text(docs, keep, compute, "n_tokens long, ids string"), [*keep, "n_tokens", "ids"], model)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,11 +46,11 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
 
 
 def per_text(docs: DataFrame, keep: list[str], compute: Callable[..., dict[str, list]], added: str,
-             using: tuple[str, ...] = ()) -> DataFrame:
+             using: tuple[str, ...] = (), source: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` plus the columns ``added``, computed from batches of texts.
 
-    ``compute`` gets the texts of a batch, with '' for NULL, then the values of each column in ``using``,
-    and returns a list of values for every added column.  The kept columns pass through unchanged,
+    ``compute`` gets the texts (column ``source``) of a batch, with '' for NULL, then the values of each column
+    in ``using``, and returns a list of values for every added column.  The kept columns pass through unchanged,
     whatever their types and NULLs.
     """
     columns = [docs.schema[name] for name in keep]
@@ -64,5 +64,5 @@ def per_text(docs: DataFrame, keep: list[str], compute: Callable[..., dict[str,
             made = [pa.array(values[field.name], field.type) for field in kinds]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], [*keep, *kinds.names])
 
-    inputs = [F.col(name).alias(f"_input_{i}") for i, name in enumerate(("text", *using))]
+    inputs = [F.col(name).alias(f"_input_{i}") for i, name in enumerate((source, *using))]
     return docs.select(*keep, *inputs).mapInArrow(scan, T.StructType([*columns, *added_schema.fields]))

@@ -26,3 +26,12 @@ def test_small_word_table_is_refilled():
     texts = ["one two three four five", "six one seven", "one"]
     pieces = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     assert [words.encode(t)[1] for t in texts] == [",".join(map(str, pieces.encode(t))) for t in texts]
+
+
+def test_decoding_reads_the_ids_alone(spark):
+    pieces = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = ["one two  three", "", " lead", "日本 é😀"]
+    stored = [",".join(map(str, pieces.encode(t))) for t in texts] + [None, ",".join(map(str, pieces.encode("two") + pieces.encode("one")))]
+    rows = spark.createDataFrame(list(enumerate(stored)), "doc_id long, ids string")
+    got = {r.doc_id: r.decoded for r in sentencepiece_ids.decoded(rows, ["doc_id"]).collect()}
+    assert [got[i] for i in range(6)] == [*texts, "", "two one"]
