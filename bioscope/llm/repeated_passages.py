@@ -165,13 +165,15 @@ def without_repeats(docs: DataFrame, keep: list[str], window: int = WINDOW) -> D
     shorter than a window stay whole; a NULL text counts as empty; a repeated row is a copy.
     """
     found = repeats(docs, window)
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(found, F.col("_key") == found["key"], "left")
+    rows = docs.select(F.struct(*keep).alias("row"), "text", F.xxhash64("text").alias("of"))
+    joined = rows.join(found, F.col("of") == F.col("key"), "left")
 
     def remove(texts: list[str], starts: list, copied: list) -> dict[str, list]:
         rest = [remove_words(*row, window) for row in zip(texts, starts, copied)]
         return {"n_words": [r[0] for r in rest], "n_removed": [r[1] for r in rest], "kept_text": [r[2] for r in rest]}
 
-    return per_text(joined, keep, remove, "n_words long, n_removed long, kept_text string", using=("starts", "copied"))
+    rest = per_text(joined, ["row"], remove, "n_words long, n_removed long, kept_text string", using=("starts", "copied"))
+    return rest.select("row.*", "n_words", "n_removed", "kept_text")
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -22,32 +22,32 @@ from bioscope.llm.tables import per_text, table
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Distinct words a task keeps at a time.
-TABLE_WORDS = 500_000
+#: Characters of distinct words and of their ids that a task keeps at a time.
+TABLE_CHARS = 8_000_000
 Table = TypeVar("Table")
 
 
 class WordTable:
     """Encodes texts word by word with one SentencePiece model."""
 
-    def __init__(self, model: bytes, size: int = TABLE_WORDS):
+    def __init__(self, model: bytes, size: int = TABLE_CHARS):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
         self.digits = list(map(str, range(self.pieces.get_piece_size())))
         if any(MARK in name.lstrip(MARK) for name in names):
             raise ValueError("pieces of this model cross white-space marks, so words can't be encoded alone")
-        self.size = size
+        self.size, self.used = size, 0
         self.ids: dict[str, str] = {}  # words go without their first mark
 
     def _learn(self, words: set[str]) -> None:
         """Segment new words."""
-        if len(self.ids) + len(words) > self.size:
-            self.ids.clear()
         words = sorted(words)
         # The model itself puts one mark before a text.
         found = self.pieces.encode([w.replace(MARK, " ") for w in words], num_threads=1)
         lone = [self.pieces.piece_to_id(MARK)]
-        self.ids.update(zip(words, [",".join(map(self.digits.__getitem__, ids or lone)) for ids in found]))
+        joined = [",".join(map(self.digits.__getitem__, ids or lone)) for ids in found]
+        self.used += sum(map(len, words)) + sum(map(len, joined))
+        self.ids.update(zip(words, joined))
 
     def encode(self, text: str) -> tuple[int, str]:
         """Number of ids and comma-joined ids of a text."""
@@ -59,8 +59,9 @@ class WordTable:
         try:
             ids = ",".join(map(self.ids.__getitem__, words))
         except KeyError:
-            new = {w for w in words if w not in self.ids}
-            self._learn(new if len(self.ids) + len(new) <= self.size else set(words))
+            if self.used > self.size:
+                self.ids, self.used = {}, 0
+            self._learn({w for w in words if w not in self.ids})
             ids = ",".join(map(self.ids.__getitem__, words))
         return ids.count(",") + 1, ids
 
@@ -116,15 +117,16 @@ def encoded(docs: DataFrame, keep: list[str], model: str | None = None) -> DataF
 
     Ids equal those of the sentencepiece library for the model file ``model`` (default:
     ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR), without begin and end ids.  ``decoded`` is
-    built from the ids by :func:`decoded`.  A NULL or empty text has no ids.
+    built from the ids alone, as :func:`decoded` does for stored ids.  A NULL or empty text has no ids.
     """
-    words = _per_task(docs, model, WordTable)
+    tables = _per_task(docs, model, lambda file: (WordTable(file), PieceTable(file)))
 
     def compute(texts: list[str]) -> dict[str, list]:
-        n, ids = zip(*map(words().encode, texts)) if texts else ((), ())
-        return {"n_tokens": n, "ids": ids}
+        words, pieces = tables()
+        n, ids = zip(*map(words.encode, texts))
+        return {"n_tokens": n, "ids": ids, "decoded": list(map(pieces.decode, ids))}
 
-    return decoded(per_text(docs, keep, compute, "n_tokens long, ids string"), [*keep, "n_tokens", "ids"], model)
+    return per_text(docs, keep, compute, "n_tokens long, ids string, decoded string")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,13 +99,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: i
     becomes pairs.  Texts without words all have fingerprint 0 and are linked with each other.
     Repeated rows stay repeated; an empty input gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    return grouped(stored(fingerprints(docs, shingle_words), "fingerprints"), bits)
+
+
+def grouped(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` of ``prints`` with the smallest id that can be reached over links."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    labels = component_labels(stored(links(distinct.select("fingerprint"), bits), "fingerprint-links"))
-    grouped = distinct.join(labels, distinct.fingerprint == labels.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
-    smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    known = grouped.join(smallest, "label").select("fingerprint", "component_id")
+    # Nodes sort by id, so the smallest node of a component carries the answer.
+    nodes = distinct.select("fingerprint", F.struct(F.col("first_id").isNull().alias("unknown"), "first_id", "fingerprint").alias("node"))
+    pairs = links(distinct.select("fingerprint"), bits)
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.withColumnRenamed("fingerprint", end), end).drop(end).withColumnRenamed("node", f"node_{end}")
+    pairs = stored(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "fingerprint-links")
+    linked = component_labels(pairs).select(F.col("node.fingerprint").alias("fingerprint"), F.struct("label.first_id").alias("reached"))
+    known = distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("reached").isNull(), F.col("first_id")).otherwise(F.col("reached.first_id")).alias("component_id"))
     return prints.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

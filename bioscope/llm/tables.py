@@ -14,6 +14,9 @@ from bioscope import session
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Bytes of a batch that are turned into Python objects at a time.
+SLICE_BYTES = 4_000_000
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -45,6 +48,14 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
     return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), name)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``SLICE_BYTES``, so that workers stay small on long texts."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def per_text(docs: DataFrame, keep: list[str], compute: Callable[..., dict[str, list]], added: str,
              using: tuple[str, ...] = (), source: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` plus the columns ``added``, computed from batches of texts.
@@ -58,11 +69,12 @@ def per_text(docs: DataFrame, keep: list[str], compute: Callable[..., dict[str,
     kinds = to_arrow_schema(added_schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, *others = [column.to_pylist() for column in batch.columns[len(keep):]]
             values = compute([text or "" for text in texts], *others)
             made = [pa.array(values[field.name], field.type) for field in kinds]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], [*keep, *kinds.names])
 
-    inputs = [F.col(name).alias(f"_input_{i}") for i, name in enumerate((source, *using))]
+    free = "_" * max(map(len, keep), default=0)  # longer names than any that is kept
+    inputs = [F.col(name).alias(f"{free}_{i}") for i, name in enumerate((source, *using))]
     return docs.select(*keep, *inputs).mapInArrow(scan, T.StructType([*columns, *added_schema.fields]))

@@ -50,3 +50,25 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(None, a), (None, a.upper()), (None, b), (3, b), (5, c), (5, c), (5, e), (None, e)]
     kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text.lower(), r.doc_id) for r in kept) == sorted([(a, None), (b, 3), (c, 5), (e, 5)])
+
+
+def test_a_large_group_is_reached_over_many_links(spark):
+    # Made up: a chain of fingerprints that each differ in 4 bits, with ids in random order, and many copies of one.
+    pick = random.Random(8)
+    prints = [0]
+    for k in range(15):
+        prints.append(prints[-1] | 0b1111 << 4 * k)
+    prints += [0b11111 << 30] * 60 + [pick.getrandbits(64) for _ in range(20)]
+    ids = pick.sample(range(1000), len(prints))
+    rows = spark.createDataFrame([(i, p - (1 << 64) if p >> 63 else p) for i, p in zip(ids, prints)], "doc_id long, fingerprint long")
+    expected = {}
+    for start in range(len(prints)):
+        seen, todo = {start}, [start]
+        while todo:
+            at = todo.pop()
+            near = {j for j in range(len(prints)) if (prints[at] ^ prints[j]).bit_count() <= 4} - seen
+            seen |= near
+            todo += near
+        expected[ids[start]] = min(ids[j] for j in seen)
+    got = {r.doc_id: r.component_id for r in simhash.grouped(rows).collect()}
+    assert got == expected
