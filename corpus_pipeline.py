@@ -2,7 +2,8 @@
 
 Five stages, each over everything its predecessor kept: drop low-quality documents, keep one of each
 group of near duplicates, cut out passages that repeat across the corpus, drop documents that hold
-benchmark passages, and encode what is left.  All stages but the last return the columns they were given.
+benchmark passages, and encode what is left.  All stages but the last return the columns they were given,
+whatever their names.  A NULL text counts as empty, so it goes with the texts that are too short.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their SentencePiece ids, decoded text and token count."""
-    encoded = sentencepiece_ids.encoded(docs, docs.columns)
+    """Documents with their SentencePiece ids, decoded text and token count; columns of these names are replaced."""
+    encoded = sentencepiece_ids.encoded(docs, [c for c in docs.columns if c not in ("n_tokens", "ids", "decoded")])
     ids = F.when(F.col("ids") == "", F.array().cast("array<int>")).otherwise(F.split("ids", ",").cast("array<int>"))
     return encoded.withColumn("ids", ids)
 
