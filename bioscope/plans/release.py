@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bioscope.functions.schema import COLLECTION_KEYS, COLLECTIONS, collection_schema
-from bioscope.operators.keyed import latest_per_key, merge_latest
+from bioscope.operators.keyed import latest_per_key
 from bioscope.plans.entities import (
     ACTIVITY_COLUMNS,
     PAPER_COLUMNS,
@@ -39,10 +39,10 @@ from bioscope.sources.collections import (
     split_rejects,
     tolerant_load,
     validated,
-    write_keyed,
 )
 from bioscope.sources.export import export_snapshot
 from bioscope.sources.jsonl import stage_if_absent
+from bioscope.sources.ranges import ROWS_PER_RANGE, upsert_ranges, write_ranges
 
 #: Column that orders re-deliveries of one key, per collection.
 ORDER_COLUMNS = {"activities": "loaded_at"}
@@ -160,21 +160,18 @@ def stage_papers(spark: SparkSession, tables: Tables, root: str, release: str) -
     return staged
 
 
-def load_activities_latest(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
-    """Write the keyed activity collection (latest delivery per id) and read it back."""
-    latest = latest_per_key(activity_rows(tables), "activity_id", "loaded_at")
-    return write_keyed(spark, latest, "activity_id", f"{root}/collections/activities_latest")
+def load_activities_latest(spark: SparkSession, tables: Tables, root: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Write the keyed activity collection (latest delivery per id) in key ranges and read it back."""
+    return write_ranges(spark, activity_rows(tables), "activity_id", "loaded_at", f"{root}/collections/activities_latest", rows_per_range)
 
 
 def upsert_activities(spark: SparkSession, collection_path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of deliveries into the stored keyed activity collection.
 
-    The merge result is published as a new version, so readers see the
-    collection before or after the batch, never in between.  Re-running the
-    same batch leaves the rows unchanged.
+    Only the key ranges that the batch touches are rewritten, and readers see the collection before or
+    after the batch, never in between.  Re-running the same batch leaves the rows unchanged.
     """
-    merged = merge_latest(open_collection(spark, collection_path), batch, "activity_id", "loaded_at")
-    return write_keyed(spark, merged, "activity_id", collection_path)
+    return upsert_ranges(spark, collection_path, batch)
 
 
 def tolerant_load_molecules(spark: SparkSession, tables: Tables, root: str) -> DataFrame:

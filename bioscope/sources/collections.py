@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from bioscope.functions.schema import apply_schema, check_schema
 from bioscope.sources.files import is_complete, list_dirs
+from bioscope.sources.ranges import is_ranged, open_ranges
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -40,7 +41,9 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def open_collection(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a collection; a plain Parquet folder is read as it is."""
+    """The newest complete version of a collection, in key ranges or not; a plain Parquet folder is read as it is."""
+    if is_ranged(spark, path):
+        return open_ranges(spark, path)
     versions = _versions(spark, path)
     for name in reversed(versions):
         if is_complete(spark, f"{path.rstrip('/')}/{name}"):
@@ -130,11 +133,3 @@ def tolerant_load(
         )
     )
     return counts
-
-
-def write_keyed(
-    spark: SparkSession, df: DataFrame, key: str, path: str, partitions: int | None = None
-) -> DataFrame:
-    """Write a keyed collection clustered by ``key`` and read it back."""
-    out = df.repartition(partitions, key) if partitions else df.repartition(key)
-    return publish(spark, out.sortWithinPartitions(key), path)

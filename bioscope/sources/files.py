@@ -36,6 +36,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``, in order (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def rename(spark: SparkSession, old: str, new: str) -> bool:
+    """Give a file another name; False if that fails."""
+    fs, p = _fs(spark, old)
+    return bool(fs.rename(p, _fs(spark, new)[1]))
+
+
 def file_states(spark: SparkSession, path: str) -> list[str]:
     """Name, size and modification time of every file at or below ``path``, in name order."""
     fs, p = _fs(spark, path)

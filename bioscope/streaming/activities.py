@@ -1,16 +1,14 @@
 """Structured Streaming ingestion of activity deliveries.
 
 Deliveries arrive as Parquet files in a folder.  Both jobs use
-``foreachBatch`` with the micro-batch id as an idempotency key: every batch
-writes its own ``batch=<id>`` partition with dynamic partition overwrite, so
-a batch replayed after a restart replaces its earlier, possibly partial,
-output instead of adding to it.  Progress lives in the query checkpoint, so
+``foreachBatch`` with the micro-batch id as an idempotency key: a batch replayed
+after a restart replaces its earlier, possibly partial, output or is skipped,
+so it never counts twice.  Progress lives in the query checkpoint, so
 a stopped job resumes at the next batch boundary without loss or doubles.
 
-* :func:`upsert_stream` appends each batch, already reduced to its latest row
-  per ``activity_id``, to a delivery log; :func:`compact_upserts` folds the
-  log into the keyed collection (latest ``loaded_at`` wins, whatever the
-  arrival order).
+* :func:`upsert_stream` adds each batch to a log of sorted runs that are merged level by level; the last level
+  is the keyed collection (latest ``loaded_at`` wins, whatever the arrival order).  :func:`compact_upserts`
+  merges what the collection still lacks.
 * :func:`daily_counts_stream` stores per-batch day counts and the distinct
   (day, activity_id) pairs of each batch; :func:`daily_counts` combines them.
   No watermark is used, so no row is dropped for arriving late.
@@ -24,9 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bioscope.functions.columns import inactive_flag
 from bioscope.functions.schema import source_schema
-from bioscope.operators.keyed import latest_per_key
 from bioscope.plans.entities import ACTIVITY_COLUMNS
-from bioscope.sources.collections import publish
+from bioscope.sources.runs import RUNS_PER_LEVEL, add_run, fold_all, merge_levels
 
 
 MICROS_PER_DAY = 86_400_000_000
@@ -78,20 +75,17 @@ def upsert_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     collection_path: str | None = None,
-    compact_every: int | None = None,
+    runs_per_level: int = RUNS_PER_LEVEL,
 ) -> StreamingQuery:
-    """Start the upsert ingestion; each batch lands in the delivery log.
+    """Start the upsert ingestion; each batch becomes a run of the log.
 
-    With ``collection_path`` and ``compact_every``, every ``compact_every``-th
-    batch also folds the log into the stored keyed collection, so readers of
-    the collection see deliveries while the stream runs.
+    With ``collection_path`` the last level of full runs goes to the stored keyed collection, so its readers
+    see deliveries while the stream runs.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(_with_flag(batch), "activity_id", "loaded_at")
-        _write_batch_partition(latest, log_path, batch_id)
-        if collection_path and compact_every and (batch_id + 1) % compact_every == 0:
-            compact_upserts(spark, log_path, collection_path)
+        add_run(spark, log_path, _with_flag(batch), "activity_id", "loaded_at", batch_id)
+        merge_levels(spark, log_path, collection_path, runs_per_level)
 
     w = activity_stream(spark, source, files_per_batch).writeStream.foreachBatch(per_batch)
     w = w.option("checkpointLocation", checkpoint)
@@ -100,10 +94,8 @@ def upsert_stream(
 
 
 def compact_upserts(spark: SparkSession, log_path: str, collection_path: str) -> DataFrame:
-    """Fold the delivery log into the keyed collection and read it back."""
-    log = spark.read.parquet(log_path).drop("batch")
-    latest = latest_per_key(log, "activity_id", "loaded_at")
-    return publish(spark, latest.repartition("activity_id"), collection_path)
+    """Merge the runs that the keyed collection lacks into it, and read it back."""
+    return fold_all(spark, log_path, collection_path)
 
 
 def daily_counts_stream(
