@@ -20,7 +20,9 @@ from bioscope.plans import release as r
 from bioscope.plans import reports as rep
 from bioscope.session import new_run_path, shared_path
 from bioscope.sources.bulk import bulk_actions
-from bioscope.sources.release import Release, read_table, release_name
+from bioscope.sources.manifest import read_manifest
+from bioscope.sources.release import Release, build_name, read_table, release_name
+from bioscope.sources.term_index import search_terms, write_term_index
 
 
 def _t(spark: SparkSession, release: str) -> Release:
@@ -116,6 +118,20 @@ papers_year_range = _over_release(d.papers_year_range)
 paper_table_page = _over_release(d.paper_table_page)
 paper_text_match_any = _over_release(d.paper_text_match_any)
 paper_text_match_all = _over_release(d.paper_text_match_all)
+
+
+def paper_phrase_match(spark: SparkSession, release: str, phrase: str = "inhibition of activity") -> DataFrame:
+    """Papers whose title or abstract holds a phrase, found through a term index of the release's papers.
+
+    The index is written with the first search and serves all later ones over the same release.
+    """
+    papers = e.build_papers(_t(spark, release))
+    index = shared_path(spark, "term-index", release_name(spark, release), build_name(papers))
+    if not read_manifest(spark, index)[0]:
+        write_term_index(spark, papers, "doc_id", ["title", "abstract"], index)
+    return search_terms(spark, index, phrase, "phrase")
+
+
 papers_per_year = _over_release(d.papers_per_year)
 assay_score_percent_bars = _over_release(d.assay_score_percent_bars)
 assay_organism_bubbles = _over_release(d.assay_organism_bubbles)
@@ -170,6 +186,7 @@ paper_journal_bubbles = _over_release(d.paper_journal_bubbles)
 assay_confidence_by_target_type = _over_release(d.assay_confidence_by_target_type)
 molecule_weight_box_plot = _over_release(d.molecule_weight_box_plot)
 target_type_potency = _over_release(rep.target_type_potency)
+paper_molecule_mentions = _over_release(ev.paper_molecule_mentions)
 molecule_name_index = _over_release(ev.molecule_name_index)
 indication_target_evidence = _over_release(ev.indication_target_evidence)
 targets_sharing_molecules = _over_release(ev.targets_sharing_molecules)

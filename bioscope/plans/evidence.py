@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bioscope.functions.columns import link, sorted_set
 from bioscope.operators.denormalize import attach_one, attach_rollup, attach_via_bridge
+from bioscope.operators.phrases import phrase_occurrences, phrase_terms
 from bioscope.plans.dashboards import potent
 from bioscope.plans.entities import Tables, latest_activities
 
@@ -61,6 +62,20 @@ def molecule_name_index(tables: Tables) -> DataFrame:
     return names.join(shared, "name").select("name", "molregno", "origins", "n_molecules")
 
 
+def paper_molecule_mentions(tables: Tables) -> DataFrame:
+    """The molecules that papers write about: every known name that stands in a title or abstract, and how often.
+
+    Names are those of :func:`molecule_name_index`; ``molregno`` is NULL for names that several molecules share.
+    """
+    known = molecule_name_index(tables).groupBy("name").agg(F.max("n_molecules").alias("n_molecules"), F.min("molregno").alias("molregno"))
+    names = known.withColumn("terms", phrase_terms(F.col("name"))).where(F.size("terms") > 0)
+    # Names that differ only in marks or stop words are searched once.
+    found = phrase_occurrences(tables["docs"], "doc_id", ["title", "abstract"], names.select("terms").distinct())
+    mentions = found.groupBy("doc_id", "terms").agg(F.count("*").alias("n_mentions"))
+    return mentions.join(names, "terms").select(
+        "doc_id", "name", "n_mentions", "n_molecules", F.when(F.col("n_molecules") == 1, F.col("molregno")).alias("molregno"))
+
+
 def potent_pairs(tables: Tables, max_nm: float = 100.0) -> DataFrame:
     """``molregno, tid, best_nm``: each molecule and target with a current IC50 of at most ``max_nm``."""
     columns = ["molregno", "assay_id", "standard_type", "standard_relation", "standard_units", "standard_value"]

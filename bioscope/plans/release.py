@@ -11,7 +11,7 @@ Staged rows are the builds *before* load-time coercion (years as numbers,
 activities with ``loaded_at``), like documents sent to a search engine; the
 load applies the declared schema, so a year outside 1..9999 is a rejected
 row rather than a silent NULL.  A stage with its completion marker is reused
-by the next run, which makes a stopped run resumable and a repeated run
+by the next run of the same build, which makes a stopped run resumable and a repeated run
 reproduce the same collections.
 """
 
@@ -43,6 +43,7 @@ from bioscope.sources.collections import (
 from bioscope.sources.export import export_snapshot
 from bioscope.sources.jsonl import stage_if_absent
 from bioscope.sources.ranges import ROWS_PER_RANGE, upsert_ranges, write_ranges
+from bioscope.sources.release import build_name
 
 #: Column that orders re-deliveries of one key, per collection.
 ORDER_COLUMNS = {"activities": "loaded_at"}
@@ -99,7 +100,7 @@ def run_release(
     """
     rows = []
     for name, df in preload_builds(tables).items():
-        staged, _ = stage_if_absent(spark, df, f"{root}/stage", release, name)
+        staged, _ = stage_if_absent(spark, df, f"{root}/stage", release, name, build_name(df))
         collection, rejects, checked = load_collection(spark, staged, name, root)
         rows.append(_counts(name, checked, rejects, collection))
     return _union(rows)
@@ -144,7 +145,7 @@ def resume_release(
     """
     rows = []
     for name, df in preload_builds(tables).items():
-        staged, reused = stage_if_absent(spark, df, f"{root}/stage", release, name)
+        staged, reused = stage_if_absent(spark, df, f"{root}/stage", release, name, build_name(df))
         _, _, checked = load_collection(spark, staged, name, root)
         rows.append(
             checked.agg(F.count(F.lit(1)).alias("staged_rows")).select(
@@ -156,7 +157,8 @@ def resume_release(
 
 def stage_papers(spark: SparkSession, tables: Tables, root: str, release: str) -> DataFrame:
     """Stage the paper collection as JSON lines and return the staged rows."""
-    staged, _ = stage_if_absent(spark, build_papers(tables), f"{root}/stage", release, "papers-dated")
+    papers = build_papers(tables)
+    staged, _ = stage_if_absent(spark, papers, f"{root}/stage", release, "papers-dated", build_name(papers))
     return staged
 
 

@@ -516,6 +516,22 @@ QUERIES["molecule_name_index"] = f"""
       WHERE molregno IN (SELECT molregno FROM molecule_dictionary)) WHERE name <> '')
   GROUP BY name, molregno"""
 
+_NAME_TERMS = _terms(f"(SELECT DISTINCT name FROM ({QUERIES['molecule_name_index']}))", "name", "name")
+_PAPER_TERMS = f"SELECT * FROM ({QUERIES['english_terms_papers']})"
+QUERIES["paper_molecule_mentions"] = f"""
+  WITH n AS (SELECT *, pos - min(pos) OVER (PARTITION BY name) AS at, count(*) OVER (PARTITION BY name) AS terms FROM ({_NAME_TERMS})),
+  t AS ({_PAPER_TERMS}),
+  found AS (SELECT t.doc_id, n.name, t.field, t.pos - n.at AS start FROM t JOIN n ON n.term = t.term
+            GROUP BY ALL HAVING count(*) = max(n.terms))
+  SELECT doc_id, name, count(*)::BIGINT AS n_mentions, any_value(m.n_molecules) AS n_molecules,
+         CASE WHEN any_value(m.n_molecules) = 1 THEN any_value(m.molregno) END AS molregno
+  FROM found JOIN (SELECT name, max(n_molecules) AS n_molecules, min(molregno) AS molregno
+                   FROM ({QUERIES['molecule_name_index']}) GROUP BY name) m USING (name) GROUP BY doc_id, name"""
+QUERIES["paper_phrase_match"] = f"""
+  WITH q AS (SELECT * FROM (VALUES ('inhibition', 0), ('activity', 2)) q(term, place)), t AS ({_PAPER_TERMS})
+  SELECT DISTINCT doc_id FROM (SELECT t.doc_id, t.field, t.pos - q.place AS start FROM t JOIN q ON q.term = t.term
+                               GROUP BY ALL HAVING count(*) = 2)"""
+
 POTENT = f"""
   SELECT a.molregno, s.tid, a.standard_value
   FROM ({LATEST_ACTIVITIES}) a JOIN assays s ON s.assay_id = a.assay_id

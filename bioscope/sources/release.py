@@ -10,6 +10,7 @@ Selecting the declared columns lets Catalyst prune the rest at the scan.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,16 @@ def release_name(spark: SparkSession, release: str) -> str:
     return f"{release.rstrip('/').rsplit('/', 1)[-1]}-{digest}"
 
 
+def build_name(df: DataFrame) -> str:
+    """A name for how ``df`` is built: a digest of its schema and plan, without the numbers Spark gives to columns.
+
+    Results kept under this name and :func:`release_name` are used again only while neither data nor build change.
+    """
+    plan = df._jdf.queryExecution().analyzed().toString()
+    text = df.schema.simpleString() + re.sub(r"#\d+L?|(?<=[a-z])_\d+", "", plan)
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 class Release(Mapping):
     """The source tables of one release, read lazily on first use.
 

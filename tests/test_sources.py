@@ -122,3 +122,16 @@ def test_tolerant_load_keeps_rejects_with_reason(spark, tmp_path):
     assert rejects == {"t2": ("year", "out of range"), "t3": ("doc_id", "null key")}
     loaded = spark.read.parquet(str(tmp_path / "papers")).collect()
     assert [(r.doc_id, str(r.year)) for r in loaded] == [(1, "2016-01-01")]
+
+
+def test_a_changed_build_is_staged_anew(spark, release_small, tmp_path):
+    from bioscope.plans import release
+    from bioscope.sources.release import Release, build_name
+
+    t = Release(spark, release_small)
+    names = {build_name(df) for df in release.preload_builds(t).values()}
+    # Spark numbers columns anew each time.
+    assert len(names) == 5 and names == {build_name(df) for df in release.preload_builds(Release(spark, release_small)).values()}
+    assert release.stage_papers(spark, t, str(tmp_path), "r").count() > 3
+    fewer = {"docs": t["docs"].where("doc_id > 0 and year is null")}
+    assert release.stage_papers(spark, fewer, str(tmp_path), "r").count() == fewer["docs"].count()
