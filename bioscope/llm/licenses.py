@@ -1,8 +1,8 @@
 """License notices by phrases and by an exact set-similarity join with notice templates.
 
-A block of a text carries a notice if it contains at least ``CONTAINMENT`` of a template's distinct
-words.  Notices are often wrapped, so blocks are runs of words that cross line ends.  They overlap by the
-length of the longest template, so every notice lies whole in one of them.  Longer lines are blocks too.
+A block of a text is as many consecutive words as a template has, wherever lines end.  It carries the notice if it
+contains at least ``CONTAINMENT`` of the template's distinct words.  Some notices differ in one word that changes what is
+allowed; a block must hold the same ``DECIDING`` words as the template.
 
 The join finds every such block without comparing all pairs.  Template words are put in a global
 order, rarest in the corpus first.  A block and a template that agree enough must share a word early in
@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +32,22 @@ PHRASES = {
     "mit license": "mit",
 }
 
+#: Words that tell licenses of one family apart.
+DECIDING = frozenset("alike commercial derivatives derivs noncommercial noderivatives noderivs share sharealike".split())
+
+#: Terms of Creative Commons licenses in their spellings, and the end of the label they give.
+_TERMS = (
+    ("", ""), ("-sa", "-ShareAlike"), ("-sa", "-Share Alike"), ("-nc", "-NonCommercial"), ("-nc", "-Non-Commercial"),
+    ("-nd", "-NoDerivatives"), ("-nd", "-No Derivatives"), ("-nd", "-NoDerivs"), ("-nd", "-No Derivs"),
+    ("-nc-sa", "-NonCommercial-ShareAlike"), ("-nc-sa", "-Non-Commercial-Share Alike"),
+    ("-nc-nd", "-NonCommercial-NoDerivatives"), ("-nc-nd", "-NonCommercial-NoDerivs"), ("-nc-nd", "-Non-Commercial-No Derivatives"),
+)
+
 #: Opening sentences of common license notices, and the label they give.
 TEMPLATES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -48,6 +56,7 @@ TEMPLATES = (
             "documentation files"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("proprietary", "Copyright. All rights reserved"),
+    *((f"cc-by{end}", f"This work is licensed under a Creative Commons Attribution{terms} 4.0 International License") for end, terms in _TERMS),
 )
 
 #: Words are runs of digits, letters and characters beyond ASCII, in lower-cased UTF-8.
@@ -75,22 +84,36 @@ def phrases(text: bytes) -> tuple[int, list[int], list[str]]:
     return len(starts), places, sorted({label for _, label in found})
 
 
-def template_words(templates=TEMPLATES) -> list[tuple[str, frozenset[str]]]:
-    return [(label, frozenset(w.decode() for w in _WORD.findall(text.lower().encode()))) for label, text in templates]
+def template_words(templates=TEMPLATES) -> list[tuple[str, int, frozenset[str]]]:
+    """Label, number of words and distinct words of every template."""
+    split = [(label, [w.decode() for w in _WORD.findall(text.lower().encode())]) for label, text in templates]
+    return [(label, len(words), frozenset(words)) for label, words in split]
 
 
-def blocks(text: bytes, step: int) -> Iterator[list[bytes]]:
-    """Words of the blocks of a lower-cased text: runs of ``2 * step`` words, one every ``step``, and longer lines.
+def blocks(places: list[int], ranks: list[int], n: int, span: int, early: frozenset[int], fewest: int) -> set[tuple[int, ...]]:
+    """The template words of all blocks of ``span`` words that hold an early word and at least ``fewest`` distinct ones.
 
-    Any ``step`` words in a row lie whole in one of the runs.
+    ``places`` and ``ranks`` give the template words of a text of ``n`` words; only where one enters or leaves does a
+    block differ from the one before it.
     """
-    words = _WORD.findall(text)
-    for at in range(0, max(1, len(words) - step), step):
-        yield words[at:at + 2 * step]
-    if len(words) > 2 * step:
-        for line in text.split(b"\n"):
-            if len(line) > 2 * step and len(own := _WORD.findall(line)) > step:
-                yield own
+    found, held = set(), Counter()
+    first = begin = end = 0  # early words that are held; template words before the block and before its end
+    last = max(0, n - span)
+    for start in sorted({0, *[p + 1 for p in places if p < last], *[p - span + 1 for p in places if p >= span]}):
+        while end < len(places) and places[end] < start + span:
+            held[ranks[end]] += 1
+            first += ranks[end] in early
+            end += 1
+        while begin < end and places[begin] < start:
+            gone = ranks[begin]
+            first -= gone in early
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+            begin += 1
+        if first and len(held) >= fewest:
+            found.add(tuple(sorted(held)))
+    return found
 
 
 def global_order(docs: DataFrame, words: frozenset[str]) -> list[str]:
@@ -115,18 +138,22 @@ def scanned(docs: DataFrame, keep: list[str], templates=TEMPLATES) -> DataFrame:
 
     ``blocks`` holds the template words of each such block as numbers in the global order.
     """
-    sets = template_words(templates)
-    order = global_order(docs, frozenset().union(*[words for _, words in sets]))
+    order = global_order(docs, frozenset().union(*[words for _, _, words in template_words(templates)]))
     rank = {w.encode(): i for i, w in enumerate(order)}
-    early = frozenset(r["word"] for r in _index(templates, order))
-    prefixes = [order[i].encode() for i in early]
-    step = max(len(_WORD.findall(text.lower().encode())) for _, text in templates)
+    index = _index(templates, order)
+    spans = {span: (frozenset(r["word"] for r in index if r["span"] == span), min(r["needed"] for r in index if r["span"] == span))
+             for span in {r["span"] for r in index}}
+    prefixes = [order[i].encode() for i in sorted({r["word"] for r in index})]
 
-    def passing(text: bytes) -> list[list[int]]:
+    def passing(text: bytes) -> list[dict]:
         if not any(word in text for word in prefixes):
             return []
-        found = ({rank[w] for w in rank.keys() & block} for block in blocks(text, step))
-        return [sorted(words) for words in found if not early.isdisjoint(words)]
+        words = _WORD.findall(text)
+        places = [i for i, w in enumerate(words) if w in rank]
+        ranks = [rank[words[i]] for i in places]
+        present = set(ranks)
+        return [{"span": span, "words": list(block)} for span, (early, fewest) in spans.items()
+                if not early.isdisjoint(present) for block in blocks(places, ranks, len(words), span, early, fewest)]
 
     def compute(texts: list[str]) -> dict[str, list]:
         low = [text.encode().lower() for text in texts]
@@ -134,7 +161,7 @@ def scanned(docs: DataFrame, keep: list[str], templates=TEMPLATES) -> DataFrame:
         return {"n_words": [f[0] for f in found], "places": [f[1] for f in found], "phrase_labels": [f[2] for f in found],
                 "blocks": [passing(text) for text in low]}
 
-    rows = per_text(docs, keep, compute, "n_words long, places array<long>, phrase_labels array<string>, blocks array<array<int>>")
+    rows = per_text(docs, keep, compute, "n_words long, places array<long>, phrase_labels array<string>, blocks array<struct<span:int,words:array<int>>>")
     return rows.withColumn("order", F.array(*map(F.lit, order)))
 
 
@@ -142,10 +169,11 @@ def _index(templates, order: list[str]) -> list[dict]:
     """The prefix words of every template with what the filters need."""
     rank = {w: i for i, w in enumerate(order)}
     rows = []
-    for label, words in template_words(templates):
+    for label, span, words in template_words(templates):
         ranks = sorted(rank[w] for w in words)
+        deciding = sorted(rank[w] for w in words & DECIDING)
         needed = math.ceil(CONTAINMENT * len(ranks) - 1e-9)
-        rows += [{"label": label, "template": ranks, "needed": needed, "behind": len(ranks) - i, "word": ranks[i]}
+        rows += [{"label": label, "span": span, "template": ranks, "deciding": deciding, "needed": needed, "behind": len(ranks) - i, "word": ranks[i]}
                  for i in range(len(ranks) - needed + 1)]
     return rows
 
@@ -158,14 +186,16 @@ def noticed(docs: DataFrame, keep: list[str], templates=TEMPLATES) -> DataFrame:
     """
     rows = stored(scanned(docs, keep, templates).withColumn("text_no", F.monotonically_increasing_id()), "license-blocks")
     first = rows.select("order").first()
-    order = list(first["order"]) if first else sorted(frozenset().union(*[w for _, w in template_words(templates)]))
+    order = list(first["order"]) if first else sorted(frozenset().union(*[w for _, _, w in template_words(templates)]))
     index = docs.sparkSession.createDataFrame(
-        _index(templates, order), "label string, template array<int>, needed int, behind int, word int")
-    found = rows.select("text_no", F.explode("blocks").alias("block")).distinct()
-    words = found.select("text_no", "block", F.posexplode("block").alias("at", "word"))
+        _index(templates, order), "label string, span int, template array<int>, deciding array<int>, needed int, behind int, word int")
+    deciding = F.array(*[F.lit(i) for i, w in enumerate(order) if w in DECIDING]).cast("array<int>")
+    found = rows.select("text_no", F.explode("blocks").alias("b")).select("text_no", "b.span", F.col("b.words").alias("block"))
+    words = found.select("text_no", "span", "block", F.posexplode("block").alias("at", "word"))
     enough = F.least(F.size("block") - F.col("at"), F.col("behind")) >= F.col("needed")  # length and position
     shared = F.size(F.array_intersect("block", "template"))
-    matches = words.join(index, "word").where(enough).where(shared >= F.col("needed")).groupBy("text_no").agg(
+    same = F.array_sort(F.array_intersect("block", deciding)) == F.col("deciding")
+    matches = words.join(index, ["word", "span"]).where(enough).where((shared >= F.col("needed")) & same).groupBy("text_no").agg(
         F.collect_set("label").alias("found"), F.max(shared / F.size("template")).alias("containment"))
     labels = F.array_sort(F.array_union("phrase_labels", F.coalesce("found", F.array().cast("array<string>"))))
     score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0)))

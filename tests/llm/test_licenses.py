@@ -1,3 +1,4 @@
+import random
 import re
 import textwrap
 
@@ -14,17 +15,19 @@ def brute_force(text):
         starts += found
         labels |= {label} if found else set()
     sets = set()
-    step = max(len(re.findall(r"\w+", notice)) for _, notice in licenses.TEMPLATES)
-    runs = [words[i:i + 2 * step] for i in range(0, len(words), step)]
-    for own in runs + [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line.lower()) for line in (text or "").split("\n")]:
-        own = set(own)
-        sets |= {label for label, wanted in licenses.template_words() if len(own & wanted) >= licenses.CONTAINMENT * len(wanted) - 1e-9}
+    for label, span, wanted in licenses.template_words():
+        for i in range(max(1, len(words) - span + 1)):
+            own = set(words[i:i + span])
+            if len(own & wanted) >= licenses.CONTAINMENT * len(wanted) - 1e-9 and own & licenses.DECIDING == wanted & licenses.DECIDING:
+                sets.add(label)
     return len(words), sorted(starts), sorted(labels), sorted(labels | sets)
 
 
 def test_phrases_and_notices_match_brute_force(spark):
     notices = [text for _, text in licenses.TEMPLATES]
-    texts = [*ODD_TEXTS[:12], *notices, *[" ".join(n.split()[k:]) for n in notices for k in (1, 3, 6)], "intro\n" + "\n".join(notices[:4]),
+    pick = random.Random(2)
+    shuffled = [" ".join(pick.sample(n.split(), len(n.split())) + pick.choices(n.split(), k=5)) for n in notices]
+    texts = [*ODD_TEXTS[:12], *notices, *shuffled, "\n".join(notices), " or ".join(notices[::-1]), *[" ".join(n.split()[k:]) for n in notices for k in (1, 3, 6)], "intro\n" + "\n".join(notices[:4]),
              "MIT-License mit license MIT  Licenses xmit license", "cc by cc by-sa", "GNU\nGeneral (Public) License", "emit license, the apachelicense"]
     got = {r.doc_id: r for r in licenses.noticed(documents(spark, texts, clashing=True), ["doc_id"]).collect()}
     for i, text in enumerate(texts):
@@ -36,10 +39,20 @@ def test_phrases_and_notices_match_brute_force(spark):
 
 def test_wrapped_notices_get_their_labels(spark):
     # Made-up source files: every notice is wrapped as a comment, at any distance from the start.
-    cases = [(label, before, width) for label, _ in licenses.TEMPLATES for before in (0, 20, 33, 50, 71) for width in (30, 72)]
-    notices = dict(licenses.TEMPLATES)
-    texts = ["filler " * before + "\n" + textwrap.fill(notices[label], width, initial_indent=" * ", subsequent_indent=" * ") + "\n" + "code " * 90
-             for label, before, width in cases]
+    cases = [(label, notice, before, width) for label, notice in licenses.TEMPLATES for before in (0, 20, 33, 50, 71) for width in (30, 72)]
+    texts = ["filler " * before + "\n" + textwrap.fill(notice, width, initial_indent=" * ", subsequent_indent=" * ") + "\n" + "code " * 90
+             for _, notice, before, width in cases]
     got = {r.doc_id: r for r in licenses.noticed(documents(spark, texts), ["doc_id"]).collect()}
-    for i, (label, before, width) in enumerate(cases):
+    for i, (label, notice, before, width) in enumerate(cases):
         assert label in got[i].labels and got[i].score == 1, (label, before, width)
+
+
+def test_each_notice_gets_only_its_own_label(spark):
+    # Made up: notices on one long line, on short lines, and their words scattered over a long line.
+    cases = [(label, lay(notice)) for label, notice in licenses.TEMPLATES for lay in (
+        lambda n: "word " * 300 + n + " word" * 300, lambda n: "word\n" * 30 + textwrap.fill(n, 20) + "\nword" * 30)]
+    scattered = [" ".join(f"{w} {'filler ' * 30}" for w in notice.split()) for _, notice in licenses.TEMPLATES]
+    got = {r.doc_id: r.labels for r in licenses.noticed(documents(spark, [text for _, text in cases] + scattered), ["doc_id"]).collect()}
+    for i, (label, text) in enumerate(cases):
+        assert got[i] == [label], text
+    assert all(got[len(cases) + i] == [] for i in range(len(scattered)))
