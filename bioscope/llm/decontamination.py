@@ -4,21 +4,30 @@ A passage of ``m`` characters that occurs with at most ``k`` edits shares at lea
 character q-grams with the text, and all of them lie within ``k`` diagonals (text position minus passage
 position).  So shared q-grams are counted in overlapping diagonal bands, bands that reach the bound are
 kept, and an alignment within the band verifies the edits.
+
+The shorter a passage, the shorter its q-grams must be to leave room for edits.  Passages of a few characters allow no
+edits; they count where they stand as whole words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bioscope.llm.tables import numbered, per_text, stored, table
 
+#: Characters per q-gram, and for passages below ``SHORT`` characters.
 Q = 8
+SHORT_Q = 4
+SHORT = 32
+#: Shorter passages must stand as they are, as whole words.
+TINY = 8
 #: Edits allowed per character of a passage.
 EDIT_SHARE = 0.1
 #: Characters of passages that are searched for in one scan of the documents.
@@ -39,10 +48,10 @@ def folded(text: str) -> np.ndarray:
     return np.where(points < len(_FOLD), _FOLD[np.minimum(points, len(_FOLD) - 1)], points)
 
 
-def qgrams(points: np.ndarray) -> np.ndarray:
+def qgrams(points: np.ndarray, q: int = Q) -> np.ndarray:
     """Each q-gram as a number made of one byte per character; equal q-grams have equal numbers."""
     grams = (points ^ (points >> 8)).astype(np.uint8).astype(np.uint64)
-    for width in (1, 2, 4):  # Q = 8 characters
+    for width in [w for w in (1, 2, 4) if w < q]:  # 4 or 8 characters
         grams = grams[:-width] | (grams[width:] << np.uint64(8 * width))
     return grams
 
@@ -81,13 +90,13 @@ class PassageIndex:
 
     ids: list[int]
     passages: list[np.ndarray]
+    q: int = Q
 
     def __post_init__(self) -> None:
-        grams = [qgrams(p) for p in self.passages]
+        grams = [qgrams(p, self.q) for p in self.passages]
         self.sizes = sizes = np.array([len(p) for p in self.passages])
-        # A short passage gets a smaller budget, so that it must still share a q-gram.
-        self.budget = np.minimum((sizes * EDIT_SHARE).astype(np.int64), (sizes - Q) // Q)
-        self.needed = sizes - Q + 1 - self.budget * Q
+        self.budget = (sizes * EDIT_SHARE).astype(np.int64)
+        self.needed = sizes - self.q + 1 - self.budget * self.q  # at least 1, as q-grams are short enough
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
         self.grams, self.first, self.copies = np.unique(every[order], return_index=True, return_counts=True)
@@ -99,8 +108,8 @@ class PassageIndex:
     def shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passage and diagonal of every q-gram that the text shares with a passage."""
         passages, diagonals = [], []
-        for start in range(0, len(text) - Q + 1, _PIECE):
-            grams = qgrams(text[start:start + _PIECE + Q - 1])
+        for start in range(0, len(text) - self.q + 1, _PIECE):
+            grams = qgrams(text[start:start + _PIECE + self.q - 1], self.q)
             at = np.flatnonzero(self.seen[_slot(grams)])
             place = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
             real = self.grams[place] == grams[at]
@@ -115,7 +124,7 @@ class PassageIndex:
         """(passage id, edits, position) of every passage in each text; the best place of each."""
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         # Texts are searched as one, with gaps between them that no budget can bridge.
-        gap = np.full(int(self.budget.max()) + Q + 1, NOTHING, np.uint32)
+        gap = np.full(int(self.budget.max()) + self.q + 1, NOTHING, np.uint32)
         points = np.concatenate([x for text in texts for x in (folded(text), gap)])
         starts = np.cumsum([0] + [len(text) + len(gap) for text in texts])
         passage, diagonal = self.shared(points)
@@ -136,6 +145,31 @@ class PassageIndex:
         return [_best(places) for places in found]
 
 
+class TinyPassages:
+    """Passages of a few characters, found as whole words."""
+
+    def __init__(self, ids: list[int], passages: list[np.ndarray]):
+        self.automaton = ahocorasick.Automaton()
+        for item, passage in zip(ids, passages):
+            text = _as_text(passage)
+            self.automaton.add_word(text, [*self.automaton.get(text, []), (item, len(text))])
+        self.automaton.make_automaton()
+
+    def find(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
+        """As :meth:`PassageIndex.find`."""
+        found = []
+        for text in map(_as_text, map(folded, texts)):
+            inside = lambda at: 0 <= at < len(text) and text[at].isalnum()
+            places = [(item, 0, end - size + 1) for end, items in self.automaton.iter(text) for item, size in items
+                      if not (inside(end + 1) and inside(end)) and not (inside(end - size) and inside(end - size + 1))]
+            found.append(_best(places))
+        return found
+
+
+def _as_text(points: np.ndarray) -> str:
+    return points.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def _best(places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The place with the fewest edits for each passage; the first of several."""
     best: dict[int, tuple[int, int, int]] = {}
@@ -157,29 +191,30 @@ def pieces(texts: list[str]) -> Iterator[list[str]]:
         yield run
 
 
-def passage_blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS):
+def passage_blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> Iterator[PassageIndex | TinyPassages]:
     """Indexes over ``item_id`` and ``text`` of a benchmark, in blocks of bounded size.
 
-    Equal texts are searched for once, under their smallest id.  Passages shorter than a q-gram can't be
-    told from ordinary text and are left out.
+    Equal texts are searched for once, under their smallest id; empty ones nowhere.
     """
-    texts = benchmark.where(F.char_length("text") >= Q).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    ids, passages, size = [], [], 0
-    for row in texts.orderBy("item_id", "text").toLocalIterator():
-        ids.append(row.item_id)
-        passages.append(folded(row.text))
-        size += len(row.text)
-        if size >= chars:
-            yield PassageIndex(ids, passages)
-            ids, passages, size = [], [], 0
-    if ids:
-        yield PassageIndex(ids, passages)
+    texts = benchmark.where("text <> ''").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    size = F.char_length("text")
+    for some, index in ((size < TINY, TinyPassages), ((size >= TINY) & (size < SHORT), partial(PassageIndex, q=SHORT_Q)), (size >= SHORT, PassageIndex)):
+        ids, passages, held = [], [], 0
+        for row in texts.where(some).orderBy("item_id", "text").toLocalIterator():
+            ids.append(row.item_id)
+            passages.append(folded(row.text))
+            held += len(row.text)
+            if held >= chars:
+                yield index(ids, passages)
+                ids, passages, held = [], [], 0
+        if ids:
+            yield index(ids, passages)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` of every document that holds a benchmark passage, with ``item_id``, ``edits`` and ``at``.
 
-    One row per document and passage; ``at`` is the passage's place in the text, give or take the
+    One row per document and item, also for items of equal text; ``at`` is the passage's place in the text, give or take the
     edits.  Documents without text hold none; an empty benchmark gives no rows.
     """
     found = []
@@ -188,13 +223,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
 
         def compute(texts: list[str], shared=shared) -> dict[str, list]:
             found = [places for run in pieces(texts) for places in shared.value.find(run)]
-            return {"found": [[dict(zip(("item_id", "edits", "at"), f)) for f in places] for places in found]}
+            return {"found": [[dict(zip(("first_id", "edits", "at"), f)) for f in places] for places in found]}
 
-        rows = per_text(docs, keep, compute, "found array<struct<item_id:long,edits:int,at:int>>")
-        found.append(rows.select(*keep, F.inline("found")))
+        rows = per_text(docs.select(F.struct(*keep).alias("row"), "text"), ["row"], compute, "found array<struct<first_id:long,edits:int,at:int>>")
+        found.append(rows.select("row", F.inline("found")))
     if not found:
         return docs.select(*keep, F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("edits"), F.lit(0).alias("at")).limit(0)
-    return reduce(DataFrame.unionByName, found)
+    first = benchmark.groupBy("text").agg(F.min("item_id").alias("same"))
+    items = benchmark.join(first, "text").select(F.col("item_id").cast("long").alias("item_id"), "same")
+    every = reduce(DataFrame.unionByName, found).join(items.distinct(), F.col("first_id").eqNullSafe(F.col("same")))
+    return every.select("row.*", "item_id", "edits", "at")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 
@@ -19,20 +20,24 @@ def fewest_edits(passage, text):
 def test_finds_exactly_the_passages_within_the_budget(spark):
     pick = random.Random(11)
     sentence = lambda n: " ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 7))) for _ in range(n))
-    passages = [sentence(n) for n in (3, 8, 15, 30, 40)] + ["tiny"]
+    passages = [sentence(n) for n in (3, 8, 15, 30, 40)] + ["tiny", "ab c", "abcdefghij", "the fox jumps over it"]
     texts = list(ODD_TEXTS[:12])
     for k in range(60):  # passages with more and more edits
         edited = list(pick.choice(passages[:5]))
         for _ in range(k // 3):
             edited[pick.randrange(len(edited))] = pick.choice(["", "x", "yz"])
         texts.append(f"{sentence(20)} {''.join(edited).upper() if k % 2 else ''.join(edited)} {sentence(9)}")
-    benchmark = spark.createDataFrame(list(enumerate([*passages, passages[1], None])), "item_id long, text string")
+    texts += ["TINY house", "so tiny.", "tinyx xtiny", "a tiny", "xab c", "ab\tc", "we abcdXfghij", "abcdXXghij", "the fix jumps  over it", "the foxes jump over them"]
+    items = [*passages, passages[1], "tiny", None, ""]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in d.leaks(documents(spark, texts, clashing=True), benchmark, ["doc_id"]).collect()}
     expected = {}
     for i, text in enumerate(texts):
-        for p, passage in enumerate(passages[:5]):
-            edits = fewest_edits(passage, " ".join((text or "").lower().split(" ")).replace("\n", " "))
-            if edits <= min(int(len(passage) * d.EDIT_SHARE), (len(passage) - d.Q) // d.Q):
+        folded = " ".join((text or "").lower().split(" ")).replace("\n", " ").replace("\t", " ")
+        for p, passage in enumerate(items[:-2]):
+            edits = fewest_edits(passage, folded)
+            whole = len(passage) >= d.TINY or re.search(rf"(?<![^\W_]){re.escape(passage)}(?![^\W_])", folded)
+            if edits <= int(len(passage) * d.EDIT_SHARE) and whole:
                 expected[i, p] = edits
     assert got == expected and len(expected) > 15
 
