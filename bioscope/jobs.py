@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bioscope.operators.explore import keyword_filter
 from bioscope.plans import changes as c
 from bioscope.plans import dashboards as d
 from bioscope.plans import entities as e
@@ -20,6 +22,8 @@ from bioscope.plans import release as r
 from bioscope.plans import reports as rep
 from bioscope.session import new_run_path, shared_path
 from bioscope.sources.bulk import bulk_actions
+from bioscope.sources.collections import has_version, open_collection, publish
+from bioscope.sources.layouts import clustered, read_page, write_sorted
 from bioscope.sources.manifest import read_manifest
 from bioscope.sources.release import Release, build_name, read_table, release_name
 from bioscope.sources.term_index import search_terms, write_term_index
@@ -40,6 +44,11 @@ def _over_release(plan: Callable[[Release], DataFrame]) -> Callable[[SparkSessio
     return job
 
 
+def _kept(spark: SparkSession, release: str, kind: str, df: DataFrame) -> str:
+    """Where something made of ``df`` is kept for later jobs over the same release and build."""
+    return shared_path(spark, kind, release_name(spark, release), build_name(df))
+
+
 # --- builds -----------------------------------------------------------------
 
 build_activities = _over_release(e.build_activities)
@@ -126,7 +135,7 @@ def paper_phrase_match(spark: SparkSession, release: str, phrase: str = "inhibit
     The index is written with the first search and serves all later ones over the same release.
     """
     papers = e.build_papers(_t(spark, release))
-    index = shared_path(spark, "term-index", release_name(spark, release), build_name(papers))
+    index = _kept(spark, release, "term-index", papers)
     if not read_manifest(spark, index)[0]:
         write_term_index(spark, papers, "doc_id", ["title", "abstract"], index)
     return search_terms(spark, index, phrase, "phrase")
@@ -146,6 +155,32 @@ targets_of_molecule_type = _over_release(d.targets_of_molecule_type)
 papers_of_therapeutic_molecules = _over_release(d.papers_of_therapeutic_molecules)
 
 
+def activity_deep_page(spark: SparkSession, release: str, offset: int = 10_000, limit: int = 100) -> DataFrame:
+    """A page far down in the table of all current activities, by value and id.
+
+    The table is sorted once per release; each page then opens only the ranges it lies in.
+    """
+    rows = d.activity_table_rows(_t(spark, release))
+    path = _kept(spark, release, "sorted-activities", rows)
+    if not read_manifest(spark, path)[0]:
+        write_sorted(spark, rows, d.activity_order(), path)
+    return read_page(spark, path, d.activity_order(), offset, limit)
+
+
+def assays_by_filters(spark: SparkSession, release: str, organisms: tuple[str, ...] = ("Homo sapiens",), scores: tuple[int, int] = (7, 8)) -> DataFrame:
+    """Assays of given organisms with a confidence score in a range, as the assay dashboard's filters ask.
+
+    The collection is written once per release with rows of similar organism, type and score together, so a filter on any of
+    them reads a small part of it.
+    """
+    assays = e.build_assays(_t(spark, release))
+    path = _kept(spark, release, "clustered-assays", assays)
+    if not has_version(spark, path):
+        publish(spark, clustered(assays, ["assay_organism", "assay_desc", "confidence_score"]), path)
+    found = keyword_filter(open_collection(spark, path), {"assay_organism": organisms})
+    return found.where(F.col("confidence_score").between(*scores)).select("assay_id", "assay_organism", "assay_desc", "confidence_score")
+
+
 def refresh_dashboards(spark: SparkSession, release: str) -> DataFrame:
     """Compute every chart of the five dashboards, write its rows, and report what each holds."""
     return d.refresh_dashboards(spark, _t(spark, release), shared_path(spark, "dashboards", release_name(spark, release)))

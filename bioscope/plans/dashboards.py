@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bioscope.functions.columns import link
@@ -156,7 +156,9 @@ def papers_year_range(
     tables: Tables, start=dt.date(2005, 1, 1), end=dt.date(2010, 12, 31)
 ) -> DataFrame:
     """Papers whose year date lies in a dashboard time range, ends inclusive."""
-    return time_filter(build_papers(tables), "year", start, end).select(
+    # The source's year numbers let the scan skip row groups; the dates decide.
+    docs = tables["docs"].where(F.col("year").between(start.year, end.year))
+    return time_filter(build_papers({"docs": docs}), "year", start, end).select(
         "doc_id", "year", "journal", "title"
     )
 
@@ -234,6 +236,17 @@ def assay_table_page(tables: Tables, offset: int = 100, limit: int = 50) -> Data
 # --- activities -------------------------------------------------------------
 
 
+def activity_order() -> list[Column]:
+    """The activity table's order: by value (NULLs last), then id."""
+    return [F.asc_nulls_last("standard_value"), F.asc("activity_id")]
+
+
+def activity_table_rows(tables: Tables) -> DataFrame:
+    """All current activities with the columns of the activity data table."""
+    columns = ["activity_id", "molregno", "assay_id", "standard_type", "standard_relation", "standard_value", "standard_units", "inactive"]
+    return latest_activities(tables, *columns[1:]).select(*columns)
+
+
 def activity_value_box_plot(tables: Tables) -> DataFrame:
     """Exact box plot of standard values per (standard type, units)."""
     return box_plot(latest_activities(tables, "standard_type", "standard_units", "standard_value"), "standard_value", ["standard_type", "standard_units"])

@@ -199,12 +199,9 @@ def quarantine_invalid_papers(spark: SparkSession, tables: Tables, root: str) ->
     checked = validated(spark, docs.withColumn("_year", F.col("year")), collection_schema("papers"),
                         "doc_id", f"{root}/scratch", keep=["_year"])
     ok, bad = split_rejects(checked)
-    ok.drop("_year").write.mode("overwrite").parquet(f"{root}/collections/papers")
+    publish(spark, ok.drop("_year"), f"{root}/collections/papers")
     reason = F.when(F.col("field") == "year", F.lit("year out of range")).otherwise(F.col("reason"))
-    bad.select("doc_id", F.col("_year").alias("year"), reason.alias("reason")).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/quarantine/papers")
-    return spark.read.parquet(f"{root}/quarantine/papers")
+    return publish(spark, bad.select("doc_id", F.col("_year").alias("year"), reason.alias("reason")), f"{root}/quarantine/papers")
 
 
 def export_release(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -600,3 +600,10 @@ QUERIES["refresh_dashboards"] = "\n  UNION ALL ".join(
 
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
+
+QUERIES["activity_deep_page"] = _page(
+    LATEST_ACTIVITIES, "true", "standard_value ASC NULLS LAST, activity_id ASC", 10_000, 100,
+    "activity_id, molregno, assay_id, standard_type, standard_relation, standard_value, standard_units, inactive")
+QUERIES["assays_by_filters"] = f"""
+  SELECT assay_id, assay_organism, assay_desc, confidence_score FROM ({BUILD_ASSAYS})
+  WHERE assay_organism = 'Homo sapiens' AND confidence_score BETWEEN 7 AND 8"""

@@ -40,6 +40,11 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def has_version(spark: SparkSession, path: str) -> bool:
+    """True if a version of the collection at ``path`` is complete."""
+    return any(is_complete(spark, f"{path.rstrip('/')}/{name}") for name in _versions(spark, path))
+
+
 def open_collection(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a collection, in key ranges or not; a plain Parquet folder is read as it is."""
     if is_ranged(spark, path):
@@ -114,16 +119,14 @@ def tolerant_load(
 ) -> DataFrame:
     """Load rows that fit ``schema``, set the rest aside, never stop on a bad row.
 
-    Loaded rows go to ``collection_path`` (overwritten), rejected rows with
-    the failing field and reason to ``rejects_path``.  Returns one row
+    Loaded rows become the next version of ``collection_path``, rejected rows with
+    the failing field and reason that of ``rejects_path``.  Returns one row
     ``(success, failed)``; success + failed equals the input row count.
     """
     checked = validated(spark, df, schema, key, scratch)
     ok, bad = split_rejects(checked)
-    ok.write.mode("overwrite").parquet(collection_path)
-    bad.write.mode("overwrite").parquet(rejects_path)
-    loaded = spark.read.parquet(collection_path)
-    rejected = spark.read.parquet(rejects_path)
+    loaded = publish(spark, ok, collection_path)
+    rejected = publish(spark, bad, rejects_path)
     counts = (
         loaded.select(F.lit(1).alias("s"), F.lit(0).alias("f"))
         .unionByName(rejected.select(F.lit(0).alias("s"), F.lit(1).alias("f")))

@@ -26,16 +26,22 @@ LOWEST = -(1 << 63)
 _CUTS = 10_000
 
 
-def _low(key: Column, lows: list[int]) -> Column:
-    """The lowest key of the range that ``key`` falls in, by binary search."""
-    bounds = F.array(*[F.lit(low).cast("long") for low in lows])
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(lows).bit_length()))])
-    at = F.aggregate(steps, F.lit(1), lambda at, step: F.when(
-        F.coalesce(F.get(bounds, at + step - 1) <= key, F.lit(False)), at + step).otherwise(at))
-    return F.element_at(bounds, at)
+def count_below(value: Column, bounds: list) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search; 0 for NULL."""
+    if not bounds:
+        return F.lit(0)
+    held = F.array(*[F.lit(bound) for bound in bounds])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.coalesce(F.get(held, at + step - 1) <= value, F.lit(False)), at + step).otherwise(at))
 
 
-def _cuts(keys: DataFrame, key: str, pieces: int) -> list[int]:
+def range_of(key: Column, lows: list[int]) -> Column:
+    """The lowest key of the range that ``key`` falls in; the first range for NULL."""
+    return F.element_at(F.array(*[F.lit(low).cast("long") for low in lows]), count_below(key, lows[1:]) + 1)
+
+
+def quantile_cuts(keys: DataFrame, key: str, pieces: int) -> list[int]:
     """Keys that cut ``keys`` into about ``pieces`` equal parts."""
     if pieces < 2:
         return []
@@ -47,7 +53,7 @@ def _cuts(keys: DataFrame, key: str, pieces: int) -> list[int]:
 def _write(rows: DataFrame, key: str, lows: list[int], path: str) -> list[dict]:
     """Write ``rows`` by range, each sorted by key, and list the ranges written."""
     spark, folder = rows.sparkSession, f"data/{uuid.uuid4().hex[:16]}"
-    placed = rows.withColumn("range_low", _low(F.col(key), lows))
+    placed = rows.withColumn("range_low", range_of(F.col(key), lows))
     placed.repartition("range_low").sortWithinPartitions("range_low", key).write.partitionBy("range_low").parquet(f"{path}/{folder}")
     schema = T.StructType([*rows.schema.fields, T.StructField("range_low", T.LongType())])
     counts = spark.read.schema(schema).parquet(f"{path}/{folder}").groupBy("range_low").count().collect()  # one row per range
@@ -89,7 +95,7 @@ def write_ranges(spark: SparkSession, rows: DataFrame, key: str, order_by: str,
     """
     number, _ = read_manifest(spark, path)
     keys = rows.where(F.col(key).isNotNull()).select(key)
-    lows = [LOWEST, *_cuts(keys, key, -(-keys.count() // rows_per_range))]
+    lows = [LOWEST, *quantile_cuts(keys, key, -(-keys.count() // rows_per_range))]
     manifest = {"key": key, "order": order_by, "rows_per_range": rows_per_range, "schema": rows.schema.jsonValue(),
                 "ranges": _write(latest_per_key(rows, key, order_by), key, lows, path.rstrip("/"))}
     commit_manifest(spark, path, number, manifest)
@@ -108,7 +114,7 @@ def upsert_ranges(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame
     key, most = manifest["key"], 2 * manifest["rows_per_range"]
     lows = sorted({LOWEST, *(r["low"] for r in manifest["ranges"])})
     batch = batch.where(F.col(key).isNotNull())
-    arrived = dict(batch.groupBy(_low(F.col(key), lows)).count().collect())  # at most one row per range
+    arrived = dict(batch.groupBy(range_of(F.col(key), lows)).count().collect())  # at most one row per range
     if not arrived:
         return open_ranges(spark, path)
     touched = [r for r in manifest["ranges"] if r["low"] in arrived]
@@ -117,8 +123,8 @@ def upsert_ranges(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame
     keys = old.select(key).union(batch.select(key))
     for low, n in arrived.items():
         if n + held.get(low, 0) > most:
-            inside = keys.where(_low(F.col(key), lows) == low).distinct()
-            lows = sorted({*lows, *_cuts(inside, key, -(-(n + held.get(low, 0)) // manifest["rows_per_range"]))})
+            inside = keys.where(range_of(F.col(key), lows) == low).distinct()
+            lows = sorted({*lows, *quantile_cuts(inside, key, -(-(n + held.get(low, 0)) // manifest["rows_per_range"]))})
     written = _write(merge_latest(old, batch, key, manifest["order"]), key, lows, path.rstrip("/"))
     kept = [r for r in manifest["ranges"] if r["low"] not in arrived]
     commit_manifest(spark, path, number, manifest | {"ranges": kept + written})

@@ -108,7 +108,7 @@ def test_second_release_run_reuses_stages_and_matches(spark, release_small, tmp_
 
 def test_tolerant_load_keeps_rejects_with_reason(spark, tmp_path):
     from bioscope.functions.schema import collection_schema
-    from bioscope.sources.collections import tolerant_load
+    from bioscope.sources.collections import open_collection, tolerant_load
 
     # Made-up paper rows: one good, one with an impossible year, one without a key.
     rows = [(1, 2016, "t1"), (2, 0, "t2"), (None, 1999, "t3")]
@@ -118,9 +118,9 @@ def test_tolerant_load_keeps_rejects_with_reason(spark, tmp_path):
         str(tmp_path / "papers"), str(tmp_path / "rejects"), str(tmp_path / "scratch"),
     ).collect()[0]
     assert (counts.success, counts.failed) == (1, 2)
-    rejects = {r.title: (r.field, r.reason) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    rejects = {r.title: (r.field, r.reason) for r in open_collection(spark, str(tmp_path / "rejects")).collect()}
     assert rejects == {"t2": ("year", "out of range"), "t3": ("doc_id", "null key")}
-    loaded = spark.read.parquet(str(tmp_path / "papers")).collect()
+    loaded = open_collection(spark, str(tmp_path / "papers")).collect()
     assert [(r.doc_id, str(r.year)) for r in loaded] == [(1, "2016-01-01")]
 
 
