@@ -20,13 +20,17 @@ from bioscope.llm.tables import per_text, table
 
 #: Labelled documents that the model is fitted on, about.
 SAMPLE_DOCUMENTS = 12_000
+#: Words of them, sentence by sentence, that the fit holds at most; documents beyond are not sampled.
+SAMPLE_WORDS = 40_000_000
 #: A word or beginning is a feature if it occurs in this many sampled documents.
 MIN_DOCUMENTS = 8
 #: Beginnings catch inflected and compound forms that are too rare to be features themselves.
 BEGINNING = 5
+#: A toxic document counts as much as this many others, as missing one is worse than a false alarm.
+TOXIC_WEIGHT = 4.0
 STEPS = 120
 LEARNING_RATE = 0.2
-L2 = 2e-5
+L2 = 1e-4
 #: Sentences that reach this score are reported.
 OFFENDING = 0.3
 
@@ -87,7 +91,7 @@ def fit_bags(bags: list[tuple[np.ndarray, np.ndarray, int]], words: int) -> tupl
     for step in range(1, STEPS + 1):
         z = params[-1] + np.bincount(sentence, params[word], len(lengths))
         clean = np.bincount(document, np.logaddexp(0, z), len(bags))
-        pull = np.where(toxic, -1 / np.expm1(np.maximum(clean, 1e-9)), 1.0) / len(bags)
+        pull = np.where(toxic, -TOXIC_WEIGHT / np.expm1(np.maximum(clean, 1e-9)), 1.0) / len(bags)
         slope = pull[document] / (1 + np.exp(-z))
         grad = np.append(np.bincount(word, slope[sentence], words) + L2 * params[:-1], slope.sum())
         mean = 0.9 * mean + 0.1 * grad  # Adam
@@ -123,8 +127,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> T
             "lengths": [np.array([len(s) for s in bag], np.int32).tobytes() for bag in bags],
         }
 
-    bags = [(np.frombuffer(r.words, np.int32), np.frombuffer(r.lengths, np.int32), r.toxic)
-            for r in per_text(rows, ["toxic"], numbered, "words binary, lengths binary").toLocalIterator() if r.lengths]
+    bags, held = [], 0
+    for r in per_text(rows, ["toxic"], numbered, "words binary, lengths binary").toLocalIterator():
+        if r.lengths and held < SAMPLE_WORDS:
+            bags.append((np.frombuffer(r.words, np.int32), np.frombuffer(r.lengths, np.int32), r.toxic))
+            held += len(bags[-1][0])
     if not bags:
         return ToxicityModel.of(-20.0, {})
     bias, weights = fit_bags(bags, len(number))

@@ -47,3 +47,11 @@ def test_unlabelled_documents_give_a_harmless_model(spark):
     docs = documents(spark, ["text"])
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.scored(docs, model, []).first().score < 0.01
+
+
+def test_toxic_documents_are_found_on_held_out_ones(spark, release_small):
+    folder = os.path.join(os.path.dirname(release_small), "sf0.1")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).where("toxic is not null")
+    found = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
+    recall, alarms = found.agg(F.avg(F.when(F.col("toxic") == 1, F.col("predicted"))), F.avg(F.when(F.col("toxic") == 0, F.col("predicted")))).first()
+    assert recall > 0.8 and alarms < 0.02
