@@ -18,6 +18,7 @@ from bioscope.plans import changes as c
 from bioscope.plans import dashboards as d
 from bioscope.plans import entities as e
 from bioscope.plans import evidence as ev
+from bioscope.plans import potency as po
 from bioscope.plans import release as r
 from bioscope.plans import reports as rep
 from bioscope.session import new_run_path, shared_path
@@ -221,6 +222,8 @@ paper_journal_bubbles = _over_release(d.paper_journal_bubbles)
 assay_confidence_by_target_type = _over_release(d.assay_confidence_by_target_type)
 molecule_weight_box_plot = _over_release(d.molecule_weight_box_plot)
 target_type_potency = _over_release(rep.target_type_potency)
+consensus_potency = _over_release(po.consensus_potency)
+target_lead_shortlist = _over_release(po.target_lead_shortlist)
 paper_molecule_mentions = _over_release(ev.paper_molecule_mentions)
 molecule_name_index = _over_release(ev.molecule_name_index)
 indication_target_evidence = _over_release(ev.indication_target_evidence)

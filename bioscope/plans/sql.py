@@ -607,3 +607,19 @@ QUERIES["activity_deep_page"] = _page(
 QUERIES["assays_by_filters"] = f"""
   SELECT assay_id, assay_organism, assay_desc, confidence_score FROM ({BUILD_ASSAYS})
   WHERE assay_organism = 'Homo sapiens' AND confidence_score BETWEEN 7 AND 8"""
+QUERIES["consensus_potency"] = f"""
+  SELECT molregno, tid, measure, count(*)::BIGINT AS n_values, count(DISTINCT assay_id)::BIGINT AS n_assays, min(nm) AS min_nm,
+         median(nm) AS median_nm, max(nm) AS max_nm, max(nm) / min(nm) AS fold
+  FROM (SELECT a.molregno, s.tid, a.assay_id, m.measure, a.standard_value * u.nm AS nm
+        FROM ({LATEST_ACTIVITIES}) a JOIN assays s ON s.assay_id = a.assay_id
+        JOIN (VALUES ('IC50'), ('Ki'), ('EC50'), ('Kd')) m(measure) ON lower(m.measure) = lower(trim(a.standard_type, ' '))
+        JOIN (VALUES ('nM', 1.0::DOUBLE), ('nmol/L', 1.0::DOUBLE), ('uM', 1000.0::DOUBLE)) u(unit, nm) ON u.unit = trim(a.standard_units, ' ')
+        WHERE a.molregno IS NOT NULL AND s.tid IS NOT NULL AND a.standard_relation = '=' AND a.standard_value > 0 AND isfinite(a.standard_value))
+  GROUP BY molregno, tid, measure"""
+QUERIES["target_lead_shortlist"] = f"""
+  WITH p AS (SELECT molregno, tid, median_nm FROM ({QUERIES['consensus_potency']}) WHERE measure = 'IC50'),
+  leads AS (SELECT p.*, row_number() OVER (PARTITION BY tid ORDER BY round(ln(median_nm) * 1e8), molregno) AS rank
+            FROM p WHERE median_nm <= 100.0000001 AND molregno IN (SELECT molregno FROM compound_properties WHERE num_ro5_violations = 0))
+  SELECT l.tid, l.rank::INTEGER AS rank, l.molregno, l.median_nm, count(o.tid)::BIGINT AS n_other_targets, min(o.median_nm) / any_value(l.median_nm) AS selectivity
+  FROM leads l LEFT JOIN p o ON o.molregno = l.molregno AND o.tid <> l.tid WHERE l.rank <= 10
+  GROUP BY l.tid, l.rank, l.molregno, l.median_nm"""
