@@ -86,7 +86,8 @@ def links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     a, b = index.withColumnRenamed("fingerprint", "a"), index.withColumnRenamed("fingerprint", "b")
     difference = F.col("a").bitwiseXOR(F.col("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(difference) <= bits)
-    pairs = a.alias("l").join(b.alias("r"), (F.col("l.wildcard") == F.col("r.wildcard")) & (F.col("l.rest") == F.col("r.rest"))
+    # Spark takes the index for as small as the fingerprints it is made from, and would send it whole to every machine.
+    pairs = a.alias("l").join(b.alias("r").hint("merge"), (F.col("l.wildcard") == F.col("r.wildcard")) & (F.col("l.rest") == F.col("r.rest"))
                               & near & (F.col("l.wildcard") == _first_shared(difference, bits)))
     return pairs.select("a", "b")
 
@@ -109,12 +110,12 @@ def grouped(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     nodes = distinct.select("fingerprint", F.struct(F.col("first_id").isNull().alias("unknown"), "first_id", "fingerprint").alias("node"))
     pairs = links(distinct.select("fingerprint"), bits)
     for end in ("a", "b"):
-        pairs = pairs.join(nodes.withColumnRenamed("fingerprint", end), end).drop(end).withColumnRenamed("node", f"node_{end}")
+        pairs = pairs.join(nodes.withColumnRenamed("fingerprint", end).hint("merge"), end).drop(end).withColumnRenamed("node", f"node_{end}")
     pairs = stored(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "fingerprint-links")
     linked = component_labels(pairs).select(F.col("node.fingerprint").alias("fingerprint"), F.struct("label.first_id").alias("reached"))
     known = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.when(F.col("reached").isNull(), F.col("first_id")).otherwise(F.col("reached.first_id")).alias("component_id"))
-    return prints.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(known.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:

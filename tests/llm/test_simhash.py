@@ -2,6 +2,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from bioscope.llm import simhash
 from tests.llm.rows import ODD_TEXTS, documents
@@ -72,3 +73,9 @@ def test_a_large_group_is_reached_over_many_links(spark):
         expected[ids[start]] = min(ids[j] for j in seen)
     got = {r.doc_id: r.component_id for r in simhash.grouped(rows).collect()}
     assert got == expected
+
+
+def test_no_machine_holds_the_whole_index(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
