@@ -63,3 +63,16 @@ def test_second_export_writes_only_changed_ranges(spark, tmp_path):
     assert sorted(map(str, changes.read_changes(spark, out).collect())) == sorted(map(str, changed.collect()))
     gone = changes.export_changes(spark, df.where("id > 500"), "id", out, rows_per_range=100).first()
     assert gone.rows == 499 and changes.read_changes(spark, out).count() == 499
+
+
+def test_exports_compute_their_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(1000).mapInArrow(counted, "id long")
+    assert changes.export_changes(spark, df, "id", str(tmp_path), rows_per_range=100).first().rows == 1000
+    assert computed.value == 1000
