@@ -91,7 +91,8 @@ def compound_name_concat(tables: Tables) -> DataFrame:
 
 
 def _with_assay_target(tables: Tables, *columns: str) -> DataFrame:
-    assays = tables["assays"].select("assay_id", "tid")
+    # One assay can hold a tenth of all activities: a hash join lets them pass by without sorting them.
+    assays = tables["assays"].select("assay_id", "tid").hint("shuffle_hash")
     return latest_activities(tables, "assay_id", *columns).join(assays, "assay_id")
 
 
@@ -165,10 +166,14 @@ def molecule_target_pairs(tables: Tables) -> DataFrame:
         & (F.col("standard_relation") == "=")
         & (F.col("standard_units") == "nM")
     )
-    return j.groupBy("molregno", "tid").agg(
+    # Dealt out first: the task that joins an assay with very many activities would else gather all of its pairs.
+    # A given number of parts stays as it is, so that parts don't grow with the input.
+    parts = int(j.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = j.select("molregno", "tid", "assay_id", F.when(nm, F.col("standard_value")).alias("nm")).repartition(parts, "molregno", "tid")
+    return pairs.groupBy("molregno", "tid").agg(
         F.count(F.lit(1)).alias("n_activities"),
         F.countDistinct("assay_id").alias("n_assays"),
-        F.min(F.when(nm, F.col("standard_value"))).alias("best_nm"),
+        F.min("nm").alias("best_nm"),
     )
 
 

@@ -56,3 +56,14 @@ def test_paper_counts_read_only_the_needed_activity_columns(spark, release_small
     scan = next(line for line in plan.splitlines() if "activities.parquet" in line)
     read = scan.split("ReadSchema: struct<")[1].split(">")[0]
     assert {field.split(":")[0] for field in read.split(",")} == {"activity_id", "doc_id", "loaded_at"}
+
+
+@pytest.mark.parametrize("name", ["molecule_target_pairs"])
+def test_activities_of_one_assay_are_joined_unsorted(spark, release_small, name):
+    plan = _plan(getattr(jobs, name)(spark, release_small))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_pairs_are_dealt_out_before_they_are_counted(spark, release_small):
+    plan = _plan(jobs.molecule_target_pairs(spark, release_small))
+    assert "REPARTITION_BY_NUM" in plan[:plan.index("ShuffledHashJoin")]
