@@ -62,6 +62,13 @@ def test_staged_timestamps_keep_microseconds(spark, tmp_path):
     assert got[1].astimezone(dt.timezone.utc) == ts and got[2] is None
 
 
+def test_stages_are_compressed(spark, tmp_path):
+    from bioscope.sources.jsonl import stage_if_absent
+
+    staged, _ = stage_if_absent(spark, spark.range(3), str(tmp_path / "stage"), "r", "c")
+    assert staged.count() == 3 and all(f.endswith(".json.gz") for f in staged.inputFiles())
+
+
 def test_release_reads_written_current_activities(spark, release_small, tmp_path):
     from bioscope.plans import dashboards, release
     from bioscope.sources.release import Release
