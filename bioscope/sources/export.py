@@ -24,7 +24,7 @@ from bioscope.sources.jsonl import read_jsonl, write_jsonl
 
 def export_collection(spark: SparkSession, df: DataFrame, name: str, out: str) -> str:
     base = f"{out.rstrip('/')}/{name}"
-    write_jsonl(df, f"{base}/data", compression="gzip")
+    write_jsonl(df, f"{base}/data")
     write_text_file(spark, f"{base}/schema.json", df.schema.json())
     analyzed = ANALYZED_FIELDS.get(name, {})
     analyzers = {a: ANALYZER_SETTINGS[a] for a in sorted(set(analyzed.values()))}
