@@ -2,7 +2,7 @@
 
 Folder layout under a release root (a shared folder)::
 
-    stage/<release>/<collection>/<attempt>/   staged JSON lines (+ _SUCCESS)
+    stage/<release>/<collection>/<attempt>/   staged JSON lines, gzipped (+ _SUCCESS)
     validated/                                 coerced rows with their errors
     collections/<collection>/<version>/        the loaded collections
     rejects/<collection>/                      rejected rows with reasons
