@@ -3,7 +3,8 @@
 Every delivery becomes a run: its latest row per key, sorted by key.  When a level holds ``RUNS_PER_LEVEL`` runs
 they are merged into one run of the next level, so a row is rewritten once per level and not with every delivery.  The
 last level is a collection in key ranges (:mod:`bioscope.sources.ranges`), of which a merge rewrites only what it
-touches.  Whatever the order of arrival, the row with the greatest order value stays.
+touches.  As deliveries can touch every range, runs go there only once they hold a good part of its rows, and are merged
+in further levels until then; so the work per row grows with the number of levels, not with that of deliveries.  Whatever the order of arrival, the row with the greatest order value stays.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import types as T
 
 from bioscope.operators.keyed import latest_per_key
 from bioscope.sources.manifest import commit_manifest, read_manifest
-from bioscope.sources.ranges import is_ranged, open_ranges, upsert_ranges, write_ranges
+from bioscope.sources.ranges import is_ranged, open_ranges, rows_held, upsert_ranges, write_ranges
 
 RUNS_PER_LEVEL = 4
-#: Levels of runs above the collection.
+#: Fewest levels of runs above the collection.
 LEVELS = 2
 
 
@@ -52,7 +53,11 @@ def _fold(spark: SparkSession, log: str, manifest: dict, runs: list[dict], colle
 
 
 def merge_levels(spark: SparkSession, log: str, collection: str | None = None, runs_per_level: int = RUNS_PER_LEVEL) -> None:
-    """Merge every full level into the next one; full runs of the last level go to ``collection``, if there is one."""
+    """Merge every full level into the next one.
+
+    From the last level on, runs go to ``collection`` instead, if there is one and it has at most ``runs_per_level``
+    times their rows.
+    """
     while True:
         number, manifest = read_manifest(spark, log)
         levels = [r["level"] for r in manifest.get("runs", [])]
@@ -61,7 +66,8 @@ def merge_levels(spark: SparkSession, log: str, collection: str | None = None, r
             return
         merged = [r for r in manifest["runs"] if r["level"] == full[0]]
         rest = [r for r in manifest["runs"] if r["level"] != full[0]]
-        if collection and full[0] >= LEVELS - 1:
+        last = collection and full[0] >= LEVELS - 1
+        if last and _read(spark, log, manifest, merged).count() * runs_per_level >= rows_held(spark, collection):
             _fold(spark, log, manifest, merged, collection)
         else:
             rows = latest_per_key(_read(spark, log, manifest, merged), manifest["key"], manifest["order"])

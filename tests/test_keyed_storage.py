@@ -94,3 +94,14 @@ def test_two_writers_cannot_both_publish(spark, tmp_path):
     with pytest.raises(RuntimeError, match="another writer"):
         commit_manifest(spark, path, 0, {"a": 2})
     assert read_manifest(spark, path) == (1, {"a": 1})
+
+
+def test_small_runs_wait_until_they_are_worth_a_rewrite(spark, tmp_path):
+    path, log = str(tmp_path / "c"), str(tmp_path / "log")
+    ranges.write_ranges(spark, spark.range(100).selectExpr("id k", "0L seq", "'old' v"), "k", "seq", path)
+    for n in range(16):
+        runs.add_run(spark, log, spark.range(n, n + 3).selectExpr("id k", f"{n + 1}L seq", "'new' v"), "k", "seq", n)
+        runs.merge_levels(spark, log, path, runs_per_level=2)
+    assert read_manifest(spark, path)[0] == 1
+    assert [r["level"] for r in read_manifest(spark, log)[1]["runs"]] == [4]
+    assert runs.fold_all(spark, log, path).where("v = 'new'").count() == 18
