@@ -227,10 +227,12 @@ def activity_wide_view(tables: Tables) -> DataFrame:
     )
     docs = tables["docs"].select("doc_id", "journal", year_to_date(F.col("year")).alias("year"))
     # Resolve assay -> target on the (smaller) assay side first, then make one
-    # pass of left joins from the activities.  Adaptive execution splits the
-    # partitions of keys that hold a large share of all activities.
+    # pass of left joins from the activities.  In a hash join the activities pass
+    # by unsorted, so an assay that holds a large share of them takes no memory.
     assay_target = assays.join(targets, "tid", "left")
-    out = a.join(assay_target, "assay_id", "left").join(mols, "molregno", "left").join(docs, "doc_id", "left")
+    out = a
+    for side, on in ((assay_target, "assay_id"), (mols, "molregno"), (docs, "doc_id")):
+        out = out.join(side.hint("shuffle_hash"), on, "left")
     return out.select(
         "activity_id",
         "molregno",

@@ -58,7 +58,7 @@ def test_paper_counts_read_only_the_needed_activity_columns(spark, release_small
     assert {field.split(":")[0] for field in read.split(",")} == {"activity_id", "doc_id", "loaded_at"}
 
 
-@pytest.mark.parametrize("name", ["molecule_target_pairs"])
+@pytest.mark.parametrize("name", ["molecule_target_pairs", "activity_wide_view"])
 def test_activities_of_one_assay_are_joined_unsorted(spark, release_small, name):
     plan = _plan(getattr(jobs, name)(spark, release_small))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
