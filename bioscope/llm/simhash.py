@@ -113,7 +113,7 @@ def grouped(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
         pairs = pairs.join(nodes.withColumnRenamed("fingerprint", end).hint("merge"), end).drop(end).withColumnRenamed("node", f"node_{end}")
     pairs = stored(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "fingerprint-links")
     linked = component_labels(pairs).select(F.col("node.fingerprint").alias("fingerprint"), F.struct("label.first_id").alias("reached"))
-    known = distinct.join(linked, "fingerprint", "left").select(
+    known = distinct.join(linked.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.when(F.col("reached").isNull(), F.col("first_id")).otherwise(F.col("reached.first_id")).alias("component_id"))
     return prints.join(known.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -128,7 +128,8 @@ def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int =
     key = F.struct(F.col("row.doc_id").isNull().alias("unknown"), F.col("row.doc_id").alias("id"), "number")
     groups = near_duplicates(rows.select(key.alias("doc_id"), "row.text"), shingle_words, bits)
     first = groups.where("doc_id.number = component_id.number").select("doc_id.number")
-    return rows.join(first, "number", "left_semi").select("row.*")
+    # Packed for a shuffle, the numbers look small enough to pass through the driver to every machine.
+    return rows.join(first.hint("merge"), "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

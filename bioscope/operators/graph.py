@@ -6,6 +6,9 @@ in O(log^2 n) rounds of joins and aggregations.  Each round's edge list is
 checkpointed to the shared checkpoint folder, so lineage stays short and a
 lost executor only costs the current round.  At convergence every node is
 linked directly to the smallest node of its component.
+
+Minima are joined by sorting: a checkpoint is estimated by the table it was made
+from, which says little about its size, and no machine should hold all nodes.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     return (
         both.where(F.col("b") > F.col("a"))
-        .join(m, "a")
+        .join(m.hint("merge"), "a")
         .select(F.col("b").alias("a"), F.col("m").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()
@@ -36,7 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
     ).where(F.col("u") != F.col("v"))
     m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    j = oriented.join(m, "u")
+    j = oriented.join(m.hint("merge"), "u")
     moved = j.select(F.col("v").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
     own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(own).distinct()

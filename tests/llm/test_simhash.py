@@ -79,3 +79,11 @@ def test_no_machine_holds_the_whole_index(spark):
     prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
     plan = simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_no_machine_holds_the_numbers_of_all_kept_documents(spark):
+    kept = simhash.keep_first(documents(spark, ["one text", "quite another", None]))
+    assert kept.count() == 3
+    kept.collect()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

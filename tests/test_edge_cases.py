@@ -302,6 +302,15 @@ def test_connected_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 4: 4, 5: 4}
 
 
+def test_component_search_sends_no_nodes_to_every_machine(spark):
+    from bioscope.operators import graph
+
+    edges = spark.range(9).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    for step in (graph._large_star, graph._small_star):
+        plan = step(edges)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_merge_columns_keeps_parent_key(spark):
     from bioscope.operators.denormalize import merge_columns
 
